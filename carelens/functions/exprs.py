@@ -100,7 +100,7 @@ def _fold_tables() -> tuple[str, str, list[tuple[str, str]]]:
     it (NFKD) and drop combining marks. One-character results feed
     ``translate``; longer ones (ligatures, fractions) become replacements.
     """
-    ranges = [(0x00A0, 0x0250), (0x1E00, 0x1F00), (0x2150, 0x2190), (0xFB00, 0xFB07), (0xFF01, 0xFF5F)]
+    ranges = [(0x00A0, 0x0250), (0x1E00, 0x1F00), (0xFB00, 0xFB07), (0xFF01, 0xFF5F)]
     src, dst, multi = [], [], []
     for lo, hi in ranges:
         for cp in range(lo, hi):
@@ -122,9 +122,41 @@ _FOLD_FROM, _FOLD_TO, _FOLD_MULTI = _fold_tables()
 _COMBINING_RE = "[\\x{0300}-\\x{036F}]"
 
 
+def _sql_text(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _fold_sql(x: str) -> str:
+    """SQL text of accent folding applied to the SQL expression ``x``."""
+    expanded = x
+    for ch, base in _FOLD_MULTI:
+        expanded = f"replace({expanded}, {_sql_text(ch)}, {_sql_text(base)})"
+    multi_class = "[" + "".join(ch for ch, _ in _FOLD_MULTI) + "]"
+    guarded = f"CASE WHEN {x} RLIKE {_sql_text(multi_class)} THEN {expanded} ELSE {x} END"
+    folded = f"translate({guarded}, {_sql_text(_FOLD_FROM)}, {_sql_text(_FOLD_TO)})"
+    return f"regexp_replace({folded}, {_sql_text(_COMBINING_RE)}, '')"
+
+
+def _sql_ref(name: str) -> str:
+    """SQL reference to a (possibly nested, dot-separated) column name."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
 def fold_accents(col) -> Column:
-    c = _c(col)
-    c = reduce(lambda acc, kv: F.replace(acc, F.lit(kv[0]), F.lit(kv[1])), _FOLD_MULTI, c)
+    """Strip accents and expand ligatures (as NFKD followed by dropping marks).
+
+    For a column name this is one SQL expression, analysed in a single call.
+    """
+    if isinstance(col, str):
+        return F.expr(_fold_sql(_sql_ref(col)))
+    return _fold_column(col)
+
+
+def _fold_column(column: Column) -> Column:
+    c = column
+    expanded = reduce(lambda acc, kv: F.replace(acc, F.lit(kv[0]), F.lit(kv[1])), _FOLD_MULTI, c)
+    multi_class = "[" + "".join(ch for ch, _ in _FOLD_MULTI) + "]"
+    c = F.when(c.rlike(multi_class), expanded).otherwise(c)
     c = F.translate(c, _FOLD_FROM, _FOLD_TO)
     return F.regexp_replace(c, _COMBINING_RE, "")
 
@@ -132,6 +164,9 @@ def fold_accents(col) -> Column:
 def normalize_name(col) -> Column:
     """Comparison key: accent-free upper case, anything but A-Z/0-9 to a space,
     runs of spaces collapsed, trimmed."""
+    if isinstance(col, str):
+        folded = _fold_sql(_sql_ref(col))
+        return F.expr(f"trim(regexp_replace(regexp_replace(upper({folded}), '[^A-Z0-9 ]', ' '), ' +', ' '))")
     c = F.upper(fold_accents(col))
     c = F.regexp_replace(c, "[^A-Z0-9 ]", " ")
     return F.trim(F.regexp_replace(c, " +", " "))

@@ -49,27 +49,52 @@ def sorted_ordinal(df: DataFrame, key: str, name: str = "ordinal") -> DataFrame:
             .select(key, (F.col("_offset") + F.col("_local")).cast("int").alias(name)))
 
 
-def average_rank(df: DataFrame, value: str) -> DataFrame:
-    """For each distinct non-null ``value``: ``avg_rank / n`` (ties share their average rank).
+def average_ranks(df: DataFrame, values: list[str]) -> DataFrame:
+    """Average-tie percentile ranks of several columns in one range-partitioned pass.
 
-    Returns (value, pct) where pct = (rows below + (ties + 1) / 2) / non-null rows.
+    Returns (metric, value, pct) for every distinct non-null value of each
+    column, pct = (rows below + (ties + 1) / 2) / non-null rows of that column.
+    Values are compared as doubles.
     """
-    counts = (df.where(F.col(value).isNotNull()).groupBy(value)
-              .agg(F.count(F.lit(1)).alias("_ties")))
-    ranged = _ranged(counts, value)
-    below_in_range = Window.partitionBy("_range").orderBy(value).rowsBetween(
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(v).alias("metric"), F.col(v).cast("double").alias("value")) for v in values])).alias("x"))
+    counts = (long.select("x.metric", "x.value").where(F.col("value").isNotNull())
+              .groupBy("metric", "value").agg(F.count(F.lit(1)).alias("_ties")))
+    n = _num_ranges(counts)
+    ranged = counts.repartitionByRange(n, "metric", "value").withColumn("_range", F.spark_partition_id())
+    below_in_range = Window.partitionBy("_range", "metric").orderBy("value").rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("_below", F.coalesce(F.sum("_ties").over(below_in_range), F.lit(0)))
-    offsets = _with_offsets(ranged, "_ties")
-    return (local.join(F.broadcast(offsets.select("_range", "_offset", "_n")), "_range")
-            .select(value, ((F.col("_offset") + F.col("_below")
-                             + (F.col("_ties") + F.lit(1)) / F.lit(2.0)) / F.col("_n")).alias("_pct")))
+    # One row per (range, metric): windows over it are tiny by construction.
+    sizes = ranged.groupBy("_range", "metric").agg(F.sum("_ties").alias("_size"))
+    before = Window.partitionBy("metric").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (sizes.withColumn("_offset", F.coalesce(F.sum("_size").over(before), F.lit(0)))
+               .withColumn("_n", F.sum("_size").over(Window.partitionBy("metric"))))
+    return (local.join(F.broadcast(offsets.select("_range", "metric", "_offset", "_n")), ["_range", "metric"])
+            .select("metric", "value", ((F.col("_offset") + F.col("_below")
+                                         + (F.col("_ties") + F.lit(1)) / F.lit(2.0)) / F.col("_n")).alias("pct")))
+
+
+def average_rank(df: DataFrame, value: str) -> DataFrame:
+    """(value, _pct): average-tie percentile rank of one column over the whole table."""
+    r = average_ranks(df, [value])
+    return r.select(F.col("value").alias(value), F.col("pct").alias("_pct"))
+
+
+def with_pct_ranks(df: DataFrame, outputs: dict[str, str]) -> DataFrame:
+    """Add, for each ``value -> out`` pair, the whole-table average-tie
+    percentile rank of ``value`` as column ``out`` (null for null values)."""
+    ranks = average_ranks(df, list(outputs))
+    out = df
+    for value, name in outputs.items():
+        r = ranks.where(F.col("metric") == value).select(F.col("value").alias("_v"), F.col("pct").alias(name))
+        out = out.join(r, out[value].cast("double") == r["_v"], "left").drop("_v")
+    return out
 
 
 def with_pct_rank(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add ``out`` = average-tie percentile rank of ``value`` over the whole table."""
-    ranks = average_rank(df, value).withColumnRenamed("_pct", out)
-    return df.join(ranks, on=value, how="left")
+    return with_pct_ranks(df, {value: out})
 
 
 def pool_pct_rank(value: str, pool: list[str]) -> "F.Column":

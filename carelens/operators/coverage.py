@@ -72,26 +72,37 @@ def plan_service_area(plan_info: DataFrame, geo: DataFrame) -> DataFrame:
 def formulary_drug(formulary_ndc: DataFrame) -> DataFrame:
     """One listing per (formulary, drug) from package rows.
 
-    All aggregates combine map-side, so a drug with hundreds of packages in
-    every formulary is pre-aggregated before the shuffle.
+    Three narrow aggregations over column-pruned scans, joined on the listing
+    key: flags and tier counts, quantity-limit text maxima (over limit rows
+    only) and distinct packages. Each keeps fixed-width buffers where it can,
+    so Spark uses hash aggregation with map-side combining; a drug with
+    hundreds of packages in every formulary is reduced before any shuffle.
+    The modal tier is the largest ``count << 32 | (2^31 - 1 - tier)``: most
+    rows first, then the smallest tier.
     """
-    tier = to_int("TIER_LEVEL_VALUE")
-    ql_row = F.col("QUANTITY_LIMIT_YN") == "Y"
-    g = formulary_ndc.groupBy("FORMULARY_ID", "RXCUI").agg(
-        F.mode(tier, True).alias("tier"),
-        F.min(tier).alias("tier_min"),
-        F.max(tier).alias("tier_max"),
+    keys = ["FORMULARY_ID", "RXCUI"]
+    per_tier = formulary_ndc.groupBy(*keys, to_int("TIER_LEVEL_VALUE").alias("tier")).agg(
+        F.count(F.lit(1)).alias("n"),
         F.bool_or(flag("PRIOR_AUTHORIZATION_YN")).alias("pa"),
         F.bool_or(flag("STEP_THERAPY_YN")).alias("st"),
         F.bool_or(flag("QUANTITY_LIMIT_YN")).alias("ql"),
-        F.max(F.when(ql_row, trimmed_nonblank("QUANTITY_LIMIT_AMOUNT"))).alias("ql_amount"),
-        F.max(F.when(ql_row, trimmed_nonblank("QUANTITY_LIMIT_DAYS"))).alias("ql_days"),
-        F.bool_or(flag("SELECTED_DRUG_YN")).alias("selected"),
-        F.count_distinct("NDC").alias("ndc_count"),
-    )
-    return g.select(F.col("FORMULARY_ID").alias("formulary_id"), F.col("RXCUI").alias("rxcui"),
-                    "tier", "tier_min", "tier_max", "pa", "st", "ql", "ql_amount", "ql_days",
-                    "selected", "ndc_count")
+        F.bool_or(flag("SELECTED_DRUG_YN")).alias("selected"))
+    packed = F.when(F.col("tier").isNotNull(),
+                    F.shiftleft(F.col("n"), 32) + (F.lit(2**31 - 1) - F.col("tier").cast("bigint")))
+    listing = per_tier.groupBy(*keys).agg(
+        F.max(packed).alias("_mode"), F.min("tier").alias("tier_min"), F.max("tier").alias("tier_max"),
+        F.bool_or("pa").alias("pa"), F.bool_or("st").alias("st"), F.bool_or("ql").alias("ql"),
+        F.bool_or("selected").alias("selected"))
+    limits = (formulary_ndc.where(F.col("QUANTITY_LIMIT_YN") == "Y").groupBy(*keys)
+              .agg(F.max(trimmed_nonblank("QUANTITY_LIMIT_AMOUNT")).alias("ql_amount"),
+                   F.max(trimmed_nonblank("QUANTITY_LIMIT_DAYS")).alias("ql_days")))
+    packages = (formulary_ndc.select(*keys, "NDC").where(F.col("NDC").isNotNull()).distinct()
+                .groupBy(*keys).agg(F.count(F.lit(1)).alias("ndc_count")))
+    mode = (F.lit(2**31 - 1) - F.col("_mode").bitwiseAND(F.lit(0xFFFFFFFF))).cast("int")
+    return (listing.join(limits, keys, "left").join(packages, keys, "left")
+            .select(F.col("FORMULARY_ID").alias("formulary_id"), F.col("RXCUI").alias("rxcui"),
+                    mode.alias("tier"), "tier_min", "tier_max", "pa", "st", "ql", "ql_amount", "ql_days",
+                    "selected", F.coalesce("ndc_count", F.lit(0)).cast("bigint").alias("ndc_count")))
 
 
 def drug_dim(fd: DataFrame) -> DataFrame:

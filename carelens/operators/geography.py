@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.exprs import mac_for_state, round_even, safe_div
-from carelens.functions.ranking import with_pct_rank
+from carelens.functions.ranking import with_pct_ranks
 
 METRO = "Metropolitan Statistical Area"
 
@@ -74,8 +74,8 @@ def rollup_units(units: DataFrame, metrics: DataFrame, excluded_states=("CT",))
         "unit_id", "unit_type", "unit_name", "mac", "state", pop.cast("bigint").alias("pop65"),
         F.col("medicare_benes").cast("bigint").alias("medicare_benes"),
         F.col("retina_providers").cast("bigint").alias("retina_providers"),
-        round_even(F.when(pop != 0, (F.col("_wsvi") / pop).cast("double")), 4).alias("svi"),
-        round_even(F.when(pop != 0, (F.col("_wma") / pop).cast("double")), 4).alias("ma_pct"),
+        round_even(F.when(pop != 0, F.col("_wsvi").cast("double") / pop), 4).alias("svi"),
+        round_even(F.when(pop != 0, F.col("_wma").cast("double") / pop), 4).alias("ma_pct"),
         "rucc")
 
 
@@ -88,8 +88,7 @@ def screen_score(units: DataFrame) -> DataFrame:
     df = units.withColumn(
         "retina_per_10k_65",
         round_even(safe_div(F.lit(10000.0) * F.col("retina_providers"), F.col("pop65")), 3))
-    for value, out in SCREEN_PARTS:
-        df = with_pct_rank(df, value, out)
+    df = with_pct_ranks(df, dict(SCREEN_PARTS))
     total = F.col("_p_pop65") + F.col("_p_svi") + F.col("_p_ma") + (F.lit(1.0) - F.col("_p_supply"))
     return df.select(
         "unit_id", "unit_type", "unit_name", "mac", "state", "pop65", "medicare_benes", "retina_providers",

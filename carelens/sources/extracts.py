@@ -56,9 +56,20 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+_READ_CACHE: dict[tuple[int, str], DataFrame] = {}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table by name from ``data_dir``."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one landed table by name from ``data_dir``.
+
+    Landed extracts are immutable, so the (lazy) DataFrame of a path is
+    reused within a session instead of listing files and footers again.
+    """
+    path = table_path(data_dir, name)
+    key = (id(spark), path)
+    if key not in _READ_CACHE:
+        _READ_CACHE[key] = spark.read.parquet(path)
+    return _READ_CACHE[key]
 
 
 def layout_mismatch(actual: list[str], declared: list[str]) -> str | None:
