@@ -99,11 +99,11 @@ def with_pct_rank(df: DataFrame, value: str, out: str) -> DataFrame:
 
 def pool_pct_rank(value: str, pool: list[str]) -> "F.Column":
     """Average-tie percentile rank of ``value`` within a bounded pool (a window)."""
-    w = Window.partitionBy(*pool) if pool else Window.partitionBy(F.lit(0))
+    w = Window.partitionBy(*pool) if pool else Window.partitionBy()
     ordered = w.orderBy(F.col(value).asc_nulls_last())
     v = F.col(value)
     n = F.count(v).over(w)
-    ties = F.count(F.lit(1)).over(Window.partitionBy(*pool, value) if pool else Window.partitionBy(value))
+    ties = F.count(F.lit(1)).over(Window.partitionBy(*pool, value))
     rank = F.rank().over(ordered)
     return F.when(v.isNotNull(), (rank + (ties - F.lit(1)) / F.lit(2.0)) / n)
 
@@ -111,7 +111,7 @@ def pool_pct_rank(value: str, pool: list[str]) -> "F.Column":
 def pool_percentile(value: str, pool: list[str]) -> "F.Column":
     """``round_even(100 * rank, 1)``, or 50 for every row when the pool has at most
     one distinct non-null value."""
-    w = Window.partitionBy(*pool) if pool else Window.partitionBy(F.lit(0))
+    w = Window.partitionBy(*pool) if pool else Window.partitionBy()
     lo, hi = F.min(value).over(w), F.max(value).over(w)
     single = lo.isNull() | (lo == hi)
     return F.when(single, F.lit(50.0)).otherwise(round_even(F.lit(100.0) * pool_pct_rank(value, pool), 1))

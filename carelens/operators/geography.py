@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.exprs import mac_for_state, round_even, safe_div
-from carelens.functions.ranking import with_pct_ranks
+from carelens.functions.ranking import pool_pct_rank
 
 METRO = "Metropolitan Statistical Area"
 
@@ -82,13 +82,25 @@ def rollup_units(units: DataFrame, metrics: DataFrame, excluded_states=("CT",))
 SCREEN_PARTS = (("pop65", "_p_pop65"), ("svi", "_p_svi"), ("ma_pct", "_p_ma"), ("retina_per_10k_65", "_p_supply"))
 
 
+def national_ranks(df: DataFrame, outputs: dict[str, str]) -> DataFrame:
+    """Average-tie percentile ranks over a county- or unit-level table.
+
+    Such tables hold at most one row per US county (about 3,300), a bound set
+    by geography rather than by data volume, so a window over the whole table
+    is cheap; tables that grow with the data use ``with_pct_ranks`` instead.
+    """
+    for value, out in outputs.items():
+        df = df.withColumn(out, pool_pct_rank(value, []))
+    return df
+
+
 def screen_score(units: DataFrame) -> DataFrame:
     """Score units 0-100: high older population, vulnerability and Advantage share,
     low provider supply, each as a national average-tie percentile rank."""
     df = units.withColumn(
         "retina_per_10k_65",
         round_even(safe_div(F.lit(10000.0) * F.col("retina_providers"), F.col("pop65")), 3))
-    df = with_pct_ranks(df, dict(SCREEN_PARTS))
+    df = national_ranks(df, dict(SCREEN_PARTS))
     total = F.col("_p_pop65") + F.col("_p_svi") + F.col("_p_ma") + (F.lit(1.0) - F.col("_p_supply"))
     return df.select(
         "unit_id", "unit_type", "unit_name", "mac", "state", "pop65", "medicare_benes", "retina_providers",

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.ranking import with_pct_ranks
 from carelens.operators import cleaning, geography, quality, scoring, selection
 from carelens.plans.model import AccessModel
 
@@ -83,7 +82,7 @@ def rollup_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def pct_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """National average-tie percentile ranks of county pop65, svi and ma_pct."""
     metrics = _m(spark, data_dir).county_metrics.select("fips", "pop65", "svi", "ma_pct")
-    ranked = with_pct_ranks(metrics, {"pop65": "pr_pop65", "svi": "pr_svi", "ma_pct": "pr_ma_pct"})
+    ranked = geography.national_ranks(metrics, {"pop65": "pr_pop65", "svi": "pr_svi", "ma_pct": "pr_ma_pct"})
     return ranked.select("fips", "pr_pop65", "pr_svi", "pr_ma_pct")
 
 
