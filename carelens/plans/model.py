@@ -12,18 +12,28 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.operators import cleaning, coverage, geography, matching
-from carelens.sources.extracts import read_table
+from carelens.sources.extracts import read_table, table_path
 
 
 class Extracts:
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """Tables named ``<name>.parquet`` inside ``data_dir``.
+
+    Landed extracts never change, so their reads are shared; staged folders
+    that a rerun overwrites are read afresh (``immutable=False``).
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, immutable: bool = True):
         self.spark = spark
         self.data_dir = data_dir
+        self.immutable = immutable
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = read_table(self.spark, self.data_dir, name)
+            if self.immutable:
+                self._tables[name] = read_table(self.spark, self.data_dir, name)
+            else:
+                self._tables[name] = self.spark.read.parquet(table_path(self.data_dir, name))
         return self._tables[name]
 
 
@@ -131,8 +141,8 @@ class CoverageModel(Extracts):
 class AccessModel(Extracts):
     """County sources, county metrics, analysis units and their screen scores."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, excluded_states=("CT",)):
-        super().__init__(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, excluded_states=("CT",), immutable: bool = True):
+        super().__init__(spark, data_dir, immutable)
         self.excluded_states = tuple(excluded_states)
 
     @property
