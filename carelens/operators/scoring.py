@@ -16,6 +16,13 @@ from carelens.operators.cleaning import (BIOSIMILAR_CODES, DRUG_CODES, DRUG_LABE
                                          OCT_CODE)
 
 
+def exact_sum(col) -> F.Column:
+    """Sum of service counts as an exact decimal, so the result cannot depend
+    on how rows are split across partitions; returned as a double."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.sum(c.cast("decimal(38,6)")).cast("double")
+
+
 def _per_unit(units: DataFrame, facts: DataFrame) -> DataFrame:
     return units.select("unit_id").join(facts, "unit_id", "left")
 
@@ -28,8 +35,8 @@ def unit_utilization(units: DataFrame, unit_services: DataFrame) -> DataFrame:
     s = unit_services
     inj = s["hcpcs"] == INJECTION_CODE
     facts = s.groupBy("unit_id").agg(
-        F.sum(F.when(inj, s["services"])).alias("inj"),
-        F.sum(F.when(s["hcpcs"] == OCT_CODE, s["services"])).alias("oct"),
+        exact_sum(F.when(inj, s["services"])).alias("inj"),
+        exact_sum(F.when(s["hcpcs"] == OCT_CODE, s["services"])).alias("oct"),
         F.count_distinct(F.when(inj, s["npi"])).alias("injectors"))
     j = units.select("unit_id", "medicare_benes").join(facts, "unit_id", "left")
     inj_services = F.coalesce("inj", F.lit(0.0))
@@ -44,8 +51,8 @@ def biosimilar_share(units: DataFrame, unit_services: DataFrame) -> DataFrame:
     """Percentage of retina drug services billed under biosimilar codes (0 without drug services)."""
     s = unit_services.where(F.col("hcpcs").isin(*DRUG_CODES))
     facts = s.groupBy("unit_id").agg(
-        F.sum(F.when(F.col("hcpcs").isin(*BIOSIMILAR_CODES), F.col("services"))).alias("bio"),
-        F.sum("services").alias("drug"))
+        exact_sum(F.when(F.col("hcpcs").isin(*BIOSIMILAR_CODES), F.col("services"))).alias("bio"),
+        exact_sum("services").alias("drug"))
     j = _per_unit(units, facts)
     share = F.when(F.coalesce("drug", F.lit(0.0)) != 0,
                    F.lit(100.0) * F.coalesce("bio", F.lit(0.0)) / F.col("drug"))
@@ -65,7 +72,7 @@ def top_providers(unit_services: DataFrame, k: int = 15) -> DataFrame:
     Services are summed per (unit, provider) first; the ranking window keeps
     only ``k`` rows per unit, which Spark applies before the shuffle.
     """
-    per = unit_services.groupBy("unit_id", "npi", "last_name").agg(F.sum("services").alias("services"))
+    per = unit_services.groupBy("unit_id", "npi", "last_name").agg(exact_sum("services").alias("services"))
     w = Window.partitionBy("unit_id").orderBy(F.col("services").desc_nulls_last(), "npi", "last_name")
     return (per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("unit_id", F.col("rank").cast("int").alias("rank"), "npi", "last_name", "services"))
@@ -74,7 +81,7 @@ def top_providers(unit_services: DataFrame, k: int = 15) -> DataFrame:
 def unit_drug_mix(unit_services: DataFrame) -> DataFrame:
     """Drug services per unit and code, with a display label."""
     s = unit_services.where(F.col("hcpcs").isin(*DRUG_CODES))
-    return (s.groupBy("unit_id", "hcpcs").agg(F.sum("services").alias("services"))
+    return (s.groupBy("unit_id", "hcpcs").agg(exact_sum("services").alias("services"))
             .select("unit_id", "hcpcs", F.coalesce(lookup(DRUG_LABELS, "hcpcs"), F.col("hcpcs")).alias("label"),
                     "services"))
 

@@ -174,8 +174,8 @@ SELECT (SELECT count(*) FROM metrics) AS n_counties,
        (SELECT count(DISTINCT unit_id) FROM units WHERE state = 'CT') AS excluded_units,
        (SELECT count(*) FROM units WHERE state = 'CT') AS excluded_counties""")
 UNIT_UTILIZATION_SQL = _q(f"""
-, f AS (SELECT unit_id, sum(services) FILTER (WHERE hcpcs = '67028') AS inj,
-               sum(services) FILTER (WHERE hcpcs = '92134') AS oct,
+, f AS (SELECT unit_id, CAST(sum(CAST(services AS DECIMAL(38, 6))) FILTER (WHERE hcpcs = '67028') AS DOUBLE) AS inj,
+               CAST(sum(CAST(services AS DECIMAL(38, 6))) FILTER (WHERE hcpcs = '92134') AS DOUBLE) AS oct,
                count(DISTINCT npi) FILTER (WHERE hcpcs = '67028') AS injectors
         FROM unit_services GROUP BY unit_id)
 SELECT u.unit_id, coalesce(f.inj, 0.0) AS inj_services, coalesce(f.oct, 0.0) AS oct_services,
@@ -184,21 +184,24 @@ SELECT u.unit_id, coalesce(f.inj, 0.0) AS inj_services, coalesce(f.oct, 0.0) AS
          AS inj_per_1k_benes
 FROM unit_metrics u LEFT JOIN f ON f.unit_id = u.unit_id""")
 BIOSIMILAR_SHARE_SQL = _q(f"""
-, f AS (SELECT unit_id, sum(services) FILTER (WHERE hcpcs IN ({_list(BIOSIMILAR_CODES)})) AS bio,
-               sum(services) AS drug
+, f AS (SELECT unit_id,
+               CAST(sum(CAST(services AS DECIMAL(38, 6))) FILTER (WHERE hcpcs IN ({_list(BIOSIMILAR_CODES)}))
+                    AS DOUBLE) AS bio,
+               CAST(sum(CAST(services AS DECIMAL(38, 6))) AS DOUBLE) AS drug
         FROM unit_services WHERE hcpcs IN ({_list(DRUG_CODES)}) GROUP BY unit_id)
 SELECT u.unit_id,
        coalesce(CASE WHEN coalesce(f.drug, 0) <> 0 THEN {r('100.0 * coalesce(f.bio, 0.0) / f.drug', 1)} END, 0.0)
          AS biosimilar_share_pct
 FROM unit_metrics u LEFT JOIN f ON f.unit_id = u.unit_id""")
 TOP_PROVIDERS_SQL = _q("""
-, per AS (SELECT us.unit_id, npi, last_name, sum(services) AS services FROM unit_services us
+, per AS (SELECT us.unit_id, npi, last_name, CAST(sum(CAST(services AS DECIMAL(38, 6))) AS DOUBLE) AS services
+          FROM unit_services us
           WHERE us.unit_id IN (SELECT unit_id FROM unit_metrics) GROUP BY ALL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY unit_id ORDER BY services DESC NULLS LAST, npi, last_name) AS rank
            FROM per)
 SELECT unit_id, CAST(rank AS INTEGER) AS rank, npi, last_name, services FROM ranked WHERE rank <= 15""")
 UNIT_DRUG_MIX_SQL = _q(f"""
-SELECT us.unit_id, hcpcs, sum(services) AS services FROM unit_services us
+SELECT us.unit_id, hcpcs, CAST(sum(CAST(services AS DECIMAL(38, 6))) AS DOUBLE) AS services FROM unit_services us
 WHERE hcpcs IN ({_list(DRUG_CODES)}) AND us.unit_id IN (SELECT unit_id FROM unit_metrics) GROUP BY ALL""")
 
 # Query name -> reference SQL (unit_drug_mix compares its key and sum columns only).

@@ -24,7 +24,7 @@ def _norm_value(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):
