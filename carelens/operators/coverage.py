@@ -359,16 +359,20 @@ def county_coverage(fd: DataFrame, pdim: DataFrame, pairs: DataFrame, drugs: Dat
     else:
         drug_set = drugs.select("rxcui").distinct()
         listings = listings.join(drug_set, "rxcui", "left_semi")
-    hits = (listings.join(per_form, "formulary_id")
-            .groupBy("rxcui", "fips")
-            .agg(F.sum("k").alias("c"), F.sum(F.when(F.col("free"), F.col("k")).otherwise(0)).alias("u")))
-    # Every drug of the set is reported for every county that has eligible
-    # plans: the county side is one row per county, bounded by geography.
-    grid = drug_set.crossJoin(F.broadcast(totals))
-    return (grid.join(hits, ["rxcui", "fips"], "left")
-            .select("rxcui", "fips", F.col("n_plans").cast("bigint").alias("n_plans"),
-                    pct_half_up(F.coalesce("c", F.lit(0)), "n_plans").alias("covered_pct"),
-                    pct_half_up(F.coalesce("u", F.lit(0)), "n_plans").alias("unrestricted_pct")))
+    hits = listings.join(per_form, "formulary_id").select(
+        "rxcui", "fips", F.lit(None).cast("bigint").alias("n_plans"), F.col("k").alias("c"),
+        F.when(F.col("free"), F.col("k")).otherwise(F.lit(0)).alias("u"))
+    # Every drug of the set is reported for every county with eligible plans;
+    # the county side is one row per county, bounded by geography. Zero rows
+    # and hits meet in one aggregation (one shuffle, combined map-side)
+    # instead of a join of two shuffled sides.
+    zeros = drug_set.crossJoin(F.broadcast(totals)).select(
+        "rxcui", "fips", F.col("n_plans").cast("bigint").alias("n_plans"), F.lit(0).cast("bigint").alias("c"),
+        F.lit(0).cast("bigint").alias("u"))
+    cells = zeros.unionByName(hits).groupBy("rxcui", "fips").agg(
+        F.max("n_plans").alias("n_plans"), F.sum("c").alias("c"), F.sum("u").alias("u"))
+    return cells.select("rxcui", "fips", "n_plans", pct_half_up("c", "n_plans").alias("covered_pct"),
+                        pct_half_up("u", "n_plans").alias("unrestricted_pct"))
 
 
 # ---------------------------------------------------------- market summaries

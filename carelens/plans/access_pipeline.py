@@ -198,13 +198,17 @@ class AccessRun:
         staging.mark_complete(self.spark, self.dir("export"))
         return self.stored("export", "_report")
 
-    def run_all(self, stop_after: str | None = None) -> DataFrame:
-        """Run every stage not yet complete, in order; return one status row per stage."""
+    def run_stages(self, stop_after: str | None = None) -> None:
+        """Run every stage not yet complete, in order, up to ``stop_after``."""
         for stage in STAGES:
             if not staging.is_complete(self.spark, self.dir(stage)):
                 getattr(self, stage)()
             if stage == stop_after:
                 break
+
+    def run_all(self) -> DataFrame:
+        """Run (or resume) every stage; return one completion row per stage."""
+        self.run_stages()
         rows = [(s, staging.is_complete(self.spark, self.dir(s))) for s in STAGES]
         return self.spark.createDataFrame(rows, "stage string, complete boolean")
 
@@ -253,19 +257,19 @@ def access_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_deepdive(spark: SparkSession, data_dir: str, extras: dict | None = None) -> DataFrame:
     r = _run(spark, data_dir, "access_deepdive", extras=extras)
-    r.run_all(stop_after="select")
+    r.run_stages(stop_after="select")
     return r.deepdive()
 
 
 def access_score(spark: SparkSession, data_dir: str, extras: dict | None = None) -> DataFrame:
     r = _run(spark, data_dir, "access_score", extras=extras)
-    r.run_all(stop_after="deepdive")
+    r.run_stages(stop_after="deepdive")
     return r.score()
 
 
 def access_export(spark: SparkSession, data_dir: str, extras: dict | None = None) -> DataFrame:
     r = _run(spark, data_dir, "access_export", extras=extras)
-    r.run_all(stop_after="actions")
+    r.run_stages(stop_after="actions")
     return r.export()
 
 

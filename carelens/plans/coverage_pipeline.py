@@ -224,13 +224,17 @@ class CoverageBuild:
 
     # ----------------------------------------------------------- whole run
 
-    def run_all(self, stop_after: str | None = None) -> DataFrame:
-        """Run every stage not yet complete, in order; return the headline counts."""
+    def run_stages(self, stop_after: str | None = None) -> None:
+        """Run every stage not yet complete, in order, up to ``stop_after``."""
         for stage in STAGES:
             if not staging.is_complete(self.spark, self.dir(stage)):
                 getattr(self, stage)()
             if stage == stop_after:
                 break
+
+    def run_all(self) -> DataFrame:
+        """Run (or resume) the whole build and return the headline counts."""
+        self.run_stages()
         return self.headline()
 
     def headline(self) -> DataFrame:
@@ -265,19 +269,19 @@ def coverage_resolve_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _build(spark, data_dir, "coverage_transform")
-    b.run_all(stop_after="resolve")
+    b.run_stages(stop_after="resolve")
     return b.transform()
 
 
 def coverage_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _build(spark, data_dir, "coverage_aggregate")
-    b.run_all(stop_after="transform")
+    b.run_stages(stop_after="transform")
     return b.aggregate()
 
 
 def coverage_export(spark: SparkSession, data_dir: str) -> DataFrame:
     b = _build(spark, data_dir, "coverage_export")
-    b.run_all(stop_after="aggregate")
+    b.run_stages(stop_after="aggregate")
     return b.export()
 
 
