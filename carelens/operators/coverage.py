@@ -414,3 +414,30 @@ def market_counts(pdim: DataFrame, formulary_ndc: DataFrame, dindex: DataFrame)
 
 def selected_drugs(dindex: DataFrame) -> DataFrame:
     return dindex.where(F.col("selected")).select("rxcui", "name", F.col("n_form").alias("n_formularies"))
+
+
+def plan_type_restrictions(fd: DataFrame, pdim: DataFrame) -> DataFrame:
+    """Per drug and plan type: plans whose formulary lists the drug and the
+    percentage of them applying PA, ST or QL.
+
+    Plans are counted per (formulary, plan type) first, so each listing is
+    joined once per plan type rather than once per plan.
+    """
+    per_form = (pdim.where(F.col("formulary_id").isNotNull()).groupBy("formulary_id", "plan_type")
+                .agg(F.count(F.lit(1)).alias("k")))
+    j = fd.select("formulary_id", "rxcui", "pa", "st", "ql").join(per_form, "formulary_id")
+
+    def share(flag_col):
+        hits = F.sum(F.when(F.col(flag_col), F.col("k")).otherwise(F.lit(0)))
+        return round_even(F.lit(100.0) * hits / F.sum("k"), 1)
+
+    return j.groupBy("rxcui", "plan_type").agg(
+        F.sum("k").cast("bigint").alias("n_plans"), share("pa").alias("pa_pct"), share("st").alias("st_pct"),
+        share("ql").alias("ql_pct"))
+
+
+def county_plan_choice(pairs: DataFrame, pdim: DataFrame) -> DataFrame:
+    """Per county and plan type: plans serving it and their distinct sponsoring contracts."""
+    return (pairs.join(pdim.select("plan_key", "contract_id", "plan_type"), "plan_key")
+            .groupBy("fips", "plan_type")
+            .agg(F.count_distinct("plan_key").alias("n_plans"), F.count_distinct("contract_id").alias("n_contracts")))

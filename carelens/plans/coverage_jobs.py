@@ -8,6 +8,7 @@ dashboard would use.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens.operators import coverage, explore, matching, quality
 from carelens.plans.model import CoverageModel
@@ -199,10 +200,27 @@ def check_unique_fips(spark: SparkSession, data_dir: str) -> DataFrame:
 COVERAGE_TABLES = ("plan_info", "formulary_ndc", "excluded_drugs", "bene_cost", "geo_locator")
 
 
+# Listing bounds suited to folders of any size up to the national market
+# (the national build expects 200-500 formularies and 2,000-50,000 drugs).
+SCALED_LISTING_BOUNDS = {"formularies": (1, 500), "drugs": (1, 50_000)}
+
+
 def check_bounds(spark: SparkSession, data_dir: str, bounds: dict | None = None) -> DataFrame:
-    """Extract sizes and listed formulary/drug counts against inclusive bounds
-    (by default only the real-data listing bounds; row counts unbounded)."""
+    """Extract sizes and listed formulary and drug counts against inclusive
+    bounds; raises ``GateFailed`` after building the report when any is out."""
     m = _m(spark, data_dir)
     tables = {t: m.table(t) for t in COVERAGE_TABLES}
-    return quality.check_bounds(tables, m.formulary_ndc, bounds if bounds is not None
-                                else quality.DEFAULT_LISTING_BOUNDS)
+    report = quality.check_bounds(tables, m.formulary_ndc, bounds if bounds is not None else SCALED_LISTING_BOUNDS)
+    return quality.enforce(report, ~F.col("ok"), "extract or listing counts out of bounds")
+
+
+def plan_type_restrictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug and plan type, the share of listing plans that restrict it."""
+    m = _m(spark, data_dir)
+    return coverage.plan_type_restrictions(m.formulary_drug, m.plan_dim)
+
+
+def county_plan_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per county and plan type, the plans serving it and their sponsors."""
+    m = _m(spark, data_dir)
+    return coverage.county_plan_choice(coverage.county_plan_pairs(m.matched_counties, m.service_area), m.plan_dim)

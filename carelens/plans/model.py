@@ -199,8 +199,10 @@ class AccessModel(Extracts):
 
     @cached_property
     def county_metrics(self) -> DataFrame:
+        # At most one row per US county; kept in memory because the roll-up,
+        # the screen and the county table all read it.
         return geography.county_metrics(self.population, self.vulnerability, self.rurality,
-                                        self.enrollment, self.providers_per_county)
+                                        self.enrollment, self.providers_per_county).cache()
 
     @cached_property
     def unit_metrics(self) -> DataFrame:
@@ -208,7 +210,9 @@ class AccessModel(Extracts):
 
     @cached_property
     def screen(self) -> DataFrame:
-        return geography.screen_score(self.unit_metrics)
+        # At most one row per unit (bounded by the county count); the
+        # selection, the county table and the map all read it.
+        return geography.screen_score(self.unit_metrics).cache()
 
     @cached_property
     def county_screen(self) -> DataFrame:
