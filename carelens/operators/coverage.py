@@ -47,23 +47,29 @@ def plan_dim(plan_info: DataFrame) -> DataFrame:
 
 def plan_service_area(plan_info: DataFrame, geo: DataFrame) -> DataFrame:
     """Distinct (plan_key, county_code): local plans by their own county, regional
-    and stand-alone drug plans by every locator county of their region."""
-    pk = plan_key().alias("plan_key")
-    local = (plan_info.where(F.col("CONTRACT_ID").startswith("H") & (F.trim("COUNTY_CODE") != ""))
-             .select(pk, F.col("COUNTY_CODE").alias("county_code")))
+    and stand-alone drug plans by every locator county of their region.
 
-    def by_region(prefix: str, region_col: str) -> DataFrame:
-        plans = (plan_info.where(F.col("CONTRACT_ID").startswith(prefix))
-                 .select(pk, trimmed_nonblank(region_col).alias("region"))
-                 .where(F.col("region").isNotNull()).distinct())
-        # The locator is a fixed national county list: safe to broadcast.
-        counties = F.broadcast(geo.select(trimmed_nonblank(region_col).alias("region"),
-                                          F.col("COUNTY_CODE").alias("county_code"))
-                               .where(F.col("region").isNotNull()))
-        return plans.join(counties, "region").select("plan_key", "county_code")
-
-    return (local.unionByName(by_region("R", "MA_REGION_CODE"))
-            .unionByName(by_region("S", "PDP_REGION_CODE")).distinct())
+    One scan of plan_info: each row yields either its own county or a
+    (region kind, region code) to expand through the locator, which is a
+    fixed national county list and safe to broadcast.
+    """
+    c = F.col("CONTRACT_ID")
+    kind = F.when(c.startswith("R"), F.lit("MA")).when(c.startswith("S"), F.lit("PDP"))
+    region = (F.when(c.startswith("R"), trimmed_nonblank("MA_REGION_CODE"))
+              .when(c.startswith("S"), trimmed_nonblank("PDP_REGION_CODE")))
+    own = F.when(c.startswith("H") & (F.trim("COUNTY_CODE") != ""), F.col("COUNTY_CODE"))
+    rows = plan_info.select(plan_key().alias("plan_key"), own.alias("own"), kind.alias("kind"),
+                            region.alias("region"))
+    local = rows.where(F.col("own").isNotNull()).select("plan_key", F.col("own").alias("county_code"))
+    regional = rows.where(F.col("region").isNotNull()).select("plan_key", "kind", "region").distinct()
+    regions = F.broadcast(
+        geo.select(F.lit("MA").alias("kind"), trimmed_nonblank("MA_REGION_CODE").alias("region"),
+                   F.col("COUNTY_CODE").alias("county_code"))
+        .unionByName(geo.select(F.lit("PDP").alias("kind"), trimmed_nonblank("PDP_REGION_CODE").alias("region"),
+                                F.col("COUNTY_CODE").alias("county_code")))
+        .where(F.col("region").isNotNull()))
+    expanded = regional.join(regions, ["kind", "region"]).select("plan_key", "county_code")
+    return local.unionByName(expanded).distinct()
 
 
 # --------------------------------------------------------------- formularies
@@ -193,6 +199,14 @@ def status_vectors(fd: DataFrame, formulary_ndc: DataFrame, excluded: DataFrame)
     return listed.unionByName(others)
 
 
+def unlisted_vectors(formulary_ndc: DataFrame, excluded: DataFrame) -> DataFrame:
+    """All-'-' vectors for drugs that only appear in the exclusion extract."""
+    n_form = listed_formularies(formulary_ndc).select(F.count(F.lit(1))).scalar()
+    listed = formulary_ndc.select(F.col("RXCUI").alias("rxcui")).where(F.col("rxcui").isNotNull()).distinct()
+    return (excluded.select(F.col("RXCUI").alias("rxcui")).where(F.col("rxcui").isNotNull()).distinct()
+            .join(listed, "rxcui", "left_anti").select("rxcui", F.repeat(F.lit("-"), n_form).alias("vector")))
+
+
 def excluded_only_drugs(formulary_ndc: DataFrame, excluded: DataFrame) -> DataFrame:
     """Drugs excluded by some plan but listed by no formulary, with excluding plan counts."""
     listed = formulary_ndc.select(F.col("RXCUI").alias("_listed")).where(F.col("_listed").isNotNull())

@@ -178,9 +178,8 @@ class CoverageBuild:
         self._begin("export")
         m = self._model()
         out = self.dir("export")
-        listed = self.stored("aggregate", "status_vectors")
-        vectors = listed.unionByName(coverage.status_vectors(m.formulary_drug, m.formulary_ndc, m.excluded)
-                                     .join(listed.select("rxcui"), "rxcui", "left_anti"))
+        vectors = self.stored("aggregate", "status_vectors").unionByName(
+            coverage.unlisted_vectors(m.formulary_ndc, m.excluded))
         counties = m.county_plans
         enforce(quality.check_unique_fips(counties, m.matched_counties).where(F.col("kind") == "merged"),
                 F.lit(True), "county records repeat a FIPS")
