@@ -39,9 +39,19 @@ def best_concepts(concepts: DataFrame) -> DataFrame:
     return best.select(F.col("RXCUI").alias("rxcui"), F.col("b.s").alias("name"), F.col("b.t").alias("tty"))
 
 
-def resolve_names(universe: DataFrame, concepts: DataFrame) -> DataFrame:
-    """Display name, term type and brand/generic class for every drug id of ``universe``."""
+def resolve_names(universe: DataFrame, concepts: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
+    """Display name, term type and brand/generic class for every drug id of ``universe``.
+
+    Ids without a usable concept try ``fallback`` (rxcui, name, tty), such as a
+    landed history of retired concepts, before getting ``(unknown)``.
+    """
     best = best_concepts(concepts)
+    if fallback is not None:
+        missing = universe.join(best.select("rxcui"), "rxcui", "left_anti")
+        second = (fallback.groupBy("rxcui").agg(F.min(F.struct("name", "tty")).alias("b"))
+                  .select("rxcui", F.col("b.name").alias("name"), F.col("b.tty").alias("tty"))
+                  .join(missing, "rxcui", "left_semi"))
+        best = best.unionByName(second)
     return (universe.join(best, "rxcui", "left")
             .select("rxcui",
                     F.coalesce("name", F.lit(UNKNOWN_NAME)).alias("name"),

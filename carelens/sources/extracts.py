@@ -8,6 +8,7 @@ changed upstream file is caught before anything is built on it.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,3 +136,28 @@ def read_concept_file(spark: SparkSession, path: str) -> DataFrame:
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .csv(path))
     return raw.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CONCEPT_FIELDS])
+
+
+def snake_case(name: str) -> str:
+    """'Tot Benes ' -> 'tot_benes': trimmed, lower-case, non-alphanumerics to '_'."""
+    return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
+
+
+def read_csv_table(spark: SparkSession, path: str, sep: str = ",", snake: bool = False,
+                   encoding: str = "UTF-8") -> DataFrame:
+    """Read a delimited file with a header, every column as text; header names
+    are trimmed and, with ``snake``, lower-cased and snake-cased."""
+    raw = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
+           .option("encoding", encoding).option("inferSchema", False).csv(path))
+    names = [snake_case(c) if snake else c.strip() for c in raw.columns]
+    return raw.toDF(*names)
+
+
+def stack_extracts(frames: list[DataFrame], schema: str | T.StructType, spark: SparkSession) -> DataFrame:
+    """Union per-source extracts by column name, keeping repeated rows; columns
+    missing from a frame are null, and no frames give an empty typed table."""
+    empty = spark.createDataFrame([], schema)
+    out = empty
+    for df in frames:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out.select(*empty.columns)
