@@ -19,7 +19,7 @@ def _num_ranges(df: DataFrame) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _ranged(values: DataFrame, key: str, extra: list[str] | None = None) -> DataFrame:
+def _ranged(values: DataFrame, key: str) -> DataFrame:
     """Range-partition ``values`` on ``key`` and tag each row with its range id."""
     n = _num_ranges(values)
     return values.repartitionByRange(n, key).withColumn("_range", F.spark_partition_id())

@@ -83,8 +83,9 @@ def formulary_drug(formulary_ndc: DataFrame) -> DataFrame:
     only) and distinct packages. Each keeps fixed-width buffers where it can,
     so Spark uses hash aggregation with map-side combining; a drug with
     hundreds of packages in every formulary is reduced before any shuffle.
-    The modal tier is the largest ``count << 32 | (2^31 - 1 - tier)``: most
-    rows first, then the smallest tier.
+    The modal tier is picked from the per-tier counts (at most a handful of
+    rows per listing): the largest (count, -tier), i.e. most rows, then the
+    smallest tier.
     """
     keys = ["FORMULARY_ID", "RXCUI"]
     per_tier = formulary_ndc.groupBy(*keys, to_int("TIER_LEVEL_VALUE").alias("tier")).agg(
@@ -93,10 +94,9 @@ def formulary_drug(formulary_ndc: DataFrame) -> DataFrame:
         F.bool_or(flag("STEP_THERAPY_YN")).alias("st"),
         F.bool_or(flag("QUANTITY_LIMIT_YN")).alias("ql"),
         F.bool_or(flag("SELECTED_DRUG_YN")).alias("selected"))
-    packed = F.when(F.col("tier").isNotNull(),
-                    F.shiftleft(F.col("n"), 32) + (F.lit(2**31 - 1) - F.col("tier").cast("bigint")))
+    ranked = F.when(F.col("tier").isNotNull(), F.struct(F.col("n"), (-F.col("tier").cast("bigint")).alias("neg")))
     listing = per_tier.groupBy(*keys).agg(
-        F.max(packed).alias("_mode"), F.min("tier").alias("tier_min"), F.max("tier").alias("tier_max"),
+        F.max(ranked).alias("_mode"), F.min("tier").alias("tier_min"), F.max("tier").alias("tier_max"),
         F.bool_or("pa").alias("pa"), F.bool_or("st").alias("st"), F.bool_or("ql").alias("ql"),
         F.bool_or("selected").alias("selected"))
     limits = (formulary_ndc.where(F.col("QUANTITY_LIMIT_YN") == "Y").groupBy(*keys)
@@ -104,7 +104,7 @@ def formulary_drug(formulary_ndc: DataFrame) -> DataFrame:
                    F.max(trimmed_nonblank("QUANTITY_LIMIT_DAYS")).alias("ql_days")))
     packages = (formulary_ndc.select(*keys, "NDC").where(F.col("NDC").isNotNull()).distinct()
                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("ndc_count")))
-    mode = (F.lit(2**31 - 1) - F.col("_mode").bitwiseAND(F.lit(0xFFFFFFFF))).cast("int")
+    mode = (-F.col("_mode.neg")).cast("int")
     return (listing.join(limits, keys, "left").join(packages, keys, "left")
             .select(F.col("FORMULARY_ID").alias("formulary_id"), F.col("RXCUI").alias("rxcui"),
                     mode.alias("tier"), "tier_min", "tier_max", "pa", "st", "ql", "ql_amount", "ql_days",

@@ -47,7 +47,7 @@ CHANNELS = (("pref", "PREF"), ("nonpref", "NONPREF"), ("mail_pref", "MAIL_PREF")
 def plan_docs(pdim: DataFrame, bene_cost: DataFrame, named_excl: DataFrame) -> DataFrame:
     """Per plan segment: its cost rows by channel and its contract-plan's exclusions."""
     def four(sfx):
-        return F.array(to_number(f"COST_TYPE_{sfx}"), to_number(f"COST_AMT_{sfx}"),
+        return F.array(to_int(f"COST_TYPE_{sfx}").cast("double"), to_number(f"COST_AMT_{sfx}"),
                        to_number(f"COST_MIN_AMT_{sfx}"), to_number(f"COST_MAX_AMT_{sfx}"))
 
     cost = F.struct(to_int("COVERAGE_LEVEL").alias("level"), to_int("TIER").alias("tier"),

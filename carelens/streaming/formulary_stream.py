@@ -7,10 +7,14 @@ delivered again under the same name is skipped). Each micro-batch:
 1. splits bad rows (blank formulary or drug id, non-integer tier) into a
    quarantine table with their file name;
 2. stores the good rows, partitioned by micro-batch id and by a hash bucket
-   of the listing key;
+   of the formulary id;
 3. recomputes the listings of every bucket the batch touched from all good
    rows of those buckets and overwrites just those bucket partitions.
 
+Extract files are delivered per formulary, so bucketing by formulary keeps
+a batch's recomputation to the formularies it delivered (and the few that
+share their buckets) instead of spreading it over every listing.
+
 Writes are partition overwrites keyed by batch id and bucket, so a batch
 replayed after a failure rewrites the same partitions: nothing is lost or
 counted twice, and a restart resumes from the checkpoint.
@@ -26,11 +30,11 @@ from pyspark.sql import functions as F
 from carelens.operators.coverage import formulary_drug
 from carelens.sources.extracts import COVERAGE_LAYOUTS, text_schema
 
-BUCKETS = 64
+BUCKETS = 256
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("FORMULARY_ID", "RXCUI"), F.lit(buckets)).cast("int")
+def _bucket(buckets: int, formulary_col: str = "FORMULARY_ID") -> F.Column:
+    return F.pmod(F.xxhash64(formulary_col), F.lit(buckets)).cast("int")
 
 
 def bad_row(df: DataFrame) -> F.Column:
@@ -62,17 +66,20 @@ class FormularyStream:
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # The batch feeds two writes and the bucket list: read its files once.
+        batch = batch.persist()
         tagged = batch.withColumn("_bad", bad_row(batch)).withColumn("batch_id", F.lit(batch_id))
         (tagged.where("_bad").drop("_bad").write.mode("overwrite").partitionBy("batch_id")
          .parquet(self.quarantine_dir))
         good = tagged.where(~F.col("_bad")).drop("_bad", "source_file").withColumn("bucket", _bucket(self.buckets))
         good.write.mode("overwrite").partitionBy("batch_id", "bucket").parquet(self.good_dir)
         touched = [r[0] for r in good.select("bucket").distinct().collect()]
+        batch.unpersist()
         if not touched:
             return
         rows = spark.read.parquet(self.good_dir).where(F.col("bucket").isin(touched))
         listing = formulary_drug(rows.drop("batch_id", "bucket"))
-        (listing.withColumn("bucket", F.pmod(F.xxhash64("formulary_id", "rxcui"), F.lit(self.buckets)).cast("int"))
+        (listing.withColumn("bucket", _bucket(self.buckets, "formulary_id"))
          .write.mode("overwrite").partitionBy("bucket").parquet(self.listing_dir))
 
     def run(self, available_now: bool = True, timeout: float | None = None):

@@ -6,7 +6,6 @@ from __future__ import annotations
 import random
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from carelens.functions.ranking import average_ranks, pool_pct_rank, sorted_ordinal, with_pct_ranks
 from carelens.operators import coverage, matching, rules, selection
