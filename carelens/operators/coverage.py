@@ -373,7 +373,15 @@ def county_coverage(fd: DataFrame, pdim: DataFrame, pairs: DataFrame, drugs: Dat
     else:
         drug_set = drugs.select("rxcui").distinct()
         listings = listings.join(drug_set, "rxcui", "left_semi")
-    hits = listings.join(per_form, "formulary_id").select(
+    # All listings of a drug (at most one per formulary) share a partition, so
+    # the drug x county contributions of every formulary are summed map-side
+    # and only output-sized rows reach the shuffle.
+    listings = listings.repartition("rxcui")
+    drug_set = drug_set.repartition("rxcui")
+    # One row per (county, formulary): bounded by counties x formularies in use
+    # (a few hundred thousand nationally), so it is broadcast and the listing
+    # side keeps its partitioning by drug.
+    hits = listings.join(F.broadcast(per_form), "formulary_id").select(
         "rxcui", "fips", F.lit(None).cast("bigint").alias("n_plans"), F.col("k").alias("c"),
         F.when(F.col("free"), F.col("k")).otherwise(F.lit(0)).alias("u"))
     # Every drug of the set is reported for every county with eligible plans;
