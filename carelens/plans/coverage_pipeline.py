@@ -52,9 +52,13 @@ class CoverageBuild:
     def stored(self, stage: str, name: str) -> DataFrame:
         return staging.read_table(self.spark, self.path(stage, name))
 
-    def _write(self, stage: str, tables: dict[str, DataFrame]) -> None:
-        for name, df in tables.items():
-            staging.write_table(df, self.path(stage, name))
+    def _write(self, stage: str, tables: dict[str, DataFrame]) -> dict[str, int]:
+        """Store the tables; returns the rows written per table."""
+        return {name: staging.write_table(df, self.path(stage, name)) for name, df in tables.items()}
+
+    def _report(self, stage: str, rows: list[tuple], schema: str) -> DataFrame:
+        staging.write_table(self.spark.createDataFrame(rows, schema), self.path(stage, "_report"))
+        return self.stored(stage, "_report")
 
     def _begin(self, stage: str) -> None:
         staging.clear_marker(self.spark, self.dir(stage))
@@ -83,16 +87,12 @@ class CoverageBuild:
                   for name, cols in COVERAGE_LAYOUTS.items()}
         for name in EXTRA_SOURCES:
             tables[name] = staging.read_table(self.spark, os.path.join(self.data_dir, f"{name}.parquet"))
-        self._write("load", tables)
-        parts = []
+        counts = self._write("load", tables)
+        rows = []
         for name in COVERAGE_LAYOUTS:
             lo, hi = self.bounds.get(name, (0, 2**62))
-            n = self.stored("load", name).select(F.count(F.lit(1))).scalar()
-            parts.append(F.struct(F.lit(name).alias("source"), n.alias("n_rows"),
-                                  ((n >= lo) & (n <= hi)).alias("ok")))
-        report = self.spark.range(1).select(F.inline(F.array(*parts)))
-        staging.write_table(report, self.path("load", "_report"))
-        report = self.stored("load", "_report")
+            rows.append((name, counts[name], lo <= counts[name] <= hi))
+        report = self._report("load", rows, "source string, n_rows bigint, ok boolean")
         enforce(report, ~F.col("ok"), "extract row counts out of bounds")
         staging.mark_complete(self.spark, self.dir("load"))
         return report
@@ -122,28 +122,22 @@ class CoverageBuild:
         self._begin("transform")
         m = self._model()
         enforce(quality.check_dependency(m.plan_info), F.lit(True), "plan segment with two formularies")
-        self._write("transform", {"plan_dim": m.plan_dim, "plan_county": m.service_area,
-                                  "formulary_drug": m.formulary_drug})
+        n = self._write("transform", {"plan_dim": m.plan_dim, "plan_county": m.service_area,
+                                      "formulary_drug": m.formulary_drug})
         fd = self.stored("transform", "formulary_drug")
-        self._write("transform", {"drug_dim": coverage.drug_dim(fd)})
+        n.update(self._write("transform", {"drug_dim": coverage.drug_dim(fd)}))
         pdim, bridge = self.stored("transform", "plan_dim"), self.stored("transform", "plan_county")
-        self._write("transform", {
+        n.update(self._write("transform", {
             "_orphan_formularies": quality.orphan_formularies(pdim, m.formulary_ndc),
-            "_plans_without_counties": quality.plans_without_counties(pdim, bridge)})
-
-        def count(df):
-            return df.select(F.count(F.lit(1))).scalar()
-
-        report = self.spark.range(1).select(
-            count(pdim).alias("n_plans"), count(bridge).alias("n_bridge_rows"),
-            count(self.stored("transform", "_plans_without_counties")).alias("n_plans_without_counties"),
-            count(fd).alias("n_formulary_drug"),
-            m.formulary_ndc.select(F.count_distinct("FORMULARY_ID")).scalar().alias("n_formularies"),
-            count(self.stored("transform", "drug_dim")).alias("n_drugs"),
-            count(self.stored("transform", "_orphan_formularies")).alias("n_orphan_formularies"))
-        staging.write_table(report, self.path("transform", "_report"))
+            "_plans_without_counties": quality.plans_without_counties(pdim, bridge)}))
+        n_formularies = m.formulary_ndc.select(F.count_distinct("FORMULARY_ID")).collect()[0][0]
+        report = self._report("transform", [(
+            n["plan_dim"], n["plan_county"], n["_plans_without_counties"], n["formulary_drug"], n_formularies,
+            n["drug_dim"], n["_orphan_formularies"])],
+            "n_plans bigint, n_bridge_rows bigint, n_plans_without_counties bigint, n_formulary_drug bigint, "
+            "n_formularies bigint, n_drugs bigint, n_orphan_formularies bigint")
         staging.mark_complete(self.spark, self.dir("transform"))
-        return self.stored("transform", "_report")
+        return report
 
     def aggregate(self) -> DataFrame:
         """Formulary order, formulary statistics, plan statistics and status vectors."""
@@ -151,26 +145,19 @@ class CoverageBuild:
         m = self._model()
         fd = m.formulary_drug
         order = coverage.formulary_order(m.formulary_ndc, m.plan_dim)
-        self._write("aggregate", {"formulary_order": order, "formulary_stats": coverage.formulary_stats(fd)})
+        n = self._write("aggregate", {"formulary_order": order, "formulary_stats": coverage.formulary_stats(fd)})
         fstats = self.stored("aggregate", "formulary_stats")
         no_excluded = m.excluded.limit(0)
-        self._write("aggregate", {
+        n.update(self._write("aggregate", {
             "plan_stats": coverage.plan_stats(m.plan_dim, fstats, m.excluded),
-            "status_vectors": coverage.status_vectors(fd, m.formulary_ndc, no_excluded)})
-
-        def count(df):
-            return df.select(F.count(F.lit(1))).scalar()
-
-        report = self.spark.range(1).select(
-            fd.select(F.count_distinct("formulary_id")).scalar().alias("n_formularies"),
-            count(fstats).alias("n_formulary_stats"),
-            count(self.stored("aggregate", "plan_stats")).alias("n_plan_stats"),
-            count(self.stored("aggregate", "status_vectors")).alias("n_vectors"),
-            fd.where(F.col("pa") | F.col("st") | F.col("ql")).select(F.count(F.lit(1))).scalar()
-            .alias("n_restricted_listings"))
-        staging.write_table(report, self.path("aggregate", "_report"))
+            "status_vectors": coverage.status_vectors(fd, m.formulary_ndc, no_excluded)}))
+        restricted = fd.where(F.col("pa") | F.col("st") | F.col("ql")).count()
+        report = self._report("aggregate", [(
+            n["formulary_stats"], n["formulary_stats"], n["plan_stats"], n["status_vectors"], restricted)],
+            "n_formularies bigint, n_formulary_stats bigint, n_plan_stats bigint, n_vectors bigint, "
+            "n_restricted_listings bigint")
         staging.mark_complete(self.spark, self.dir("aggregate"))
-        return self.stored("aggregate", "_report")
+        return report
 
     def export(self) -> DataFrame:
         """Dashboard documents: indexes, per-drug, per-plan and per-formulary
@@ -186,33 +173,33 @@ class CoverageBuild:
         dindex, pindex = m.drug_index, m.plan_index
         self._write("export", {"drug_index": dindex, "plan_index": pindex})
         dindex, pindex = self.stored("export", "drug_index"), self.stored("export", "plan_index")
-        staging.write_text_lines(documents.index_rows(dindex, documents.DRUG_INDEX_COLS, ["name", "rxcui"]),
-                                 "value", os.path.join(out, "drugs_index", "rows"))
-        staging.write_text_lines(documents.index_rows(pindex, documents.PLAN_INDEX_COLS, ["plan_key"]),
-                                 "value", os.path.join(out, "plans_index", "rows"))
+        n = {
+            "drugs_index": staging.write_text_lines(
+                documents.index_rows(dindex, documents.DRUG_INDEX_COLS, ["name", "rxcui"]), "value",
+                os.path.join(out, "drugs_index", "rows")),
+            "plans_index": staging.write_text_lines(
+                documents.index_rows(pindex, documents.PLAN_INDEX_COLS, ["plan_key"]), "value",
+                os.path.join(out, "plans_index", "rows")),
+        }
         for name, cols in (("drugs_index", documents.DRUG_INDEX_COLS), ("plans_index", documents.PLAN_INDEX_COLS)):
             self.spark.createDataFrame([(",".join(cols),)], "cols string").coalesce(1).write.mode(
                 "overwrite").text(os.path.join(out, name, "cols"))
         named = m.named_exclusions
-        staging.write_json(documents.drug_docs(dindex, vectors, m.formulary_drug, named), os.path.join(out, "drugs"))
-        staging.write_json(documents.plan_docs(m.plan_dim, m.bene_cost, named), os.path.join(out, "plans"))
-        staging.write_json(documents.formulary_docs(m.formulary_listing), os.path.join(out, "formularies"))
-        staging.write_json(counties, os.path.join(out, "counties"))
-        staging.write_json(self.summary(m, dindex), os.path.join(out, "summary"))
-
-        def n_json(sub):
-            return self.spark.read.text(os.path.join(out, sub)).select(F.count(F.lit(1))).scalar()
-
-        unmapped = m.matched_counties.where(F.col("fips").isNull()).select(F.count_distinct("county_code")).scalar()
-        kinds = [("drugs_index", n_json("drugs_index/rows")), ("plans_index", n_json("plans_index/rows")),
-                 ("drug_docs", n_json("drugs")), ("plan_docs", n_json("plans")),
-                 ("formulary_docs", n_json("formularies")), ("counties", n_json("counties")),
-                 ("unmapped_codes", unmapped), ("summary", n_json("summary"))]
-        report = self.spark.range(1).select(F.inline(F.array(*[
-            F.struct(F.lit(k).alias("kind"), v.cast("bigint").alias("n_records")) for k, v in kinds])))
-        staging.write_table(report, self.path("export", "_report"))
+        n["drug_docs"] = staging.write_json(documents.drug_docs(dindex, vectors, m.formulary_drug, named),
+                                            os.path.join(out, "drugs"))
+        n["plan_docs"] = staging.write_json(documents.plan_docs(m.plan_dim, m.bene_cost, named),
+                                            os.path.join(out, "plans"))
+        n["formulary_docs"] = staging.write_json(documents.formulary_docs(m.formulary_listing),
+                                                 os.path.join(out, "formularies"))
+        n["counties"] = staging.write_json(counties, os.path.join(out, "counties"))
+        n["unmapped_codes"] = (m.matched_counties.where(F.col("fips").isNull())
+                               .select(F.count_distinct("county_code")).collect()[0][0])
+        n["summary"] = staging.write_json(self.summary(m, dindex), os.path.join(out, "summary"))
+        kinds = ("drugs_index", "plans_index", "drug_docs", "plan_docs", "formulary_docs", "counties",
+                 "unmapped_codes", "summary")
+        report = self._report("export", [(k, n[k]) for k in kinds], "kind string, n_records bigint")
         staging.mark_complete(self.spark, self.dir("export"))
-        return self.stored("export", "_report")
+        return report
 
     def summary(self, m: CoverageModel, dindex: DataFrame) -> DataFrame:
         fd = m.formulary_drug

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,26 +29,38 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Persist a stage table, replacing any earlier copy."""
-    df.write.mode("overwrite").parquet(path)
+def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
+    obs = Observation()
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def write_table(df: DataFrame, path: str) -> int:
+    """Persist a stage table, replacing any earlier copy; returns the rows
+    written, counted while writing (no second pass over the data)."""
+    observed, obs = _observed(df)
+    observed.write.mode("overwrite").parquet(path)
+    return int(obs.get["rows"])
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def write_json(df: DataFrame, path: str) -> None:
-    """Write records as JSON lines; missing values are written as null."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+def write_json(df: DataFrame, path: str) -> int:
+    """Write records as JSON lines (missing values as null); returns the records written."""
+    observed, obs = _observed(df)
+    observed.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    return int(obs.get["rows"])
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def write_text_lines(df: DataFrame, column: str, path: str) -> None:
-    df.select(column).write.mode("overwrite").text(path)
+def write_text_lines(df: DataFrame, column: str, path: str) -> int:
+    observed, obs = _observed(df.select(column))
+    observed.write.mode("overwrite").text(path)
+    return int(obs.get["rows"])
 
 
 def mark_complete(spark: SparkSession, stage_dir: str, info: dict | None = None) -> None:
