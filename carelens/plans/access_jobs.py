@@ -148,15 +148,13 @@ def unit_trial_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_providers(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _m(spark, data_dir)
-    units = m.unit_metrics.select("unit_id")
-    return scoring.top_providers(m.unit_services.join(units, "unit_id", "left_semi"))
+    """The fifteen providers with the most retina services in every unit services reach."""
+    return scoring.top_providers(_m(spark, data_dir).unit_services)
 
 
 def unit_drug_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = _m(spark, data_dir)
-    units = m.unit_metrics.select("unit_id")
-    return scoring.unit_drug_mix(m.unit_services.join(units, "unit_id", "left_semi"))
+    """Retina drug services per unit and drug code, labelled."""
+    return scoring.unit_drug_mix(_m(spark, data_dir).unit_services)
 
 
 def export_score_map(spark: SparkSession, data_dir: str) -> DataFrame:

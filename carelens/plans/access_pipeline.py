@@ -179,21 +179,19 @@ class AccessRun:
                      .join(selected, "unit_id", "left")
                      .select("fips", F.col("screen_score").alias("score"),
                              F.coalesce("_sel", F.lit(False)).alias("selected")))
-        staging.write_json(score_map, os.path.join(out, "map"))
-        staging.write_json(scorecard_records(cards), os.path.join(out, "scorecards"))
+        n = {"map": staging.write_json(score_map, os.path.join(out, "map")),
+             "scorecards": staging.write_json(scorecard_records(cards), os.path.join(out, "scorecards"))}
         docs = unit_documents(cards, self.stored("deepdive", "services"), self.stored("deepdive", "trials"),
                               self.stored("actions", "actions"),
                               [s for s in OPTIONAL_SOURCES if self._extra(s) is None])
-        staging.write_json(docs, os.path.join(out, "units"))
+        n["units"] = staging.write_json(docs, os.path.join(out, "units"))
         meta = {"weights": self.weights, "procedure_codes": list(PROCEDURE_CODES), "drug_codes": list(DRUG_CODES),
                 "drug_labels": DRUG_LABELS, "excluded_states": list(self.excluded_states),
                 "selection": self.selection}
-        self.spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "value string").coalesce(1).write.mode(
-            "overwrite").text(os.path.join(out, "meta"))
-        counts = [(k, self.spark.read.text(os.path.join(out, k)).select(F.count(F.lit(1))).scalar())
-                  for k in ("map", "scorecards", "units", "meta")]
-        report = self.spark.range(1).select(F.inline(F.array(*[
-            F.struct(F.lit(k).alias("document"), v.alias("n_records")) for k, v in counts])))
+        n["meta"] = staging.write_text_lines(
+            self.spark.createDataFrame([(json.dumps(meta, sort_keys=True),)], "value string").coalesce(1),
+            "value", os.path.join(out, "meta"))
+        report = self.spark.createDataFrame([(k, v) for k, v in n.items()], "document string, n_records bigint")
         staging.write_table(report, self.path("export", "_report"))
         staging.mark_complete(self.spark, self.dir("export"))
         return self.stored("export", "_report")

@@ -195,14 +195,13 @@ SELECT u.unit_id,
 FROM unit_metrics u LEFT JOIN f ON f.unit_id = u.unit_id""")
 TOP_PROVIDERS_SQL = _q("""
 , per AS (SELECT us.unit_id, npi, last_name, CAST(sum(CAST(services AS DECIMAL(38, 6))) AS DOUBLE) AS services
-          FROM unit_services us
-          WHERE us.unit_id IN (SELECT unit_id FROM unit_metrics) GROUP BY ALL),
+          FROM unit_services us GROUP BY ALL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY unit_id ORDER BY services DESC NULLS LAST, npi, last_name) AS rank
            FROM per)
 SELECT unit_id, CAST(rank AS INTEGER) AS rank, npi, last_name, services FROM ranked WHERE rank <= 15""")
 UNIT_DRUG_MIX_SQL = _q(f"""
 SELECT us.unit_id, hcpcs, CAST(sum(CAST(services AS DECIMAL(38, 6))) AS DOUBLE) AS services FROM unit_services us
-WHERE hcpcs IN ({_list(DRUG_CODES)}) AND us.unit_id IN (SELECT unit_id FROM unit_metrics) GROUP BY ALL""")
+WHERE hcpcs IN ({_list(DRUG_CODES)}) GROUP BY ALL""")
 
 # Query name -> reference SQL (unit_drug_mix compares its key and sum columns only).
 ACCESS_REFERENCE_SQL = {
