@@ -173,13 +173,14 @@ def formulary_order(formulary_ndc: DataFrame, pdim: DataFrame) -> DataFrame:
     return f.unionByName(p)
 
 
-def status_vectors(fd: DataFrame, formulary_ndc: DataFrame, excluded: DataFrame) -> DataFrame:
+def status_vectors(fd: DataFrame, formulary_ndc: DataFrame, excluded: DataFrame,
+                   ords: DataFrame | None = None) -> DataFrame:
     """Per drug, one status character per formulary in sorted formulary order.
 
     Each drug's listings are gathered as (ordinal, char) pairs (at most one per
     formulary), sorted, and the gaps between positions filled with '-'.
     """
-    ords = formulary_ordinals(formulary_ndc)
+    ords = formulary_ordinals(formulary_ndc) if ords is None else ords
     n_form = ords.select(F.count(F.lit(1))).scalar()
     cells = (fd.join(ords, "formulary_id")
              .select("rxcui", F.struct(F.col("ordinal").alias("o"),
@@ -305,9 +306,9 @@ def plan_states(psa: DataFrame, geo: DataFrame) -> DataFrame:
 
 
 def plan_index(pdim: DataFrame, pstats: DataFrame, formulary_ndc: DataFrame, psa: DataFrame,
-               geo: DataFrame) -> DataFrame:
+               geo: DataFrame, ords: DataFrame | None = None) -> DataFrame:
     """One browsing row per plan segment."""
-    ords = formulary_ordinals(formulary_ndc)
+    ords = formulary_ordinals(formulary_ndc) if ords is None else ords
     return (pstats.select("plan_key", "n_drugs", "pa_pct", "st_pct", "ql_pct", "n_excluded")
             .join(pdim, "plan_key")
             .join(ords, "formulary_id", "left")
@@ -338,14 +339,15 @@ def county_plan_pairs(matched: DataFrame, psa: DataFrame) -> DataFrame:
     return psa.join(codes, "county_code").select("fips", "plan_key").distinct()
 
 
-def county_plans(matched: DataFrame, geo: DataFrame, psa: DataFrame, pdim: DataFrame) -> DataFrame:
+def county_plans(matched: DataFrame, geo: DataFrame, psa: DataFrame, pdim: DataFrame,
+                 ords: DataFrame | None = None) -> DataFrame:
     """Per FIPS: name and state of its first locator code, and the sorted plan ordinals."""
     codes = matched.where(F.col("fips").isNotNull())
     first = (codes.join(geo.select(F.col("COUNTY_CODE").alias("county_code"), "COUNTY", "STATENAME"),
                         "county_code")
              .groupBy("fips").agg(F.min(F.struct("county_code", "COUNTY", "STATENAME")).alias("f"))
              .select("fips", F.col("f.COUNTY").alias("name"), state_code("f.STATENAME").alias("state")))
-    ords = plan_ordinals(pdim)
+    ords = plan_ordinals(pdim) if ords is None else ords
     plans = (county_plan_pairs(matched, psa).join(ords, "plan_key")
              .groupBy("fips").agg(F.array_sort(F.collect_set("ordinal")).alias("plans")))
     return (first.join(plans, "fips", "left")

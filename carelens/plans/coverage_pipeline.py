@@ -76,6 +76,10 @@ class CoverageBuild:
         if staging.is_complete(self.spark, self.dir("aggregate")):
             m.formulary_stats = self.stored("aggregate", "formulary_stats")
             m.plan_stats = self.stored("aggregate", "plan_stats")
+            order = self.stored("aggregate", "formulary_order")
+            m.formulary_ords = order.where(F.col("kind") == "formulary").select(
+                F.col("id").alias("formulary_id"), "ordinal")
+            m.plan_ords = order.where(F.col("kind") == "plan").select(F.col("id").alias("plan_key"), "ordinal")
         return m
 
     # ------------------------------------------------------------- stages
@@ -147,10 +151,12 @@ class CoverageBuild:
         order = coverage.formulary_order(m.formulary_ndc, m.plan_dim)
         n = self._write("aggregate", {"formulary_order": order, "formulary_stats": coverage.formulary_stats(fd)})
         fstats = self.stored("aggregate", "formulary_stats")
+        ords = self.stored("aggregate", "formulary_order").where(F.col("kind") == "formulary").select(
+            F.col("id").alias("formulary_id"), "ordinal")
         no_excluded = m.excluded.limit(0)
         n.update(self._write("aggregate", {
             "plan_stats": coverage.plan_stats(m.plan_dim, fstats, m.excluded),
-            "status_vectors": coverage.status_vectors(fd, m.formulary_ndc, no_excluded)}))
+            "status_vectors": coverage.status_vectors(fd, m.formulary_ndc, no_excluded, ords)}))
         restricted = fd.where(F.col("pa") | F.col("st") | F.col("ql")).count()
         report = self._report("aggregate", [(
             n["formulary_stats"], n["formulary_stats"], n["plan_stats"], n["status_vectors"], restricted)],

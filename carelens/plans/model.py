@@ -108,10 +108,20 @@ class CoverageModel(Extracts):
     def drug_index(self) -> DataFrame:
         return coverage.drug_index(self.drug_dim, self.names, self.formulary_ndc, self.excluded)
 
+    @cached_property
+    def formulary_ords(self) -> DataFrame:
+        """(formulary_id, ordinal) in sorted order."""
+        return coverage.formulary_ordinals(self.formulary_ndc)
+
+    @cached_property
+    def plan_ords(self) -> DataFrame:
+        """(plan_key, ordinal) in sorted order."""
+        return coverage.plan_ordinals(self.plan_dim)
+
     @cached_property
     def plan_index(self) -> DataFrame:
         return coverage.plan_index(self.plan_dim, self.plan_stats, self.formulary_ndc,
-                                   self.service_area, self.geo)
+                                   self.service_area, self.geo, self.formulary_ords)
 
     @cached_property
     def clean_exclusions(self) -> DataFrame:
@@ -127,7 +137,8 @@ class CoverageModel(Extracts):
 
     @cached_property
     def county_plans(self) -> DataFrame:
-        return coverage.county_plans(self.matched_counties, self.geo, self.service_area, self.plan_dim)
+        return coverage.county_plans(self.matched_counties, self.geo, self.service_area, self.plan_dim,
+                                     self.plan_ords)
 
     @cached_property
     def cost_sharing(self) -> DataFrame:
@@ -135,7 +146,8 @@ class CoverageModel(Extracts):
 
     @cached_property
     def status_vectors(self) -> DataFrame:
-        return coverage.status_vectors(self.formulary_drug, self.formulary_ndc, self.excluded)
+        return coverage.status_vectors(self.formulary_drug, self.formulary_ndc, self.excluded,
+                                       self.formulary_ords)
 
 
 class AccessModel(Extracts):
