@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.functions.exprs import plan_key, to_int, to_number, trimmed_nonblank
+from carelens.functions.exprs import plan_key, round_even, to_int, to_number, trimmed_nonblank
 
 DRUG_INDEX_COLS = ("rxcui", "name", "bg", "ndc_count", "n_form", "cov_pct", "pa_pct", "st_pct", "ql_pct",
                    "excl_plans", "selected")
@@ -78,30 +78,40 @@ def formulary_docs(listing: DataFrame) -> DataFrame:
         x["ql_days"].alias("ql_days"), x["selected"].alias("selected"))).alias("rows"))
 
 
-def summary_doc(counts: DataFrame, prevalence: DataFrame, excl_summary: DataFrame, tiers: DataFrame,
-                mix: DataFrame, selected: DataFrame, formulary_ids: DataFrame) -> DataFrame:
-    """One overview record of market-wide figures, each part a scalar subquery
-    over its own small aggregate."""
-    spark = counts.sparkSession
+def summary_doc(pdim: DataFrame, formulary_ndc: DataFrame, dindex: DataFrame, fd: DataFrame,
+                excluded: DataFrame) -> DataFrame:
+    """One overview record of market-wide figures.
 
-    def scalar(df, col):
-        return df.select(col).scalar()
+    Each figure is a scalar subquery over one small aggregate of a base
+    table, so the record is one row without joining anything.
+    """
+    spark = pdim.sparkSession
 
-    def mix_map(dim):
-        part = mix.where(F.col("dimension") == dim)
-        return scalar(part, F.coalesce(F.map_from_entries(F.collect_list(F.struct("value", "n_plans"))),
-                                       F.create_map().cast("map<string,bigint>")))
+    def scalar(df, *cols):
+        return df.select(*cols).scalar()
 
+    def flag_pct(c):
+        return round_even(F.lit(100.0) * F.avg(F.col(c).cast("double")), 1)
+
+    def count_map(df, key, value_type):
+        agg = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where(F.col(key).isNotNull())
+        return scalar(agg, F.coalesce(F.map_from_entries(F.collect_list(F.struct(key, "n"))),
+                                      F.create_map().cast(f"map<{value_type},bigint>")))
+
+    pair = F.when(F.col("CONTRACT_ID").isNotNull() & F.col("PLAN_ID").isNotNull(), F.struct("CONTRACT_ID", "PLAN_ID"))
     return spark.range(1).select(
-        scalar(counts, "plans").alias("plans"), scalar(counts, "contracts").alias("contracts"),
-        scalar(counts, "formularies").alias("formularies"), scalar(counts, "drugs").alias("drugs"),
-        scalar(prevalence, "pa_pct").alias("pa_pct"), scalar(prevalence, "st_pct").alias("st_pct"),
-        scalar(prevalence, "ql_pct").alias("ql_pct"),
-        scalar(excl_summary, "n_rows").alias("n_excluded_rows"),
-        scalar(excl_summary, "distinct_rxcuis").alias("distinct_excluded_rxcuis"),
-        scalar(excl_summary, "n_contract_plans").alias("n_excluded_contract_plans"),
-        scalar(tiers, F.coalesce(F.map_from_entries(F.collect_list(F.struct("tier", "n"))),
-                                 F.create_map().cast("map<int,bigint>"))).alias("tier_mix"),
-        mix_map("type").alias("type_mix"), mix_map("snp").alias("snp_mix"),
-        scalar(selected, F.count(F.lit(1))).alias("n_selected"),
-        scalar(formulary_ids, F.sort_array(F.collect_list("formulary_id"))).alias("formulary_order"))
+        scalar(pdim, F.count(F.lit(1))).alias("plans"),
+        scalar(pdim, F.count_distinct("contract_id")).alias("contracts"),
+        scalar(formulary_ndc, F.count_distinct("FORMULARY_ID")).alias("formularies"),
+        scalar(dindex, F.count(F.lit(1))).alias("drugs"),
+        scalar(fd, flag_pct("pa")).alias("pa_pct"), scalar(fd, flag_pct("st")).alias("st_pct"),
+        scalar(fd, flag_pct("ql")).alias("ql_pct"),
+        scalar(excluded, F.count(F.lit(1))).alias("n_excluded_rows"),
+        scalar(excluded, F.count_distinct("RXCUI")).alias("distinct_excluded_rxcuis"),
+        scalar(excluded, F.count_distinct(pair)).alias("n_excluded_contract_plans"),
+        count_map(fd, "tier", "int").alias("tier_mix"),
+        count_map(pdim, "plan_type", "string").alias("type_mix"),
+        count_map(pdim, "snp", "string").alias("snp_mix"),
+        scalar(dindex.where(F.col("selected")), F.count(F.lit(1))).alias("n_selected"),
+        scalar(formulary_ndc.where(F.col("FORMULARY_ID").isNotNull()),
+               F.sort_array(F.collect_set("FORMULARY_ID"))).alias("formulary_order"))

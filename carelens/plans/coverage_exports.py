@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelens.operators import coverage, documents
+from carelens.operators import documents
 from carelens.plans.model import CoverageModel
 from carelens.session import job_dir
 from carelens.sources import staging
@@ -77,11 +77,7 @@ def export_formulary_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     m = CoverageModel(spark, data_dir)
-    fd = m.formulary_drug
-    doc = documents.summary_doc(
-        coverage.market_counts(m.plan_dim, m.formulary_ndc, m.drug_index), coverage.restriction_prevalence(fd),
-        coverage.exclusion_summary(m.excluded), coverage.tier_mix(fd), coverage.plan_mix(m.plan_dim),
-        coverage.selected_drugs(m.drug_index), coverage.listed_formularies(m.formulary_ndc))
+    doc = documents.summary_doc(m.plan_dim, m.formulary_ndc, m.drug_index, m.formulary_drug, m.excluded)
     return _write_and_read(spark, doc, os.path.join(job_dir(spark, "export_summary"), "summary"))
 
 

@@ -208,11 +208,7 @@ class CoverageBuild:
         return report
 
     def summary(self, m: CoverageModel, dindex: DataFrame) -> DataFrame:
-        fd = m.formulary_drug
-        return documents.summary_doc(
-            coverage.market_counts(m.plan_dim, m.formulary_ndc, dindex), coverage.restriction_prevalence(fd),
-            coverage.exclusion_summary(m.excluded), coverage.tier_mix(fd), coverage.plan_mix(m.plan_dim),
-            coverage.selected_drugs(dindex), coverage.listed_formularies(m.formulary_ndc))
+        return documents.summary_doc(m.plan_dim, m.formulary_ndc, dindex, m.formulary_drug, m.excluded)
 
     # ----------------------------------------------------------- whole run
 
