@@ -1,9 +1,10 @@
 """Keyed merges into persistent tables stored as versioned Parquet folders.
 
 Each merge writes a complete new version next to the old ones and then
-points readers at it, so a reader never sees a half-written table and a
-stopped merge leaves the previous version intact. Versions are folders
-``v=<n>`` under the table folder; the current one is the largest ``n``.
+marks it complete, so a reader never sees a half-written table and a
+stopped merge leaves the previous version current. Versions are folders
+``v=<n>`` under the table folder; the current one is the largest complete
+``n``.
 """
 
 from __future__ import annotations
@@ -17,14 +18,14 @@ from pyspark.sql import functions as F
 from carelens.sources import staging
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _versions(spark: SparkSession, table_dir: str, complete_only: bool = True) -> list[int]:
     if not staging.path_exists(spark, table_dir):
         return []
     fs, p = staging._fs(spark, table_dir)
     out = []
     for st in fs.listStatus(p):
         m = re.fullmatch(r"v=(\d+)", st.getPath().getName())
-        if m and fs.exists(st.getPath().suffix("/" + staging.MARKER)):
+        if m and (not complete_only or staging.is_complete(spark, st.getPath().toString())):
             out.append(int(m.group(1)))
     return sorted(out)
 
@@ -34,7 +35,7 @@ def current(spark: SparkSession, table_dir: str) -> DataFrame | None:
     versions = _versions(spark, table_dir)
     if not versions:
         return None
-    return spark.read.parquet(os.path.join(table_dir, f"v={versions[-1]}"))
+    return spark.read.parquet(os.path.join(table_dir, f"v={versions[-1]}", "data"))
 
 
 def merge_by_key(spark: SparkSession, table_dir: str, updates: DataFrame, key: str, version_col: str,
@@ -61,8 +62,10 @@ def merge_by_key(spark: SparkSession, table_dir: str, updates: DataFrame, key: s
         take_new = F.col(f"t.{key}").isNull() | (F.col(f"u.{key}").isNotNull() & ~same)
         merged = joined.select(*[F.when(take_new, F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c)
                                  for c in [key] + value_cols + [version_col]])
-    nxt = (_versions(spark, table_dir) or [0])[-1] + 1
+    # A version folder left by a stopped merge is never reused or read.
+    nxt = (_versions(spark, table_dir, complete_only=False) or [0])[-1] + 1
     path = os.path.join(table_dir, f"v={nxt}")
-    merged.write.mode("overwrite").parquet(path)
-    staging.mark_complete(spark, path)
-    return spark.read.parquet(path)
+    generation = staging.begin_stage(spark, path)
+    merged.write.mode("append").parquet(os.path.join(path, "data"))
+    staging.mark_complete(spark, path, generation)
+    return spark.read.parquet(os.path.join(path, "data"))

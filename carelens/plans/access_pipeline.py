@@ -63,14 +63,17 @@ class AccessRun:
         for name, df in tables.items():
             staging.write_table(df, self.path(stage, name))
 
-    def _count(self, df: DataFrame):
-        return df.select(F.count(F.lit(1))).scalar()
+    def _begin(self, stage: str) -> None:
+        self._generation = staging.begin_stage(self.spark, self.dir(stage))
+
+    def _complete(self, stage: str) -> None:
+        staging.mark_complete(self.spark, self.dir(stage), self._generation)
 
     # ------------------------------------------------------------- stages
 
     def screen(self) -> DataFrame:
         """County metrics, units and screen scores; the join-coverage gate."""
-        staging.clear_marker(self.spark, self.dir("screen"))
+        self._begin("screen")
         m = self.model
         self._write("screen", {"unit_screen": m.screen, "county_screen": m.county_screen,
                                "county_metrics": m.county_metrics, "units": m.units})
@@ -89,19 +92,19 @@ class AccessRun:
             .select(F.count(F.lit(1))).scalar().alias("n_scored_units"))
         staging.write_table(summary, self.path("screen", "_report"))
         enforce(gate, ~F.col("passed"), "county metric join coverage")
-        staging.mark_complete(self.spark, self.dir("screen"))
+        self._complete("screen")
         return self.stored("screen", "_report")
 
     def select(self) -> DataFrame:
         """Greedy focus-unit selection under quotas; fails when short or a quota is unmet."""
-        staging.clear_marker(self.spark, self.dir("select"))
+        self._begin("select")
         n = self.selection["n"]
         picks = selection.select_focus_units(self.stored("screen", "unit_screen"), **self.selection)
         staging.write_table(picks, self.path("select", "_picks"))
         picks = self.stored("select", "_picks")
         enforce(selection.selection_failures(picks, n), F.lit(True), "focus-unit selection")
         self._write("select", {"selected": picks.drop("_ok")})
-        staging.mark_complete(self.spark, self.dir("select"))
+        self._complete("select")
         return self.stored("select", "selected")
 
     def _extra(self, name: str) -> DataFrame | None:
@@ -109,7 +112,7 @@ class AccessRun:
 
     def deepdive(self) -> DataFrame:
         """Clean the deep-dive sources and cut them to the selected units."""
-        staging.clear_marker(self.spark, self.dir("deepdive"))
+        self._begin("deepdive")
         m = self.model
         selected = self.stored("select", "selected")
         county_units = self.stored("screen", "county_screen").select("fips", "unit_id")
@@ -139,12 +142,12 @@ class AccessRun:
         report = rows.groupBy("kind").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_ids"),
                                           F.count_distinct("unit_id").alias("n_units"))
         staging.write_table(report, self.path("deepdive", "_report"))
-        staging.mark_complete(self.spark, self.dir("deepdive"))
+        self._complete("deepdive")
         return self.stored("deepdive", "_report")
 
     def score(self) -> DataFrame:
         """Per selected unit: facts, seven pool percentiles and the composite."""
-        staging.clear_marker(self.spark, self.dir("score"))
+        self._begin("score")
         selected = self.stored("select", "selected").select("unit_id")
         units = self.stored("screen", "unit_screen").join(selected, "unit_id", "left_semi")
         services, trials = self.stored("deepdive", "services"), self.stored("deepdive", "trials")
@@ -158,19 +161,19 @@ class AccessRun:
             facts = facts.withColumn(c, policy.select(c).scalar())
         cards = scoring.dimension_scores(facts, weights=self.weights)
         self._write("score", {"scorecards": cards})
-        staging.mark_complete(self.spark, self.dir("score"))
+        self._complete("score")
         return self.stored("score", "scorecards")
 
     def actions(self) -> DataFrame:
-        staging.clear_marker(self.spark, self.dir("actions"))
+        self._begin("actions")
         cards = self.stored("score", "scorecards")
         self._write("actions", {"actions": rules.rule_actions(cards, self.rule_set)})
-        staging.mark_complete(self.spark, self.dir("actions"))
+        self._complete("actions")
         return self.stored("actions", "actions")
 
     def export(self) -> DataFrame:
         """Map, scorecards, per-unit documents and metadata of the access dashboard."""
-        staging.clear_marker(self.spark, self.dir("export"))
+        self._begin("export")
         out = self.dir("export")
         cards = self.stored("score", "scorecards")
         selected = self.stored("select", "selected").select("unit_id", F.lit(True).alias("_sel"))
@@ -193,7 +196,7 @@ class AccessRun:
             "value", os.path.join(out, "meta"))
         report = self.spark.createDataFrame([(k, v) for k, v in n.items()], "document string, n_records bigint")
         staging.write_table(report, self.path("export", "_report"))
-        staging.mark_complete(self.spark, self.dir("export"))
+        self._complete("export")
         return self.stored("export", "_report")
 
     def run_stages(self, stop_after: str | None = None) -> None:

@@ -3,7 +3,7 @@ load -> resolve -> transform -> aggregate -> export.
 
 Each stage reads only the previous stages' stored outputs (the load stage
 reads the landed extracts), writes its tables and reports, and records a
-completion marker last. ``build_all`` runs the stages in order and, on a
+completion marker last. ``run_all`` runs the stages in order and, on a
 rerun, resumes at the first stage without a marker, so a stopped run leaves
 the same outputs as a clean one. Every gate raises ``GateFailed`` and stops
 the run before later stages start.
@@ -61,7 +61,10 @@ class CoverageBuild:
         return self.stored(stage, "_report")
 
     def _begin(self, stage: str) -> None:
-        staging.clear_marker(self.spark, self.dir(stage))
+        self._generation = staging.begin_stage(self.spark, self.dir(stage))
+
+    def _complete(self, stage: str) -> None:
+        staging.mark_complete(self.spark, self.dir(stage), self._generation)
 
     def _model(self) -> CoverageModel:
         """The model over the stored raw extracts, with stored stage tables swapped in."""
@@ -98,7 +101,7 @@ class CoverageBuild:
             rows.append((name, counts[name], lo <= counts[name] <= hi))
         report = self._report("load", rows, "source string, n_rows bigint, ok boolean")
         enforce(report, ~F.col("ok"), "extract row counts out of bounds")
-        staging.mark_complete(self.spark, self.dir("load"))
+        self._complete("load")
         return report
 
     def resolve(self) -> DataFrame:
@@ -118,7 +121,7 @@ class CoverageBuild:
         staging.write_table(report, self.path("resolve", "_report"))
         report = self.stored("resolve", "_report")
         enforce(report, ~F.col("passed"), "match rate below minimum")
-        staging.mark_complete(self.spark, self.dir("resolve"))
+        self._complete("resolve")
         return report
 
     def transform(self) -> DataFrame:
@@ -140,7 +143,7 @@ class CoverageBuild:
             n["drug_dim"], n["_orphan_formularies"])],
             "n_plans bigint, n_bridge_rows bigint, n_plans_without_counties bigint, n_formulary_drug bigint, "
             "n_formularies bigint, n_drugs bigint, n_orphan_formularies bigint")
-        staging.mark_complete(self.spark, self.dir("transform"))
+        self._complete("transform")
         return report
 
     def aggregate(self) -> DataFrame:
@@ -162,7 +165,7 @@ class CoverageBuild:
             n["formulary_stats"], n["formulary_stats"], n["plan_stats"], n["status_vectors"], restricted)],
             "n_formularies bigint, n_formulary_stats bigint, n_plan_stats bigint, n_vectors bigint, "
             "n_restricted_listings bigint")
-        staging.mark_complete(self.spark, self.dir("aggregate"))
+        self._complete("aggregate")
         return report
 
     def export(self) -> DataFrame:
@@ -204,7 +207,7 @@ class CoverageBuild:
         kinds = ("drugs_index", "plans_index", "drug_docs", "plan_docs", "formulary_docs", "counties",
                  "unmapped_codes", "summary")
         report = self._report("export", [(k, n[k]) for k in kinds], "kind string, n_records bigint")
-        staging.mark_complete(self.spark, self.dir("export"))
+        self._complete("export")
         return report
 
     def summary(self, m: CoverageModel, dindex: DataFrame) -> DataFrame:

@@ -8,14 +8,16 @@ only after all of a stage's outputs.
 
 from __future__ import annotations
 
-import json
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MARKER = "_STAGE_COMPLETE"
+MARKER = "_COMPLETE_"
+STARTED = "_STARTED_"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -63,22 +65,38 @@ def write_text_lines(df: DataFrame, column: str, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def mark_complete(spark: SparkSession, stage_dir: str, info: dict | None = None) -> None:
-    """Record that every output of the stage in ``stage_dir`` is written."""
-    payload = json.dumps(info or {}, sort_keys=True)
-    spark.createDataFrame([(payload,)], "info string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(stage_dir, MARKER))
+def _touch(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.create(p, True).close()
 
 
-def is_complete(spark: SparkSession, stage_dir: str) -> bool:
-    return path_exists(spark, os.path.join(stage_dir, MARKER))
+def _markers(spark: SparkSession, stage_dir: str, prefix: str) -> list[str]:
+    fs, p = _fs(spark, stage_dir)
+    if not fs.exists(p):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+
+def begin_stage(spark: SparkSession, stage_dir: str) -> str:
+    """Record a new attempt at the stage and return its generation id.
 
+    Generation ids sort by start time; a stage is complete only when its
+    latest attempt wrote a completion marker, so nothing is ever deleted.
+    """
+    generation = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _touch(spark, os.path.join(stage_dir, STARTED + generation))
+    return generation
 
-def clear_marker(spark: SparkSession, stage_dir: str) -> None:
-    """Remove the marker this library wrote for a stage that is about to be rerun."""
-    fs, p = _fs(spark, os.path.join(stage_dir, MARKER))
-    if fs.exists(p):
-        fs.delete(p, True)
+
+def mark_complete(spark: SparkSession, stage_dir: str, generation: str) -> None:
+    """Record that every output of attempt ``generation`` is written."""
+    _touch(spark, os.path.join(stage_dir, MARKER + generation))
+
+
+def is_complete(spark: SparkSession, stage_dir: str) -> bool:
+    started = _markers(spark, stage_dir, STARTED)
+    return bool(started) and started[-1] in set(_markers(spark, stage_dir, MARKER))
 
 
 def multiset_equal(a: DataFrame, b: DataFrame) -> F.Column:

@@ -32,8 +32,9 @@ def test_coverage_build_resumes_to_clean_result(spark, sf001):
     stopped.run_stages(stop_after="transform")
     assert staging.is_complete(spark, stopped.dir("transform"))
     assert not staging.is_complete(spark, stopped.dir("aggregate"))
-    # A stage that died before its marker is simply run again.
-    staging.clear_marker(spark, stopped.dir("transform"))
+    # A stage attempt that died before completing is simply run again.
+    staging.begin_stage(spark, stopped.dir("transform"))
+    assert not staging.is_complete(spark, stopped.dir("transform"))
     resumed = CoverageBuild(spark, sf001, out)
     assert resumed.run_all().collect() == clean_head
     assert all(staging.is_complete(spark, resumed.dir(s)) for s in STAGES)
