@@ -2,7 +2,7 @@
 
 Archives are listed with Spark's ``binaryFile`` source and opened inside
 tasks (``mapInPandas``), one archive per row, so many archives are read in
-parallel and none passes through the driver. In each archive the member is
+parallel and none passes through Spark's driver. In each archive the member is
 the shortest ``.csv``/``.txt`` name containing the token, looked for at the
 top level and one nested archive deep; its delimiter is sniffed from the
 header line. Fields may be very long. An archive without a match yields no
