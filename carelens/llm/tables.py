@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens.session import job_dir
 
@@ -21,3 +22,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = job_dir(spark, f"llm/{name}")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """``docs`` with a new ``text``; ``n_chars``, where there is one, follows it."""
+    changed = docs.withColumn("text", text)
+    return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
