@@ -28,3 +28,12 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     """``docs`` with a new ``text``; ``n_chars``, where there is one, follows it."""
     changed = docs.withColumn("text", text)
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
+
+
+def spread(listed: DataFrame) -> DataFrame:
+    """A list of files, or parts of files, dealt over as many tasks as it has rows.
+
+    The rows are few and small but stand for much work, so their size must not decide
+    how many tasks there are.
+    """
+    return listed.repartition(max(1, listed.count()))

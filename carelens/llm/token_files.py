@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.storage import open_input, write_file
-from carelens.llm.tables import read_table, stored
+from carelens.llm.tables import read_table, spread, stored
 from carelens.llm.text_tokens import text_encoder, tokenizer_file
 from carelens.session import job_dir
 
@@ -140,7 +140,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
                      pa.Array.from_buffers(pa.binary(), len(doc_ids), [None, offsets, pa.py_buffer(ids)])],
                     names=["doc_id", "start", "n_tokens", "ids"])
 
-    return placed.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    return spread(placed).mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.storage import open_input, write_file
-from carelens.llm.tables import read_table, stored
+from carelens.llm.tables import read_table, spread, stored
 from carelens.session import job_dir
 
 RECORDS, INDEX = "records.warc.gz", "index.jsonl"
@@ -175,8 +175,8 @@ def read_packages(packages: DataFrame) -> DataFrame:
 
     result = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
-    return (packages.repartition("path").mapInArrow(locate, "path string, start long, lengths array<long>")
-            .repartition("path", "start").mapInArrow(
+    stretches = stored(spread(packages).mapInArrow(locate, "path string, start long, lengths array<long>"), "stretches")
+    return (spread(stretches).mapInArrow(
                 read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"))
 
 
