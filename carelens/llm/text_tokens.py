@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BATCH_BYTES = 16 << 20
-REMEMBERED_PIECES = 1 << 20
+REMEMBERED_PIECES = 1 << 19
 REMEMBERED_BYTES = 64
 
 _ASCII = np.arange(256, dtype=np.uint8)
