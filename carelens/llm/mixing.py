@@ -23,7 +23,7 @@ SEED = 42
 GOLDEN = 0.6180339887498949
 CELLS = 4096
 SLOTS_COUNTED_TOGETHER = 1 << 16
-ROWS_SUMMED_TOGETHER = 10_000
+ROWS_SUMMED_TOGETHER = 1_000
 
 
 def _earlier(keys: list[str], *order: str) -> WindowSpec:

@@ -115,8 +115,9 @@ def recount_edited(counted: DataFrame, tokenizer: str) -> DataFrame:
     are empty, null edits and fields change nothing.
     """
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
-        count = lambda text: len(next(encoder.encode(pa.array([text]))))
+        # The regions are short: they go to the tokenizer as they are, without a second store of known pieces.
+        plain = text_encoder(tokenizer).tokenizer
+        count = lambda text: len(plain.encode(text, add_special_tokens=False))
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
