@@ -32,10 +32,13 @@ def trimmed_nonblank(col) -> Column:
 
 
 def to_number(col) -> Column:
-    """Lenient numeric parse: trims, returns null for blank, junk or NaN."""
+    """Lenient numeric parse: trims, returns null for blank or junk.
+
+    Only digits, sign, point and exponent count: a cast alone would also take
+    type suffixes, as in ``12D``.
+    """
     t = F.trim(_c(col))
-    v = t.try_cast("double")
-    return F.when(~F.isnan(v), v)
+    return F.when(t.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), t.try_cast("double"))
 
 
 def to_whole(col, type_: str = "bigint") -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.exprs import round_even
+from carelens.session import shared_dir
 
 
 def _num_ranges(df: DataFrame) -> int:
@@ -19,10 +20,15 @@ def _num_ranges(df: DataFrame) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def _ranged(values: DataFrame, key: str) -> DataFrame:
-    """Range-partition ``values`` on ``key`` and tag each row with its range id."""
-    n = _num_ranges(values)
-    return values.repartitionByRange(n, key).withColumn("_range", F.spark_partition_id())
+def _ranged(values: DataFrame, *keys: str) -> DataFrame:
+    """Range-partition ``values`` on ``keys`` and tag each row with its range id.
+
+    Range limits are sampled anew each time a plan runs, so the tagged rows are
+    kept in the checkpoint folder: all that refers to them sees the same ranges.
+    """
+    shared_dir(values.sparkSession)
+    return (values.repartitionByRange(_num_ranges(values), *keys)
+            .withColumn("_range", F.spark_partition_id()).checkpoint())
 
 
 def _with_offsets(ranged: DataFrame, weight: str | None) -> DataFrame:
@@ -60,8 +66,7 @@ def average_ranks(df: DataFrame, values: list[str]) -> DataFrame:
         F.struct(F.lit(v).alias("metric"), F.col(v).cast("double").alias("value")) for v in values])).alias("x"))
     counts = (long.select("x.metric", "x.value").where(F.col("value").isNotNull())
               .groupBy("metric", "value").agg(F.count(F.lit(1)).alias("_ties")))
-    n = _num_ranges(counts)
-    ranged = counts.repartitionByRange(n, "metric", "value").withColumn("_range", F.spark_partition_id())
+    ranged = _ranged(counts, "metric", "value")
     below_in_range = Window.partitionBy("_range", "metric").orderBy("value").rowsBetween(
         Window.unboundedPreceding, -1)
     local = ranged.withColumn("_below", F.coalesce(F.sum("_ties").over(below_in_range), F.lit(0)))

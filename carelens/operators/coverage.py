@@ -186,16 +186,12 @@ def status_vectors(fd: DataFrame, formulary_ndc: DataFrame, excluded: DataFrame,
              .select("rxcui", F.struct(F.col("ordinal").alias("o"),
                                        status_char("pa", "st", "ql").alias("c")).alias("cell")))
     per_drug = cells.groupBy("rxcui").agg(F.array_sort(F.collect_list("cell")).alias("cells"))
-    start = F.struct(F.lit(0).alias("pos"), F.lit("").alias("s"))
-    built = F.aggregate(
-        "cells", start,
-        lambda acc, x: F.struct(
-            (x["o"] + 1).alias("pos"),
-            F.concat(acc["s"], F.repeat(F.lit("-"), x["o"] - acc["pos"]), x["c"]).alias("s")))
-    listed = (per_drug.select("rxcui", built.alias("b"))
-              .select("rxcui", F.concat("b.s", F.repeat(F.lit("-"), n_form - F.col("b.pos"))).alias("vector")))
+    gap = lambda x, i: x["o"] - F.coalesce(F.get("cells", i - 1)["o"] + 1, F.lit(0))
+    pieces = F.transform("cells", lambda x, i: F.concat(F.repeat(F.lit("-"), gap(x, i)), x["c"]))
+    rest = F.repeat(F.lit("-"), n_form - F.element_at("cells", -1)["o"] - 1)
+    listed = per_drug.select("rxcui", F.concat(F.array_join(pieces, ""), rest).alias("vector"))
     others = (excluded.select(F.col("RXCUI").alias("rxcui")).where(F.col("rxcui").isNotNull())
-              .distinct().join(listed.select("rxcui"), "rxcui", "left_anti")
+              .distinct().join(formulary_ndc.select(F.col("RXCUI").alias("rxcui")).distinct(), "rxcui", "left_anti")
               .select("rxcui", F.repeat(F.lit("-"), n_form).alias("vector")))
     return listed.unionByName(others)
 
@@ -375,15 +371,9 @@ def county_coverage(fd: DataFrame, pdim: DataFrame, pairs: DataFrame, drugs: Dat
     else:
         drug_set = drugs.select("rxcui").distinct()
         listings = listings.join(drug_set, "rxcui", "left_semi")
-    # All listings of a drug (at most one per formulary) share a partition, so
-    # the drug x county contributions of every formulary are summed map-side
-    # and only output-sized rows reach the shuffle.
-    listings = listings.repartition("rxcui")
-    drug_set = drug_set.repartition("rxcui")
-    # One row per (county, formulary): bounded by counties x formularies in use
-    # (a few hundred thousand nationally), so it is broadcast and the listing
-    # side keeps its partitioning by drug.
-    hits = listings.join(F.broadcast(per_form), "formulary_id").select(
+    # Both sides grow with the formularies: Spark picks the join by measured size.
+    # Contributions are summed in the tasks before (drug, county) rows are shuffled.
+    hits = listings.join(per_form, "formulary_id").select(
         "rxcui", "fips", F.lit(None).cast("bigint").alias("n_plans"), F.col("k").alias("c"),
         F.when(F.col("free"), F.col("k")).otherwise(F.lit(0)).alias("u"))
     # Every drug of the set is reported for every county with eligible plans;

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.exprs import to_number
-from carelens.operators.cleaning import DRUG_CODES
+from carelens.operators.cleaning import DRUG_CODES, RETINA_CODES
 
 COVERED_ENTITY_SCHEMA = "ce_id string, entity_name string, state string, zip5 string"
 PAYMENT_SCHEMA = "npi string, specialty string, state string, amount double"
@@ -31,10 +31,11 @@ def clean_covered_entities(raw: DataFrame | None, spark: SparkSession) -> DataFr
     if raw is None:
         return empty(spark, COVERED_ENTITY_SCHEMA)
     cols = {c.strip().lower().replace(" ", "_"): c for c in raw.columns}
+    id_, zip_ = (next(cols[n] for n in names if n in cols) for names in (("340b_id", "id_340b", "ce_id"), ("zip_code", "zip")))
     part = F.upper(F.trim(F.col(cols["participating"]).cast("string"))) == "TRUE"
     return raw.where(part).select(
-        F.col(cols["ce_id"]).cast("string").alias("ce_id"), F.col(cols["entity_name"]).alias("entity_name"),
-        F.col(cols["state"]).alias("state"), F.substring(F.col(cols["zip"]).cast("string"), 1, 5).alias("zip5"))
+        F.col(id_).cast("string").alias("ce_id"), F.col(cols["entity_name"]).alias("entity_name"),
+        F.col(cols["state"]).alias("state"), F.substring(F.col(zip_).cast("string"), 1, 5).alias("zip5"))
 
 
 def clean_payments(raw: DataFrame | None, states: DataFrame, spark: SparkSession,
@@ -61,11 +62,12 @@ def cut_affiliations(raw: DataFrame | None, billing_npis: DataFrame, spark: Spar
 
 
 def policy_articles(articles: DataFrame | None, code_xwalk: DataFrame | None, spark: SparkSession,
-                    codes=DRUG_CODES) -> DataFrame:
-    """Billing articles linked to at least one (trimmed) code of the code set."""
+                    codes=RETINA_CODES) -> DataFrame:
+    """Billing articles linked to at least one (trimmed) procedure or drug code of the set."""
     if articles is None or code_xwalk is None:
         return empty(spark, ARTICLE_SCHEMA)
-    linked = code_xwalk.where(F.trim("hcpc_code").isin(*codes)).select("article_id").distinct()
+    code = "hcpc_code_id" if "hcpc_code_id" in code_xwalk.columns else "hcpc_code"
+    linked = code_xwalk.where(F.trim(code).isin(*codes)).select("article_id").distinct()
     return articles.join(linked, "article_id", "left_semi").select(
         F.col("article_id").cast("string").alias("article_id"), "title", "last_updated")
 

@@ -202,7 +202,10 @@ def natural_key(col) -> F.Column:
     """Sort key ignoring case and accents, with digit runs compared as numbers."""
     c = F.lower(fold_accents(col))
     tokens = F.regexp_extract_all(c, F.lit("([0-9]+|[^0-9]+)"), 1)
-    padded = F.transform(tokens, lambda t: F.when(t.rlike("^[0-9]+$"), lpad_keep(t, 24)).otherwise(t))
+    # A number sorts by its count of digits, then by the digits.
+    digits = lambda t: F.regexp_replace(t, "^0+(?=[0-9])", "")
+    padded = F.transform(tokens, lambda t: F.when(
+        t.rlike("^[0-9]+$"), F.concat(F.lpad(F.length(digits(t)).cast("string"), 6, "0"), digits(t))).otherwise(t))
     return F.array_join(padded, "")
 
 

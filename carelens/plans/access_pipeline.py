@@ -234,7 +234,7 @@ def unit_documents(cards: DataFrame, services: DataFrame, trials: DataFrame, act
         "rule_id", "role", F.trim("action").alias("action"), "evidence")).alias("actions"))
     notes = list(DATA_GAP_NOTES) + [f"Source not loaded: {s}." for s in missing_sources]
     facts = F.struct("pop65", "medicare_benes", "svi", "ma_pct", "rucc", "inj_services", "injectors",
-                     "biosimilar_share_pct", "trial_count")
+                     "biosimilar_share_pct", "trial_count", "ce_340b")
     return (cards.select("unit_id", F.col("unit_name").alias("name"), "mac", "composite", facts.alias("facts"))
             .join(top, "unit_id", "left").join(mix, "unit_id", "left").join(sites, "unit_id", "left")
             .join(acts, "unit_id", "left")
@@ -243,36 +243,31 @@ def unit_documents(cards: DataFrame, services: DataFrame, trials: DataFrame, act
 
 # ------------------------------------------------------------ query entry points
 
-# Coverage gate for test-sized folders: the national default expects over 3,000 counties.
-SMALL_SCALE_MIN_COUNTIES = 100
-
-
 def _run(spark: SparkSession, data_dir: str, job: str, **kw) -> AccessRun:
-    kw.setdefault("min_counties", SMALL_SCALE_MIN_COUNTIES)
     return AccessRun(spark, data_dir, job_dir(spark, job), **kw)
 
 
-def access_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _run(spark, data_dir, "access_screen").screen()
+def access_screen(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return _run(spark, data_dir, "access_screen", **options).screen()
 
 
-def access_deepdive(spark: SparkSession, data_dir: str, extras: dict | None = None) -> DataFrame:
-    r = _run(spark, data_dir, "access_deepdive", extras=extras)
+def access_deepdive(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    r = _run(spark, data_dir, "access_deepdive", **options)
     r.run_stages(stop_after="select")
     return r.deepdive()
 
 
-def access_score(spark: SparkSession, data_dir: str, extras: dict | None = None) -> DataFrame:
-    r = _run(spark, data_dir, "access_score", extras=extras)
+def access_score(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    r = _run(spark, data_dir, "access_score", **options)
     r.run_stages(stop_after="deepdive")
     return r.score()
 
 
-def access_export(spark: SparkSession, data_dir: str, extras: dict | None = None) -> DataFrame:
-    r = _run(spark, data_dir, "access_export", extras=extras)
+def access_export(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    r = _run(spark, data_dir, "access_export", **options)
     r.run_stages(stop_after="actions")
     return r.export()
 
 
-def access_run_all(spark: SparkSession, data_dir: str, extras: dict | None = None) -> DataFrame:
-    return _run(spark, data_dir, "access_run_all", extras=extras).run_all()
+def access_run_all(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    return _run(spark, data_dir, "access_run_all", **options).run_all()

@@ -200,17 +200,12 @@ def check_unique_fips(spark: SparkSession, data_dir: str) -> DataFrame:
 COVERAGE_TABLES = ("plan_info", "formulary_ndc", "excluded_drugs", "bene_cost", "geo_locator")
 
 
-# Listing bounds suited to folders of any size up to the national market
-# (the national build expects 200-500 formularies and 2,000-50,000 drugs).
-SCALED_LISTING_BOUNDS = {"formularies": (1, 500), "drugs": (1, 50_000)}
-
-
 def check_bounds(spark: SparkSession, data_dir: str, bounds: dict | None = None) -> DataFrame:
     """Extract sizes and listed formulary and drug counts against inclusive
     bounds; raises ``GateFailed`` after building the report when any is out."""
     m = _m(spark, data_dir)
     tables = {t: m.table(t) for t in COVERAGE_TABLES}
-    report = quality.check_bounds(tables, m.formulary_ndc, bounds if bounds is not None else SCALED_LISTING_BOUNDS)
+    report = quality.check_bounds(tables, m.formulary_ndc, bounds if bounds is not None else quality.DEFAULT_LISTING_BOUNDS)
     return quality.enforce(report, ~F.col("ok"), "extract or listing counts out of bounds")
 
 

@@ -1,8 +1,8 @@
 """Keep the formulary-drug listing current as formulary extract files land.
 
-``readStream`` picks up each new file in the landing folder exactly once
-(the file source records processed paths in the checkpoint, so a file
-delivered again under the same name is skipped). Each micro-batch:
+``readStream`` picks up each new file in the landing folder exactly once,
+however old it is (the file source records processed paths in the checkpoint,
+so a file delivered again under the same name is skipped). Each micro-batch:
 
 1. splits bad rows (blank formulary or drug id, non-integer tier) into a
    quarantine table with their file name;
@@ -26,12 +26,17 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carelens.operators.coverage import formulary_drug
 from carelens.sources.extracts import COVERAGE_LAYOUTS, text_schema
+from carelens.sources.staging import path_exists
 
 BUCKETS = 256
 
+# The file source ignores, and forgets, files this much older than the newest one: far beyond any stream's life.
+MAX_FILE_AGE = "36500d"
+
 
 def _bucket(buckets: int, formulary_col: str = "FORMULARY_ID") -> F.Column:
     return F.pmod(F.xxhash64(formulary_col), F.lit(buckets)).cast("int")
@@ -61,6 +66,7 @@ class FormularyStream:
     def source(self) -> DataFrame:
         schema = text_schema(COVERAGE_LAYOUTS["formulary_ndc"])
         return (self.spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
+                .option("maxFileAge", MAX_FILE_AGE)
                 .parquet(self.landing_dir).withColumn("source_file", F.input_file_name()))
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -72,7 +78,9 @@ class FormularyStream:
         (tagged.where("_bad").drop("_bad").write.mode("overwrite").partitionBy("batch_id")
          .parquet(self.quarantine_dir))
         good = tagged.where(~F.col("_bad")).drop("_bad", "source_file").withColumn("bucket", _bucket(self.buckets))
-        good.write.mode("overwrite").partitionBy("batch_id", "bucket").parquet(self.good_dir)
+        # Each bucket's rows go to four tasks of the write, so a batch adds few files to a bucket.
+        (good.repartition("bucket", F.pmod(F.xxhash64("RXCUI", "NDC"), F.lit(4)))
+         .write.mode("overwrite").partitionBy("batch_id", "bucket").parquet(self.good_dir))
         touched = [r[0] for r in good.select("bucket").distinct().collect()]
         batch.unpersist()
         if not touched:
@@ -93,7 +101,17 @@ class FormularyStream:
         return query
 
     def listing(self) -> DataFrame:
-        return self.spark.read.parquet(self.listing_dir).drop("bucket")
+        """Current listings; empty before the first good row."""
+        columns = formulary_drug(self.spark.createDataFrame([], text_schema(COVERAGE_LAYOUTS["formulary_ndc"]))).schema
+        return self._read(self.listing_dir, columns)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_dir)
+        """Rejected rows with their file and batch; empty when no row was bad."""
+        columns = text_schema(COVERAGE_LAYOUTS["formulary_ndc"]).add("source_file", "string").add("batch_id", "integer")
+        return self._read(self.quarantine_dir, columns)
+
+    def _read(self, path: str, columns: T.StructType) -> DataFrame:
+        """A table that may have no files yet, which leaves no schema to find."""
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], columns)
+        return self.spark.read.schema(columns).parquet(path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from carelens.functions import exprs
@@ -82,3 +83,8 @@ def test_restriction_label(spark):
     df = spark.createDataFrame([(True, False, True), (False, False, False)], "pa boolean, st boolean, ql boolean")
     got = [r[0] for r in df.select(exprs.restriction_label("pa", "st", "ql")).collect()]
     assert got == ["PA + QL", "unrestricted"]
+
+
+@pytest.mark.parametrize("text, number", [("12D", None), ("5f", None), ("0x1F", None), (" 5. ", 5.0), ("-.25", -0.25), ("1e3", 1000.0), ("NaN", None)])
+def test_numbers_have_no_type_suffix(spark, text, number):
+    assert spark.createDataFrame([(text,)], "v string").select(exprs.to_number("v")).first()[0] == number

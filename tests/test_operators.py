@@ -7,6 +7,8 @@ import random
 
 import pandas as pd
 
+import pytest
+
 from carelens.functions.ranking import average_ranks, pool_pct_rank, sorted_ordinal, with_pct_ranks
 from carelens.operators import coverage, matching, rules, selection
 
@@ -150,20 +152,17 @@ def test_resolve_names_priority(spark):
                    "3": ('"Quoted"', "BN", "brand"), "4": ("(unknown)", "", "")}
 
 
-def test_match_counties_cascade(spark):
-    geo = spark.createDataFrame([
-        ("001", "Virginia", "Richmond"), ("002", "Virginia", "Richmond City"), ("003", "Puerto Rico", "Bayamon"),
-        ("004", "Illinois", "Rock Island"), ("005", "Illinois", "La Salle"),
-        ("006", "District of Columbia", "District of Columbia"), ("007", "Nowhere", "Lost")],
-        "COUNTY_CODE string, STATENAME string, COUNTY string")
-    census = spark.createDataFrame([
-        ("VA", "51", "159", "Richmond County"), ("VA", "51", "760", "Richmond city"),
-        ("PR", "72", "021", "Bayamón Municipio"), ("IL", "17", "161", "Rock Island County"),
-        ("IL", "17", "099", "LaSalle County"), ("DC", "11", "001", "District of Columbia")],
-        "STATE string, STATEFP string, COUNTYFP string, COUNTYNAME string")
-    got = {r.county_code: r.fips for r in matching.match_counties(geo, census).collect()}
-    assert got == {"001": "51159", "002": "51760", "003": "72021", "004": "17161", "005": "17099",
-                   "006": "11001", "007": None}
+COUNTY_LIST = [("MO", "29", "189", "St. Louis County"), ("MO", "29", "510", "St. Louis city"),
+               ("LA", "22", "059", "LaSalle Parish"), ("NM", "35", "013", "Doña Ana County")]
+
+
+@pytest.mark.parametrize("state, name, fips", [
+    ("Missouri", "ST LOUIS CITY", "29510"), ("Missouri", "St Louis", "29189"), ("Louisiana", " La Salle ", "22059"),
+    ("New Mexico", "Dona Ana", "35013"), ("Missouri", "Dona Ana", None)])
+def test_match_counties_despite_spelling(spark, state, name, fips):
+    located = spark.createDataFrame([("9", state, name)], "COUNTY_CODE string, STATENAME string, COUNTY string")
+    census = spark.createDataFrame(COUNTY_LIST, "STATE string, STATEFP string, COUNTYFP string, COUNTYNAME string")
+    assert [r.fips for r in matching.match_counties(located, census).collect()] == [fips]
 
 
 def test_county_coverage_counts_each_plan_once(spark):
@@ -194,13 +193,12 @@ def test_plan_service_area_expands_regions(spark):
                    ("S0001_001_000", "10001")]
 
 
-def test_plan_stats_exclusions_apply_to_every_segment(spark):
-    pdim = spark.createDataFrame([("H1_001_000", "H1", "001", "F1", "MA"), ("H1_001_001", "H1", "001", "F1", "MA"),
-                                  ("H1_002_000", "H1", "002", None, "MA")],
-                                 "plan_key string, contract_id string, plan_id string, formulary_id string, plan_type string")
-    fstats = spark.createDataFrame([("F1", 10, 1.0, 2.0, 3.0)],
-                                   "formulary_id string, n_drugs long, pa_pct double, st_pct double, ql_pct double")
-    excluded = spark.createDataFrame([("H1", "001", "A"), ("H1", "001", "A")],
-                                     "CONTRACT_ID string, PLAN_ID string, RXCUI string")
-    got = {r.plan_key: (r.n_drugs, r.n_excluded) for r in coverage.plan_stats(pdim, fstats, excluded).collect()}
-    assert got == {"H1_001_000": (10, 2), "H1_001_001": (10, 2), "H1_002_000": (None, 0)}
+def test_plan_stats_keep_plans_without_listing_or_exclusions(spark):
+    """An exclusion names a contract and plan; the same plan number of another contract has none."""
+    plans = spark.createDataFrame([("S7_020_3", "S7", "020", "north", "PDP"), ("R4_020_0", "R4", "020", "gone", "MA_REGIONAL")],
+                                  "plan_key string, contract_id string, plan_id string, formulary_id string, plan_type string")
+    rates = spark.createDataFrame([("north", 640, 12.5, 0.0, 31.2)],
+                                  "formulary_id string, n_drugs long, pa_pct double, st_pct double, ql_pct double")
+    exclusions = spark.createDataFrame([("S7", "020", d) for d in "xyz"], "CONTRACT_ID string, PLAN_ID string, RXCUI string")
+    rows = coverage.plan_stats(plans, rates, exclusions).select("plan_key", "n_drugs", "ql_pct", "n_excluded").collect()
+    assert sorted(map(tuple, rows)) == [("R4_020_0", None, None, 0), ("S7_020_3", 640, 31.2, 3)]

@@ -51,3 +51,16 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     c1 = coverage.county_coverage(a, m.plan_dim, pairs)
     c2 = coverage.county_coverage(b, m.plan_dim, pairs.repartition(5))
     assert c1.exceptAll(c2).count() == 0 and c2.exceptAll(c1).count() == 0
+
+
+def test_ordinals_hold_without_shuffle_reuse(spark):
+    """Range limits are sampled at random; ordinals must not depend on sampling twice alike."""
+    from carelens.functions.ranking import sorted_ordinal
+
+    keys = spark.range(1_000_000).selectExpr("lpad(cast(id as string), 9, '0') as key")
+    try:
+        for reuse in ("false", "true"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            assert sorted_ordinal(keys, "key").where("cast(key as int) <> ordinal").isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

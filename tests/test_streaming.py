@@ -55,3 +55,21 @@ def test_stream_quarantines_and_matches_batch(spark):
     q = stream.quarantine()
     assert q.count() == 2
     assert q.where(F.col("source_file").endswith("f1.parquet")).count() == 2
+
+
+def test_old_files_are_read_once_and_clean_input_leaves_no_quarantine(spark):
+    base = tempfile.mkdtemp(prefix="carelens-stream-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    row = lambda f, d: (f, "1", "2026", d, "N1", "1", "N", " ", " ", "N", "N", "N")
+    day = 24 * 3600
+    for name, age in (("new", 0), ("old", 30 * day)):
+        land(spark, rows(spark, [row(name, "A")]), landing, name)
+        os.utime(os.path.join(landing, name), (1.7e9 - age, 1.7e9 - age))
+        stream = FormularyStream(spark, landing, os.path.join(base, "out"), buckets=2)
+        stream.run()
+    land(spark, rows(spark, [row("new", "B")]), landing, "new")  # the same name again, weeks later
+    os.utime(os.path.join(landing, "new"), (1.7e9 + 30 * day, 1.7e9 + 30 * day))
+    stream.run()
+    assert sorted((r.formulary_id, r.rxcui) for r in stream.listing().collect()) == [("new", "A"), ("old", "A")]
+    assert stream.quarantine().count() == 0
