@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from carelens.llm.text_tokens import text_encoder
 
 SEGMENT_CHARS = 256
+BATCH_ROWS = 500
 
 # A segment starts with white space after a visible character: tokens begin there.
 SEGMENT = re.compile(r"(?s).{%d,}?\S(?=[ \n])|.+" % SEGMENT_CHARS)
@@ -86,6 +87,13 @@ def apply_edit(text: str, tree: CountTree, start: int, length: int, replacement:
     return new, len(region)
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few rows, as each text is held several times while it is worked on."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(start, BATCH_ROWS)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id, text, n_tokens and the segments' characters and tokens (arrays).
 
@@ -93,7 +101,7 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        for batch in batches:
+        for batch in _small(batches):
             parts = [SEGMENT.findall(t or "") for t in batch.column("text").to_pylist()]
             counts = np.fromiter(map(len, encoder.encode(pa.array([p for text in parts for p in text], pa.string()))), np.int32)
             chars = np.array([len(p) for text in parts for p in text], np.int32)
@@ -118,7 +126,7 @@ def recount_edited(counted: DataFrame, tokenizer: str) -> DataFrame:
         # The regions are short: they go to the tokenizer as they are, without a second store of known pieces.
         plain = text_encoder(tokenizer).tokenizer
         count = lambda text: len(plain.encode(text, add_special_tokens=False))
-        for batch in batches:
+        for batch in _small(batches):
             rows = []
             for row in batch.to_pylist():
                 text, encoded = row["text"] or "", 0
