@@ -259,6 +259,11 @@ def status_char(pa, st, ql) -> Column:
     return F.lower(F.hex(n))
 
 
+def status_flags(digit: int) -> tuple[bool, bool, bool]:
+    """(pa, st, ql) of a status character's value, the reverse of ``status_char``."""
+    return bool(digit & 2), bool(digit & 4), bool(digit & 8)
+
+
 def restriction_label(pa, st, ql) -> Column:
     """'PA + ST + QL' style label of the flags present, or 'unrestricted'."""
     parts = F.concat_ws(" + ", F.when(_c(pa), F.lit("PA")), F.when(_c(st), F.lit("ST")),
@@ -287,5 +292,16 @@ def cost_label(cost_type, amt, min_amt, max_amt) -> Column:
             .otherwise(coins))
 
 
+def insulin_label(copay, coinsurance) -> Column:
+    """Display text of one insulin cost cell: 'n/a', '$35.00', '25%' or both joined,
+    of which the member pays the lesser."""
+    copay, coins = _c(copay), _c(coinsurance)
+    pct = F.concat(F.floor(F.lit(100.0) * coins + F.lit(0.5)).cast("bigint").cast("string"), F.lit("%"))
+    return (F.when(copay.isNull() & coins.isNull(), F.lit("n/a"))
+            .when(copay.isNull(), pct)
+            .when(coins > 0, F.concat(money(copay), F.lit(" / "), pct, F.lit(", lesser applies")))
+            .otherwise(money(copay)))
+
+
 def sorted_join(col, sep: str = ",") -> Column:
     return F.array_join(F.array_sort(_c(col)), sep)

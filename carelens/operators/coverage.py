@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.functions.exprs import (contract_plan, flag, nonblank, pct_half_up, plan_key,
-                                      round_even, state_code, status_char, to_int, to_number,
-                                      trimmed_nonblank)
+                                      restriction_label, round_even, state_code, status_char, status_flags,
+                                      to_int, to_number, trimmed_nonblank)
 from carelens.functions.ranking import sorted_ordinal
 
 DEFAULT_PLAN_TYPES = ("MA", "MA_REGIONAL", "PDP")
@@ -196,6 +196,22 @@ def status_vectors(fd: DataFrame, formulary_ndc: DataFrame, excluded: DataFrame,
     return listed.unionByName(others)
 
 
+def restriction_mix(vectors: DataFrame) -> DataFrame:
+    """Per drug and restriction label, the formularies whose status character decodes to it.
+
+    Characters are counted inside each vector, so nothing is exploded per formulary.
+    """
+    null = F.lit(None).cast("boolean")
+    kinds = [F.struct(F.lit("not listed").alias("label"), null.alias("pa"), null.alias("st"), null.alias("ql"),
+                      F.regexp_count("vector", F.lit("-")).cast("bigint").alias("n_formularies"))]
+    for digit in range(0, 16, 2):
+        pa, st, ql = (F.lit(x) for x in status_flags(digit))
+        kinds.append(F.struct(
+            restriction_label(pa, st, ql).alias("label"), pa.alias("pa"), st.alias("st"), ql.alias("ql"),
+            F.regexp_count("vector", F.lit(f"[{digit:x}{digit + 1:x}]")).cast("bigint").alias("n_formularies")))
+    return vectors.select("rxcui", F.inline(F.array(*kinds))).where(F.col("n_formularies") > 0)
+
+
 def unlisted_vectors(formulary_ndc: DataFrame, excluded: DataFrame) -> DataFrame:
     """All-'-' vectors for drugs that only appear in the exclusion extract."""
     n_form = listed_formularies(formulary_ndc).select(F.count(F.lit(1))).scalar()
@@ -239,6 +255,18 @@ def named_exclusions(cleaned: DataFrame, names: DataFrame, pdim: DataFrame) -> D
                     "capped", "ql_amount", "ql_days"))
 
 
+def named_indications(indications: DataFrame, names: DataFrame, pdim: DataFrame) -> DataFrame:
+    """Indication rows with the drug's name and the plan segments they apply to."""
+    segments = pdim.groupBy(contract_plan("contract_id", "plan_id").alias("contract_plan")).agg(
+        F.count(F.lit(1)).alias("n_segments"))
+    rows = indications.select(contract_plan().alias("contract_plan"), F.col("RXCUI").alias("rxcui"),
+                              F.col("DISEASE").alias("disease"))
+    return (rows.join(names.select("rxcui", F.col("name").alias("drug_name")), "rxcui", "left")
+            .join(segments, "contract_plan", "left")
+            .select("contract_plan", "rxcui", "drug_name", "disease",
+                    F.coalesce("n_segments", F.lit(0)).alias("n_segments")))
+
+
 # --------------------------------------------------------------- cost sharing
 
 CHANNELS = (("pref", "PREF"), ("nonpref", "NONPREF"), ("mail_pref", "MAIL_PREF"),

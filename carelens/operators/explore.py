@@ -195,6 +195,42 @@ def shared_exclusions(comparisons: DataFrame, excluded: DataFrame, pdim: DataFra
             .select("comparison_id", "n_plans", F.coalesce("n_shared", F.lit(0)).cast("bigint").alias("n_shared")))
 
 
+def formulary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Listings that two snapshots of ``formulary_drug`` do not share: added,
+    dropped, or changed in tier, restrictions or quantity limits."""
+    keys = ["formulary_id", "rxcui"]
+    terms = ["tier", "pa", "st", "ql", "ql_amount", "ql_days"]
+
+    def side(fd, name):
+        return fd.select(*keys, F.struct(*terms, restriction_label("pa", "st", "ql").alias("restriction")).alias(name))
+
+    both = side(old, "old").join(side(new, "new"), keys, "full")
+    change = (F.when(F.col("old").isNull(), F.lit("added")).when(F.col("new").isNull(), F.lit("dropped"))
+              .when(~F.col("old").eqNullSafe(F.col("new")), F.lit("changed")))
+    return both.select(*keys, change.alias("change"),
+                       *[F.col(f"{s}.{c}").alias(f"{s}_{c}") for c in ("tier", "restriction", "ql_amount", "ql_days")
+                         for s in ("old", "new")]).where(F.col("change").isNotNull())
+
+
+def plan_finder(fd: DataFrame, pdim: DataFrame, pairs: DataFrame, drugs: DataFrame, k: int = 5) -> DataFrame:
+    """Per county, the ``k`` plans that cover most of the listed drugs, then with
+    the fewest restrictions, the lowest premium and the first key.
+
+    Drugs are counted once per formulary; plans only carry those two counts to
+    their counties.
+    """
+    wanted = drugs.select("rxcui").distinct().withColumn("_wanted", F.lit(True))
+    free = ~(F.col("pa") | F.col("st") | F.col("ql"))
+    per_form = (fd.join(wanted, "rxcui", "left").groupBy("formulary_id")
+                .agg(F.count("_wanted").alias("n_covered"),
+                     F.count(F.when(F.col("_wanted") & free, F.lit(1))).alias("n_unrestricted")))
+    plans = pdim.select("plan_key", "formulary_id", "premium").join(per_form, "formulary_id")
+    best = Window.partitionBy("fips").orderBy(F.desc("n_covered"), F.desc("n_unrestricted"),
+                                              F.asc_nulls_last("premium"), "plan_key")
+    return (pairs.join(plans, "plan_key").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("fips", "rank", "plan_key", "n_covered", "n_unrestricted", "premium"))
+
+
 # --------------------------------------------------------------- sorting
 
 

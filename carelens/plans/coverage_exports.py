@@ -81,6 +81,13 @@ def export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_and_read(spark, doc, os.path.join(job_dir(spark, "export_summary"), "summary"))
 
 
+def export_metadata(spark: SparkSession, data_dir: str, vintage: str = "2026-05-31",
+                    contract_year: str = "2026") -> DataFrame:
+    m = CoverageModel(spark, data_dir)
+    doc = documents.metadata_doc(m.plan_dim, m.formulary_ndc, m.universe, vintage, contract_year)
+    return _write_and_read(spark, doc, os.path.join(job_dir(spark, "export_metadata"), "metadata"))
+
+
 def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store plan_info and formulary_ndc as stage tables, reload them and compare."""
     m = CoverageModel(spark, data_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators import coverage, explore, matching, quality
+from carelens.operators import coverage, explore, matching, prices, quality
 from carelens.plans.model import CoverageModel
 from carelens.sources.extracts import scan_concepts as _scan_concepts
 
@@ -219,3 +219,37 @@ def county_plan_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county and plan type, the plans serving it and their sponsors."""
     m = _m(spark, data_dir)
     return coverage.county_plan_choice(coverage.county_plan_pairs(m.matched_counties, m.service_area), m.plan_dim)
+
+
+def insulin_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled insulin cost cells per plan, tier, days supply and channel."""
+    m = _m(spark, data_dir)
+    return prices.insulin_costs(m.table("insulin_cost"), m.plan_dim)
+
+
+def named_indications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drugs that a contract and plan cover only for certain diseases."""
+    m = _m(spark, data_dir)
+    indications = m.table("indication_coverage")
+    names = matching.resolve_names(indications.select(F.col("RXCUI").alias("rxcui")).distinct(), m.concepts)
+    return coverage.named_indications(indications, names, m.plan_dim)
+
+
+def drug_restriction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug, how many formularies leave it out, list it freely or restrict it, by kind."""
+    return coverage.restriction_mix(_m(spark, data_dir).status_vectors)
+
+
+def drug_cost_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug and plan type, what members pay for a 30-day retail fill."""
+    m = _m(spark, data_dir)
+    return prices.drug_cost_sharing(m.formulary_drug, m.plan_dim, m.bene_cost)
+
+
+def plan_finder(spark: SparkSession, data_dir: str, drugs: list[str] | None = None, k: int = 5) -> DataFrame:
+    """Per county, the best plans for a list of drugs (default: those selected for price negotiation)."""
+    m = _m(spark, data_dir)
+    wanted = (m.drug_dim.where("selected") if drugs is None
+              else spark.createDataFrame([(d,) for d in drugs], "rxcui string"))
+    pairs = coverage.county_plan_pairs(m.matched_counties, m.service_area)
+    return explore.plan_finder(m.formulary_drug, m.plan_dim, pairs, wanted, k)
