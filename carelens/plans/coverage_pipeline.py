@@ -12,6 +12,7 @@ the run before later stages start.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from carelens.operators.quality import GateFailed, enforce
 from carelens.plans.model import CoverageModel
 from carelens.session import job_dir
 from carelens.sources import staging
-from carelens.sources.extracts import COVERAGE_LAYOUTS, read_with_layout
+from carelens.sources.extracts import (COVERAGE_LAYOUTS, EXTRACT_LAYOUTS, column_profile, read_text_extract,
+                                       read_with_layout)
 
 STAGES = ("load", "resolve", "transform", "aggregate", "export")
 EXTRA_SOURCES = ("census_counties", "concepts")
@@ -30,16 +32,21 @@ DEFAULT_LOAD_BOUNDS = {name: (1, 10**12) for name in COVERAGE_LAYOUTS}
 
 
 class CoverageBuild:
-    """One coverage build from ``data_dir`` into ``out_dir``."""
+    """One coverage build from ``data_dir`` into ``out_dir``.
+
+    With ``text_dir`` the extracts are read from their delivered text files there.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, bounds: dict | None = None,
-                 name_min: float = quality.NAME_MIN_RATE, county_min: float = quality.COUNTY_MIN_RATE):
+                 name_min: float = quality.NAME_MIN_RATE, county_min: float = quality.COUNTY_MIN_RATE,
+                 text_dir: str | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.out_dir = out_dir
         self.bounds = bounds or DEFAULT_LOAD_BOUNDS
         self.name_min = name_min
         self.county_min = county_min
+        self.text_dir = text_dir
 
     # ------------------------------------------------------------ helpers
 
@@ -90,7 +97,8 @@ class CoverageBuild:
     def load(self) -> DataFrame:
         """Check layouts, store every extract as all-text tables, gate row counts."""
         self._begin("load")
-        tables = {name: read_with_layout(self.spark, self.data_dir, name, cols)
+        tables = {name: read_text_extract(self.spark, self.text_dir, name) if self.text_dir
+                  else read_with_layout(self.spark, self.data_dir, name, cols)
                   for name, cols in COVERAGE_LAYOUTS.items()}
         for name in EXTRA_SOURCES:
             tables[name] = staging.read_table(self.spark, os.path.join(self.data_dir, f"{name}.parquet"))
@@ -239,6 +247,17 @@ class CoverageBuild:
             drugs.select(F.count(F.lit(1))).scalar().alias("drugs"))
 
 
+def load_text_extracts(spark: SparkSession, text_dir: str, out_dir: str) -> DataFrame:
+    """Store all seven extracts from their text files as tables in ``out_dir``
+    and profile every loaded column."""
+    profiles = []
+    for name in EXTRACT_LAYOUTS:
+        path = os.path.join(out_dir, f"{name}.parquet")
+        staging.write_table(read_text_extract(spark, text_dir, name), path)
+        profiles.append(column_profile(staging.read_table(spark, path), name))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 # ------------------------------------------------------------ query entry points
 
 

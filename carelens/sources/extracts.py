@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelens.sources.staging import names_in
+
 # Declared column layouts of the coverage extracts, in file order.
 COVERAGE_LAYOUTS: dict[str, list[str]] = {
     "plan_info": [
@@ -42,6 +44,28 @@ COVERAGE_LAYOUTS: dict[str, list[str]] = {
     ],
 }
 
+EXTRACT_LAYOUTS: dict[str, list[str]] = {
+    **COVERAGE_LAYOUTS,
+    "insulin_cost": [
+        "CONTRACT_ID", "PLAN_ID", "SEGMENT_ID", "TIER", "DAYS_SUPPLY",
+        *[f"{kind}_AMT_{ch}_INSLN" for kind in ("COPAY", "COIN")
+          for ch in ("PREF", "NONPREF", "MAIL_PREF", "MAIL_NONPREF")],
+    ],
+    "indication_coverage": ["CONTRACT_ID", "PLAN_ID", "RXCUI", "DISEASE"],
+}
+
+# How the delivered text file of each extract starts; its spacing and dates vary.
+TEXT_FILE_PREFIXES = {
+    "plan_info": "plan information",
+    "formulary_ndc": "basic drugs formulary file",
+    "excluded_drugs": "excluded drugs formulary file",
+    "bene_cost": "beneficiary cost file",
+    "insulin_cost": "insulin beneficiary cost file",
+    "indication_coverage": "indication based coverage formulary file",
+    "geo_locator": "geographic locator file",
+}
+LATIN_1_EXTRACTS = ("plan_info",)
+
 # The drug concept extract: 18 named fields.
 CONCEPT_FIELDS = [
     "RXCUI", "LAT", "TS", "LUI", "STT", "SUI", "ISPREF", "RXAUI", "SAUI", "SCUI", "SDUI",
@@ -109,6 +133,39 @@ def read_delimited_text(spark: SparkSession, path: str, columns: list[str], sep:
             .csv(path))
 
 
+def find_text_extract(spark: SparkSession, folder: str, prefix: str) -> str:
+    """The one ``.txt`` file (or folder of part files) whose name starts with
+    ``prefix`` in any case and is no sample; none or several are an error."""
+    found = [n for n in names_in(spark, folder) if n.lower().startswith(prefix.lower())
+             and n.lower().endswith(".txt") and "sample" not in n.lower()]
+    if len(found) != 1:
+        raise ValueError(f"{folder}: expected one text file starting with {prefix!r}, found {sorted(found)}")
+    return os.path.join(folder, found[0])
+
+
+def read_text_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One extract from its delivered text file, found by prefix and checked by header."""
+    return read_delimited_text(spark, find_text_extract(spark, folder, TEXT_FILE_PREFIXES[name]), EXTRACT_LAYOUTS[name],
+                               encoding="latin-1" if name in LATIN_1_EXTRACTS else "UTF-8")
+
+
+def column_profile(df: DataFrame, source: str) -> DataFrame:
+    """Per column of an all-text table: rows, filled values and distinct filled values.
+
+    Values are counted per (column, value) before columns are summed, so a
+    column that holds one value throughout reaches its task as a few rows.
+    """
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                                         for c in df.columns])))
+    counts = (cells.where(F.trim("value") != "").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy("column_name").agg(F.sum("n").alias("n_filled"), F.count(F.lit(1)).alias("n_distinct")))
+    columns = df.agg(F.count(F.lit(1)).alias("n_rows")).select(
+        "n_rows", F.explode(F.array(*[F.lit(c) for c in df.columns])).alias("column_name"))
+    return columns.join(counts, "column_name", "left").select(
+        F.lit(source).alias("source"), "column_name", "n_rows", F.coalesce("n_filled", F.lit(0)).alias("n_filled"),
+        F.coalesce("n_distinct", F.lit(0)).alias("n_distinct"))
+
+
 def scan_concepts(concepts: DataFrame) -> DataFrame:
     """The five concept fields the name resolver needs, as unchanged text."""
     return concepts.select(

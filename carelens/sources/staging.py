@@ -70,12 +70,14 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none when it does not exist."""
+    fs, p = _fs(spark, folder)
+    return [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def _markers(spark: SparkSession, stage_dir: str, prefix: str) -> list[str]:
-    fs, p = _fs(spark, stage_dir)
-    if not fs.exists(p):
-        return []
-    names = [st.getPath().getName() for st in fs.listStatus(p)]
-    return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+    return sorted(n[len(prefix):] for n in names_in(spark, stage_dir) if n.startswith(prefix))
 
 
 def begin_stage(spark: SparkSession, stage_dir: str) -> str:
