@@ -6,11 +6,16 @@ Every function takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators import cleaning, geography, quality, scoring, selection
+from carelens.operators import cleaning, deepdive, geography, quality, scoring, selection
 from carelens.plans.model import AccessModel
+from carelens.session import job_dir
+from carelens.sources import staging
 
 SELECTION_DEFAULTS = {"n": 10, "min_cbsa": 4, "min_rural": 3, "min_macs": 4}
 
@@ -132,6 +137,79 @@ def attach_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return services.unionByName(trials)
 
 
+def site_of_care_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per unit of the national roll-up: covered entities and hospital-affiliated injector share."""
+    m = _m(spark, data_dir)
+    entities = deepdive.clean_covered_entities(m.deep_dive_sources["covered_entities"], spark)
+    return scoring.site_of_care_facts(m.unit_metrics, geography.attach_by_zip(entities, m.zip_units), m.unit_services,
+                                      m.deep_dive_sources["affiliations"])
+
+
+def policy_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    sources = _m(spark, data_dir).deep_dive_sources
+    return scoring.policy_facts(deepdive.policy_articles(sources["articles"], sources["article_codes"], spark))
+
+
+def latest_drug_spending(spark: SparkSession, data_dir: str) -> DataFrame:
+    return deepdive.latest_drug_spending(_m(spark, data_dir).deep_dive_sources["drug_spending"])
+
+
+def _focus_payments(m: AccessModel, picks: DataFrame) -> DataFrame:
+    """Payments to recipients of the specialty in the focus units' states."""
+    states = m.screen.join(picks.select("unit_id"), "unit_id", "left_semi").select("state")
+    return deepdive.clean_payments(m.deep_dive_sources["payments"], states, m.spark)
+
+
+def clean_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = _m(spark, data_dir)
+    return _focus_payments(m, focus_units(m, **SELECTION_DEFAULTS))
+
+
+def unit_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per focus unit, industry payments to the ophthalmologists who bill retina services there."""
+    m = _m(spark, data_dir)
+    picks = focus_units(m, **SELECTION_DEFAULTS)
+    services = geography.attach_by_zip(m.services, _selected_zip_units(m, picks))
+    return deepdive.unit_payment_totals(picks, _focus_payments(m, picks), services)
+
+
+def injector_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone who gives eye injections in a focus unit, to find local opinion leaders."""
+    m = _m(spark, data_dir)
+    picks = focus_units(m, **SELECTION_DEFAULTS)
+    services = geography.attach_by_zip(m.services, _selected_zip_units(m, picks))
+    return deepdive.injector_profiles(services, _focus_payments(m, picks), m.deep_dive_sources["affiliations"])
+
+
+def deepdive_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the deep-dive sources, cut them to the focus units, store each and
+    return all kept records as (kind, unit_id, id, detail, value)."""
+    m = _m(spark, data_dir)
+    raw = m.deep_dive_sources
+    picks = focus_units(m, **SELECTION_DEFAULTS)
+    zips = _selected_zip_units(m, picks)
+    billing = geography.attach_by_zip(m.services, zips).select("npi").distinct()
+    entities = geography.attach_by_zip(deepdive.clean_covered_entities(raw["covered_entities"], spark), zips)
+    spending = deepdive.latest_drug_spending(
+        raw["drug_spending"], codes=[c for c in cleaning.RETINA_CODES if c.startswith(("J", "Q"))])
+    cleaned = {
+        "covered_entity": (entities, "unit_id", "ce_id", "entity_name", None),
+        "payment": (_focus_payments(m, picks).join(billing, "npi", "left_semi"), None, "npi", "specialty", "amount"),
+        "affiliation": (deepdive.cut_affiliations(raw["affiliations"], billing, spark), None, "npi", "facility_type", None),
+        "article": (deepdive.policy_articles(raw["articles"], raw["article_codes"], spark), None, "article_id", "title", None),
+        "spending": (spending, None, "hcpcs", "year", "spending"),
+    }
+    out, parts = job_dir(spark, "deepdive_sources"), []
+    for kind, (rows, *columns) in cleaned.items():
+        path = os.path.join(out, f"{kind}.parquet")
+        staging.write_table(rows, path)
+        unit_id, id_, detail, value = (F.col(c) if c else F.lit(None) for c in columns)
+        parts.append(staging.read_table(spark, path).select(
+            F.lit(kind).alias("kind"), unit_id.cast("string").alias("unit_id"), id_.alias("id"),
+            detail.cast("string").alias("detail"), value.cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def unit_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
     m = _m(spark, data_dir)
     return scoring.unit_utilization(m.unit_metrics, m.unit_services)

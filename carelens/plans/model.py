@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelens.operators import cleaning, coverage, geography, matching
 from carelens.sources.extracts import read_table, table_path
@@ -242,3 +243,15 @@ class AccessModel(Extracts):
     @cached_property
     def unit_trials(self) -> DataFrame:
         return geography.attach_by_zip(self.trial_sites, self.zip_units)
+
+    @cached_property
+    def deep_dive_sources(self) -> dict[str, DataFrame]:
+        """The optional sources by name; all but payments share one table, each in its own struct column."""
+        records = self.table("deepdive_records")
+
+        def of(source: str) -> DataFrame:
+            return records.where(F.col("source") == source).select(f"{source}.*")
+
+        return {"covered_entities": of("covered_entity"), "payments": self.table("industry_payments"),
+                "affiliations": of("affiliation"), "articles": of("article"), "article_codes": of("article_code"),
+                "drug_spending": of("spending")}
