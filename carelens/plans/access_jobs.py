@@ -116,7 +116,10 @@ def focus_units(m: AccessModel, n: int = 10, min_cbsa: int = 4, min_rural: int =
 
 
 def select_focus_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return focus_units(_m(spark, data_dir), **SELECTION_DEFAULTS)
+    """Pick the focus units, store the list and return what was stored."""
+    path = os.path.join(job_dir(spark, "select_focus_units"), "selected.parquet")
+    staging.write_table(focus_units(_m(spark, data_dir), **SELECTION_DEFAULTS), path)
+    return staging.read_table(spark, path)
 
 
 def _selected_zip_units(m: AccessModel, picks: DataFrame) -> DataFrame:
@@ -236,10 +239,11 @@ def unit_drug_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_score_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per county: its unit's screen score and whether that unit is a focus unit."""
+    """Write the map document: per county, its unit's screen score and whether that unit is a focus unit."""
     m = _m(spark, data_dir)
     picks = focus_units(m, **SELECTION_DEFAULTS).select("unit_id", F.lit(True).alias("_sel"))
-    return (m.county_screen.where(F.col("unit_id").isNotNull() & F.col("screen_score").isNotNull())
-            .join(picks, "unit_id", "left")
-            .select("fips", F.col("screen_score").alias("score"),
-                    F.coalesce("_sel", F.lit(False)).alias("selected")))
+    score_map = (m.county_screen.where(F.col("unit_id").isNotNull() & F.col("screen_score").isNotNull())
+                 .join(picks, "unit_id", "left")
+                 .select("fips", F.col("screen_score").alias("score"),
+                         F.coalesce("_sel", F.lit(False)).alias("selected")))
+    return staging.stored_documents(spark, score_map, os.path.join(job_dir(spark, "export_score_map"), "map"))

@@ -48,6 +48,8 @@ class AccessRun:
         self.selection = dict(n=n, min_cbsa=min_cbsa, min_rural=min_rural, min_macs=min_macs)
         self.weights = weights or scoring.EQUAL_WEIGHTS
         self.rule_set = rule_set
+        self.digest = staging.settings_digest(data_dir, sorted(self.extras), self.excluded_states, min_counties, min_svi_share,
+                                              self.selection, sorted(self.weights.items()), rule_set)
         self.model = AccessModel(spark, data_dir, self.excluded_states)
 
     def dir(self, stage: str) -> str:
@@ -64,7 +66,7 @@ class AccessRun:
             staging.write_table(df, self.path(stage, name))
 
     def _begin(self, stage: str) -> None:
-        self._generation = staging.begin_stage(self.spark, self.dir(stage))
+        self._generation = staging.begin_stage(self.spark, self.dir(stage), self.digest)
 
     def _complete(self, stage: str) -> None:
         staging.mark_complete(self.spark, self.dir(stage), self._generation)
@@ -200,12 +202,8 @@ class AccessRun:
         return self.stored("export", "_report")
 
     def run_stages(self, stop_after: str | None = None) -> None:
-        """Run every stage not yet complete, in order, up to ``stop_after``."""
-        for stage in STAGES:
-            if not staging.is_complete(self.spark, self.dir(stage)):
-                getattr(self, stage)()
-            if stage == stop_after:
-                break
+        """Run every stage that is missing or outdated, in order, up to ``stop_after``."""
+        staging.run_outdated(self.spark, STAGES, self.dir, lambda stage: getattr(self, stage)(), self.digest, stop_after)
 
     def run_all(self) -> DataFrame:
         """Run (or resume) every stage; return one completion row per stage."""
@@ -243,8 +241,8 @@ def unit_documents(cards: DataFrame, services: DataFrame, trials: DataFrame, act
 
 # ------------------------------------------------------------ query entry points
 
-def _run(spark: SparkSession, data_dir: str, job: str, **kw) -> AccessRun:
-    return AccessRun(spark, data_dir, job_dir(spark, job), **kw)
+def _run(spark: SparkSession, data_dir: str, job: str, run_id: str | None = None, **kw) -> AccessRun:
+    return AccessRun(spark, data_dir, job_dir(spark, job, run_id), **kw)
 
 
 def access_screen(spark: SparkSession, data_dir: str, **options) -> DataFrame:

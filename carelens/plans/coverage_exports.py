@@ -11,7 +11,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from carelens.operators import documents
 from carelens.plans.model import CoverageModel
@@ -19,25 +18,6 @@ from carelens.session import job_dir
 from carelens.sources import staging
 
 
-def _json_schema(t: T.DataType) -> T.DataType:
-    """The type to read back from JSON: object keys are always text."""
-    if isinstance(t, T.MapType):
-        return T.MapType(T.StringType(), _json_schema(t.valueType), t.valueContainsNull)
-    if isinstance(t, T.ArrayType):
-        return T.ArrayType(_json_schema(t.elementType), t.containsNull)
-    if isinstance(t, T.StructType):
-        return T.StructType([T.StructField(f.name, _json_schema(f.dataType), f.nullable) for f in t.fields])
-    return t
-
-
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    staging.write_json(df, path)
-    back = staging.read_json(spark, path, _json_schema(df.schema))
-    return back.select([F.col(f.name).cast(f.dataType).alias(f.name)
-                        if _json_schema(f.dataType) != f.dataType else F.col(f.name)
-                        for f in df.schema.fields])
-
-
 def export_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drug and plan indexes as a column list plus one value array per row."""
     m = CoverageModel(spark, data_dir)
@@ -60,32 +40,32 @@ def export_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_drug_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     m = CoverageModel(spark, data_dir)
     docs = documents.drug_docs(m.drug_index, m.status_vectors, m.formulary_drug, m.named_exclusions)
-    return _write_and_read(spark, docs, os.path.join(job_dir(spark, "export_drug_docs"), "drugs"))
+    return staging.stored_documents(spark, docs, os.path.join(job_dir(spark, "export_drug_docs"), "drugs"))
 
 
 def export_plan_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     m = CoverageModel(spark, data_dir)
     docs = documents.plan_docs(m.plan_dim, m.bene_cost, m.named_exclusions)
-    return _write_and_read(spark, docs, os.path.join(job_dir(spark, "export_plan_docs"), "plans"))
+    return staging.stored_documents(spark, docs, os.path.join(job_dir(spark, "export_plan_docs"), "plans"))
 
 
 def export_formulary_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     m = CoverageModel(spark, data_dir)
     docs = documents.formulary_docs(m.formulary_listing)
-    return _write_and_read(spark, docs, os.path.join(job_dir(spark, "export_formulary_docs"), "formularies"))
+    return staging.stored_documents(spark, docs, os.path.join(job_dir(spark, "export_formulary_docs"), "formularies"))
 
 
 def export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     m = CoverageModel(spark, data_dir)
     doc = documents.summary_doc(m.plan_dim, m.formulary_ndc, m.drug_index, m.formulary_drug, m.excluded)
-    return _write_and_read(spark, doc, os.path.join(job_dir(spark, "export_summary"), "summary"))
+    return staging.stored_documents(spark, doc, os.path.join(job_dir(spark, "export_summary"), "summary"))
 
 
 def export_metadata(spark: SparkSession, data_dir: str, vintage: str = "2026-05-31",
                     contract_year: str = "2026") -> DataFrame:
     m = CoverageModel(spark, data_dir)
     doc = documents.metadata_doc(m.plan_dim, m.formulary_ndc, m.universe, vintage, contract_year)
-    return _write_and_read(spark, doc, os.path.join(job_dir(spark, "export_metadata"), "metadata"))
+    return staging.stored_documents(spark, doc, os.path.join(job_dir(spark, "export_metadata"), "metadata"))
 
 
 def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:

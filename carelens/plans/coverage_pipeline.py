@@ -4,8 +4,8 @@ load -> resolve -> transform -> aggregate -> export.
 Each stage reads only the previous stages' stored outputs (the load stage
 reads the landed extracts), writes its tables and reports, and records a
 completion marker last. ``run_all`` runs the stages in order and, on a
-rerun, resumes at the first stage without a marker, so a stopped run leaves
-the same outputs as a clean one. Every gate raises ``GateFailed`` and stops
+rerun, resumes at the first stage without a marker, or whose settings or
+input stage changed, so a stopped run leaves the same outputs as a clean one. Every gate raises ``GateFailed`` and stops
 the run before later stages start.
 """
 
@@ -39,7 +39,7 @@ class CoverageBuild:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, bounds: dict | None = None,
                  name_min: float = quality.NAME_MIN_RATE, county_min: float = quality.COUNTY_MIN_RATE,
-                 text_dir: str | None = None):
+                 text_dir: str | None = None, vintage: str = "2026-05-31", contract_year: str = "2026"):
         self.spark = spark
         self.data_dir = data_dir
         self.out_dir = out_dir
@@ -47,6 +47,9 @@ class CoverageBuild:
         self.name_min = name_min
         self.county_min = county_min
         self.text_dir = text_dir
+        self.vintage, self.contract_year = vintage, contract_year
+        self.digest = staging.settings_digest(data_dir, sorted(self.bounds.items()), name_min, county_min, text_dir,
+                                              vintage, contract_year)
 
     # ------------------------------------------------------------ helpers
 
@@ -68,7 +71,7 @@ class CoverageBuild:
         return self.stored(stage, "_report")
 
     def _begin(self, stage: str) -> None:
-        self._generation = staging.begin_stage(self.spark, self.dir(stage))
+        self._generation = staging.begin_stage(self.spark, self.dir(stage), self.digest)
 
     def _complete(self, stage: str) -> None:
         staging.mark_complete(self.spark, self.dir(stage), self._generation)
@@ -212,6 +215,8 @@ class CoverageBuild:
         n["unmapped_codes"] = (m.matched_counties.where(F.col("fips").isNull())
                                .select(F.count_distinct("county_code")).collect()[0][0])
         n["summary"] = staging.write_json(self.summary(m, dindex), os.path.join(out, "summary"))
+        staging.write_json(documents.metadata_doc(m.plan_dim, m.formulary_ndc, m.universe, self.vintage, self.contract_year),
+                           os.path.join(out, "metadata"))
         kinds = ("drugs_index", "plans_index", "drug_docs", "plan_docs", "formulary_docs", "counties",
                  "unmapped_codes", "summary")
         report = self._report("export", [(k, n[k]) for k in kinds], "kind string, n_records bigint")
@@ -224,12 +229,8 @@ class CoverageBuild:
     # ----------------------------------------------------------- whole run
 
     def run_stages(self, stop_after: str | None = None) -> None:
-        """Run every stage not yet complete, in order, up to ``stop_after``."""
-        for stage in STAGES:
-            if not staging.is_complete(self.spark, self.dir(stage)):
-                getattr(self, stage)()
-            if stage == stop_after:
-                break
+        """Run every stage that is missing or outdated, in order, up to ``stop_after``."""
+        staging.run_outdated(self.spark, STAGES, self.dir, lambda stage: getattr(self, stage)(), self.digest, stop_after)
 
     def run_all(self) -> DataFrame:
         """Run (or resume) the whole build and return the headline counts."""
@@ -261,8 +262,8 @@ def load_text_extracts(spark: SparkSession, text_dir: str, out_dir: str) -> Data
 # ------------------------------------------------------------ query entry points
 
 
-def _build(spark: SparkSession, data_dir: str, job: str) -> CoverageBuild:
-    return CoverageBuild(spark, data_dir, job_dir(spark, job))
+def _build(spark: SparkSession, data_dir: str, job: str, run_id: str | None = None) -> CoverageBuild:
+    return CoverageBuild(spark, data_dir, job_dir(spark, job, run_id))
 
 
 def coverage_load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,8 +296,9 @@ def coverage_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.export()
 
 
-def coverage_build_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _build(spark, data_dir, "coverage_build").run_all()
+def coverage_build_all(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """The whole build; the ``run_id`` of a stopped run resumes it."""
+    return _build(spark, data_dir, "coverage_build", run_id).run_all()
 
 
 __all__ = ["CoverageBuild", "GateFailed", "STAGES", "coverage_load_raw", "coverage_resolve_ids",

@@ -1,8 +1,8 @@
 """Delimited tables read out of many zip archives.
 
-Archives are listed with Spark's ``binaryFile`` source and opened inside
-tasks (``mapInPandas``), one archive per row, so many archives are read in
-parallel and none passes through Spark's driver. In each archive the member is
+Archives are listed with Spark's ``binaryFile`` source, their paths are spread
+over the tasks, and each task opens its archives one at a time
+(``mapInPandas``), so no archive is shuffled or passes through Spark's driver. In each archive the member is
 the shortest ``.csv``/``.txt`` name containing the token, looked for at the
 top level and one nested archive deep; its delimiter is sniffed from the
 header line. Fields may be very long. An archive without a match yields no
@@ -15,13 +15,17 @@ import csv
 import io
 import sys
 import zipfile
+from itertools import batched
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.sources import files
+
 OUTPUT = "archive string, member string, line long, record map<string,string>"
+ROWS_PER_BATCH = 10_000
 DELIMITERS = (",", "|", "\t", ";")
 
 
@@ -62,15 +66,14 @@ def parse_member(data: bytes, encoding: str):
 def _reader(token: str, encoding: str):
     def run(batches):
         csv.field_size_limit(sys.maxsize)
-        for pdf in batches:
-            out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                picked = pick_member(bytes(content), token)
-                if picked is None:
-                    continue
-                member, data = picked
-                out.extend((path, member, i, rec) for i, rec in parse_member(data, encoding))
-            yield pd.DataFrame(out, columns=["archive", "member", "line", "record"])
+        for path in (path for pdf in batches for path in pdf["path"]):
+            picked = pick_member(files.read_file(path), token)
+            if picked is None:
+                continue
+            member, data = picked
+            rows = ((path, member, i, rec) for i, rec in parse_member(data, encoding))
+            for chunk in batched(rows, ROWS_PER_BATCH):
+                yield pd.DataFrame(chunk, columns=["archive", "member", "line", "record"])
     return run
 
 
@@ -79,10 +82,10 @@ def scan_archive_tables(spark: SparkSession, path: str, token: str, encoding: st
     """(archive, member, line, record) for every data row of the chosen member
     of every archive under ``path``."""
     archives = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-                .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+                .option("recursiveFileLookup", "true").load(path).select("path"))
     # Ship this module's reader by value, so executors need no installed copy.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    # One archive per task: archives are opened whole, so spread them out.
+    cloudpickle.register_pickle_by_value(files)
     n = max(1, spark.sparkContext.defaultParallelism)
     return archives.repartition(n, "path").mapInPandas(_reader(token, encoding), OUTPUT)
 

@@ -8,6 +8,7 @@ only after all of a stage's outputs.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import time
 import uuid
@@ -59,6 +60,25 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).json(path)
 
 
+def _json_type(t: T.DataType) -> T.DataType:
+    """The type to read back from JSON: object keys are always text."""
+    if isinstance(t, T.MapType):
+        return T.MapType(T.StringType(), _json_type(t.valueType), t.valueContainsNull)
+    if isinstance(t, T.ArrayType):
+        return T.ArrayType(_json_type(t.elementType), t.containsNull)
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _json_type(f.dataType), f.nullable) for f in t.fields])
+    return t
+
+
+def stored_documents(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write records as JSON lines and return what was written, with their types."""
+    write_json(df, path)
+    back = read_json(spark, path, _json_type(df.schema))
+    return back.select([F.col(f.name).cast(f.dataType).alias(f.name) if _json_type(f.dataType) != f.dataType
+                        else F.col(f.name) for f in df.schema.fields])
+
+
 def write_text_lines(df: DataFrame, column: str, path: str) -> int:
     observed, obs = _observed(df.select(column))
     observed.write.mode("overwrite").text(path)
@@ -80,13 +100,19 @@ def _markers(spark: SparkSession, stage_dir: str, prefix: str) -> list[str]:
     return sorted(n[len(prefix):] for n in names_in(spark, stage_dir) if n.startswith(prefix))
 
 
-def begin_stage(spark: SparkSession, stage_dir: str) -> str:
-    """Record a new attempt at the stage and return its generation id.
+def settings_digest(*settings) -> str:
+    """A short digest of a run's settings, equal for equal settings in any process."""
+    return hashlib.sha256(repr(settings).encode()).hexdigest()[:12]
+
+
+def begin_stage(spark: SparkSession, stage_dir: str, digest: str = "") -> str:
+    """Record a new attempt at the stage under the settings of ``digest`` and
+    return its generation id.
 
     Generation ids sort by start time; a stage is complete only when its
     latest attempt wrote a completion marker, so nothing is ever deleted.
     """
-    generation = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    generation = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{digest}"
     _touch(spark, os.path.join(stage_dir, STARTED + generation))
     return generation
 
@@ -101,6 +127,20 @@ def is_complete(spark: SparkSession, stage_dir: str) -> bool:
     return bool(started) and started[-1] in set(_markers(spark, stage_dir, MARKER))
 
 
+def run_outdated(spark: SparkSession, stages, stage_dir, run_stage, digest: str, stop_after: str | None = None) -> None:
+    """Run, in order, every stage that is not complete, ran under other settings
+    or started before the latest attempt at the stage it follows."""
+    previous = ""
+    for stage in stages:
+        latest = max(_markers(spark, stage_dir(stage), STARTED), default="")
+        if not (is_complete(spark, stage_dir(stage)) and latest.endswith(f"-{digest}") and latest > previous):
+            run_stage(stage)
+            latest = max(_markers(spark, stage_dir(stage), STARTED))
+        previous = latest
+        if stage == stop_after:
+            break
+
+
 def multiset_equal(a: DataFrame, b: DataFrame) -> F.Column:
     """Scalar column: true when ``a`` and ``b`` hold the same rows with the
     same multiplicities (nulls compare equal), computed without collecting."""

@@ -81,3 +81,24 @@ def test_join_coverage_gate_stops_access_run(spark, sf001):
     with pytest.raises(GateFailed):
         run.run_all()
     assert not staging.is_complete(spark, run.dir("screen"))
+
+
+def test_later_stages_follow_changed_inputs_and_settings(spark, sf001):
+    """A repeated load or another setting reruns what was built on the old one."""
+    ran = []
+    out = folder()
+
+    def run(digest):
+        ran.clear()
+
+        def stage(name):
+            ran.append(name)
+            staging.mark_complete(spark, f"{out}/{name}", staging.begin_stage(spark, f"{out}/{name}", digest))
+        staging.run_outdated(spark, ("a", "b", "c"), lambda name: f"{out}/{name}", stage, digest)
+        return list(ran)
+
+    assert run("x") == ["a", "b", "c"]
+    assert run("x") == []
+    staging.mark_complete(spark, f"{out}/b", staging.begin_stage(spark, f"{out}/b", "x"))
+    assert run("x") == ["c"]
+    assert run("y") == ["a", "b", "c"]
