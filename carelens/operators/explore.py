@@ -256,7 +256,7 @@ def sort_page(dindex: DataFrame, column: str = "name", ascending: bool = True, p
     v = F.col(column)
     is_text = dtype == "string"
     blank = v.isNull() | (v == "") if is_text else v.isNull()
-    key = natural_key(v) if is_text else v
+    key = F.when(~blank, natural_key(v) if is_text else v)
     n = dindex.select(F.count(F.lit(1))).collect()[0][0]
     last = max(1, -(-n // page_size))
     p = min(max(int(page), 1), last)
