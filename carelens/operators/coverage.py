@@ -212,14 +212,6 @@ def restriction_mix(vectors: DataFrame) -> DataFrame:
     return vectors.select("rxcui", F.inline(F.array(*kinds))).where(F.col("n_formularies") > 0)
 
 
-def unlisted_vectors(formulary_ndc: DataFrame, excluded: DataFrame) -> DataFrame:
-    """All-'-' vectors for drugs that only appear in the exclusion extract."""
-    n_form = listed_formularies(formulary_ndc).select(F.count(F.lit(1))).scalar()
-    listed = formulary_ndc.select(F.col("RXCUI").alias("rxcui")).where(F.col("rxcui").isNotNull()).distinct()
-    return (excluded.select(F.col("RXCUI").alias("rxcui")).where(F.col("rxcui").isNotNull()).distinct()
-            .join(listed, "rxcui", "left_anti").select("rxcui", F.repeat(F.lit("-"), n_form).alias("vector")))
-
-
 def excluded_only_drugs(formulary_ndc: DataFrame, excluded: DataFrame) -> DataFrame:
     """Drugs excluded by some plan but listed by no formulary, with excluding plan counts."""
     listed = formulary_ndc.select(F.col("RXCUI").alias("_listed")).where(F.col("_listed").isNotNull())

@@ -167,13 +167,14 @@ class CoverageBuild:
         fstats = self.stored("aggregate", "formulary_stats")
         ords = self.stored("aggregate", "formulary_order").where(F.col("kind") == "formulary").select(
             F.col("id").alias("formulary_id"), "ordinal")
-        no_excluded = m.excluded.limit(0)
         n.update(self._write("aggregate", {
             "plan_stats": coverage.plan_stats(m.plan_dim, fstats, m.excluded),
-            "status_vectors": coverage.status_vectors(fd, m.formulary_ndc, no_excluded, ords)}))
+            "status_vectors": coverage.status_vectors(fd, m.formulary_ndc, m.excluded, ords)}))
+        # Drugs that some plan excludes and no formulary lists have a stored vector too, but are not counted.
+        n_vectors = m.drug_dim.count()
         restricted = fd.where(F.col("pa") | F.col("st") | F.col("ql")).count()
         report = self._report("aggregate", [(
-            n["formulary_stats"], n["formulary_stats"], n["plan_stats"], n["status_vectors"], restricted)],
+            n["formulary_stats"], n["formulary_stats"], n["plan_stats"], n_vectors, restricted)],
             "n_formularies bigint, n_formulary_stats bigint, n_plan_stats bigint, n_vectors bigint, "
             "n_restricted_listings bigint")
         self._complete("aggregate")
@@ -185,8 +186,7 @@ class CoverageBuild:
         self._begin("export")
         m = self._model()
         out = self.dir("export")
-        vectors = self.stored("aggregate", "status_vectors").unionByName(
-            coverage.unlisted_vectors(m.formulary_ndc, m.excluded))
+        vectors = self.stored("aggregate", "status_vectors")
         counties = m.county_plans
         enforce(quality.check_unique_fips(counties, m.matched_counties).where(F.col("kind") == "merged"),
                 F.lit(True), "county records repeat a FIPS")
