@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 LANES = 128
 PASSAGES_AT_ONCE = 1 << 16
 
-# Up to 80 characters within a sentence or line, with the marks that end it.
-PASSAGE = re.compile(r"[^.!?\n]{1,80}+[.!?\n]*|[.!?\n]+")
+# Up to 24 characters within a sentence or line, with the marks that end it: a text of one
+# line then has several passages too, and an edit changes only those it touches.
+PASSAGE = re.compile(r"[^.!?\n]{1,24}+[.!?\n]*|[.!?\n]+")
 
 
 def fingerprint(text: str | None) -> np.ndarray:

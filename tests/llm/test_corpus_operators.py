@@ -169,6 +169,9 @@ def test_fingerprints_add_up(spark):
     assert not fingerprints.fingerprint(None).any() and fingerprints.likeness(fa, fa) == 1.0
     long = "".join(f"Sentence number {i} stands here. " for i in range(200))
     assert 0.6 < fingerprints.likeness(fingerprints.fingerprint(long), fingerprints.fingerprint(long[:len(long) * 3 // 4])) < 1
+    other = "\n".join(f"Line {i * i} of another text" for i in range(200))
+    assert fingerprints.likeness(fingerprints.fingerprint(long), fingerprints.fingerprint(other)) < 0.3
+    assert fingerprints.likeness(fingerprints.fingerprint(PROSE), fingerprints.fingerprint(PROSE[:60] + other[:20])) > 0.3
     row = spark.createDataFrame([(a, b)], "a string, b string").select(
         fingerprints.without_passages(fingerprints.with_passages(fingerprints.fingerprint_of("a"), fingerprints.fingerprint_of("b")),
                                       fingerprints.fingerprint_of("b"))).first()
