@@ -27,7 +27,8 @@ DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 PHONE = (r"(?<!\d)(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})[ .-]?\d{3,4}[ .-]?\d{3,4}"
          r"|\(\d{3}\) ?\d{3}[ -]\d{4}|\d{3}[-.]\d{3}[-.]\d{4})(?![\d-])")
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+# Undivided or in the usual groups, so that a year or code after a card number is no part of it.
+CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
 ANY = "|".join([MAIL, CREDENTIAL, ADDRESS, DATE, SOCIAL, CARD, PHONE])
 
 FIRST_DAY = "1900-01-01"

@@ -157,6 +157,16 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(r"Card (\d{4} ){3}\d{4}, born \d{4}-\d\d-\d\d, call \+1 \(\d{3}\) \d{3}-\d{4}, from [\d.]+, ssn \d{3}-\d\d-\d{4}, mail \S+", first)
 
 
+def test_cards_beside_other_numbers(spark):
+    """Made-up cards: the neighbouring year, code and date stay, the card does not."""
+    texts = ["4111 1111 1111 1111 2031", "4111-1111-1111-1111 123", "3782 822463 10005 12/31", "4111111111111111 5500000000000004"]
+    found = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+             .select(pseudonyms.pseudonymised(F.col("text"), "key")).collect()]
+    assert [f.split(" ")[-1] for f in found[:3]] == ["2031", "123", "12/31"]
+    assert [re.sub(r"\d", "9", f) for f in found] == [re.sub(r"\d", "9", t) for t in texts]
+    assert not any(part in f for f in found for part in ("4111", "822463", "5500"))
+
+
 def test_permutation_is_one_to_one(spark):
     moved = spark.range(17 * 29).select(pseudonyms.permuted(F.col("id"), 17, 29, "key", "test")).collect()
     assert sorted(r[0] for r in moved) == list(range(17 * 29))
