@@ -9,7 +9,8 @@ from datetime import date
 
 import pytest
 
-from carelens.operators import deepdive, explore, prices, scoring
+from carelens.operators import deepdive, explore, prices, rules, scoring
+from carelens.plans.access_pipeline import scorecard_records
 from carelens.plans.coverage_pipeline import load_text_extracts
 from carelens.sources import extracts
 
@@ -162,3 +163,26 @@ def test_text_extracts_fail_on_faulty_deliveries(spark, fault):
         open(os.path.join(folder, "PLAN INFORMATION again.TXT"), "w").close()
     with pytest.raises(ValueError):
         load_text_extracts(spark, folder, tempfile.mkdtemp(prefix="carelens-load-"))
+
+
+def test_default_rules_at_their_limits(spark):
+    columns = "unit_id string, supply double, ma_pct double, trial_count long, utilization double, biosimilar_share_pct double, injectors long"
+    units = spark.createDataFrame([
+        ("at", 45.0, 45.0, 0, 60.0, 10.0, 3), ("past", 45.1, 45.0, 1, 59.9, 10.1, 2),
+        ("none", None, 90.0, None, 99.0, None, None), ("nan", float("nan"), 90.0, None, 99.0, 5.0, 0)], columns)
+    got = {(r.unit_id, r.rule_id): (r.role, [tuple(e) for e in r.evidence]) for r in rules.rule_actions(units).collect()}
+    assert got == {
+        ("at", "ma_low_supply_high_ma"): ("market_access", [("supply", 45.0), ("ma_pct", 45.0)]),
+        ("at", "msl_no_trials_high_volume"): ("msl", [("trial_count", 0.0), ("utilization", 60.0)]),
+        ("at", "medaff_low_biosimilar"): ("medical_affairs", [("biosimilar_share_pct", 10.0), ("injectors", 3.0)]),
+        ("past", "msl_trial_sites"): ("msl", [("trial_count", 1.0)]),
+        ("past", "medaff_supply_desert"): ("medical_affairs", [("injectors", 2.0)]),
+        ("nan", "medaff_supply_desert"): ("medical_affairs", [("injectors", 0.0)])}
+
+
+def test_scorecards_nest_their_dimensions(spark):
+    scores = {name: 10.0 * i for i, name in enumerate(scoring.DIMENSIONS)}
+    card = {"unit_id": "U1", "unit_name": "Unit one", "mac": "JX", "composite": 41.5, "pop65": 9.0, **scores}
+    rows = scorecard_records(spark.createDataFrame([tuple(card.values())], list(card))).collect()
+    assert [r.asDict(recursive=True) for r in rows] == [
+        {"unit_id": "U1", "name": "Unit one", "mac": "JX", "composite": 41.5, "dims": scores}]
