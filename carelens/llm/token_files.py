@@ -33,15 +33,22 @@ MAGIC = b"TIDS"
 FILE_IDS = 4 << 20
 END_ID = 2
 
+# Ids below this are ranked with a table of all ids, others by sorting.
+TABLE_IDS = 1 << 22
+
 # For each control byte, which of 4 x 4 bytes are present.
 PRESENT = np.array([[byte <= (control >> 2 * i & 3) for i in range(4) for byte in range(4)] for control in range(256)])
 
 
 def pack_ids(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ids as (ids by falling frequency, control bytes, data bytes)."""
-    values, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), "<u4")
+    if ids.max(initial=0) < TABLE_IDS:
+        counts, places = np.bincount(ids), ids
+        values = np.arange(len(counts), dtype="<u4")
+    else:
+        values, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+    rank = np.empty(len(counts), "<u4")
     rank[order] = np.arange(len(order))
     ranks = np.zeros(-(-len(ids) // 4) * 4, "<u4")
     ranks[:len(ids)] = rank[places]

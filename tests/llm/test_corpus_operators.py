@@ -111,9 +111,13 @@ def test_token_files_round_trip(spark, docs, nothing, tmp_path):
     assert token_files.write_token_files(nothing, name, str(tmp_path)).count() == 0
 
 
-def test_packed_ids_of_every_width():
-    ids = np.random.default_rng(1).integers(0, 2 ** 32, 70_001, dtype=np.uint32)
-    assert (token_files.unpack_ids(*token_files.pack_ids(ids), len(ids)) == ids).all()
+@pytest.mark.parametrize("top", [1, 300, 2 ** 20, 2 ** 32])
+def test_packed_ids_of_every_width(top):
+    ids = np.random.default_rng(1).integers(0, top, 70_001, dtype=np.uint32)
+    by_rank, control, data = token_files.pack_ids(ids)
+    assert (token_files.unpack_ids(by_rank, control, data, len(ids)) == ids).all()
+    counts = Counter(ids.tolist())
+    assert sorted(counts.values(), reverse=True) == [counts[i] for i in by_rank.tolist()]
 
 
 def test_mix_follows_targets(spark, docs, nothing):
