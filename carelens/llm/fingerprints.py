@@ -1,9 +1,9 @@
 """Document fingerprints that add up: a homomorphic multiset hash of passages.
 
-A text is cut into passages. Each passage is hashed to 128 lanes of +1 or -1, and a
-fingerprint is the sum of its passages' lanes modulo 2**16. So order does not matter,
-a passage is added or taken away without the rest of the text, and the distance of two
-fingerprints shows how many passages two texts do not share.
+Each line of a text is cut into passages. Each passage is hashed to 128 lanes of +1 or
+-1, and a fingerprint is the sum of its passages' lanes modulo 2**16. So the order of
+lines does not matter, lines are added or taken away without the rest of the text, and
+the distance of two fingerprints shows how many passages two texts do not share.
 """
 
 from __future__ import annotations
@@ -20,17 +20,18 @@ LANES = 128
 PASSAGES_AT_ONCE = 1 << 16
 
 # Up to 24 characters within a sentence or line, with the marks that end it: a text of one
-# line then has several passages too, and an edit changes only those it touches.
-PASSAGE = re.compile(r"[^.!?\n]{1,24}+[.!?\n]*|[.!?\n]+")
+# line then has several passages too, and an edit changes only those it touches. Line ends
+# and the blanks around a passage are no part of it, so it counts the same in every place.
+PASSAGE = re.compile(r"\S[^.!?\r\n]{0,23}+[.!?]*")
 
 
 def fingerprint(text: str | None) -> np.ndarray:
-    """The fingerprint of a text; that of an empty or null text is all zeros."""
+    """The fingerprint of a text; that of a blank or null text is all zeros."""
     total = np.zeros(LANES, np.int64)
     passages = PASSAGE.findall(text or "")
     for start in range(0, len(passages), PASSAGES_AT_ONCE):
         part = passages[start:start + PASSAGES_AT_ONCE]
-        bits = np.frombuffer(b"".join([xxhash.xxh3_128_digest(p) for p in part]), np.uint8).reshape(-1, LANES // 8)
+        bits = np.frombuffer(b"".join([xxhash.xxh3_128_digest(p.rstrip()) for p in part]), np.uint8).reshape(-1, LANES // 8)
         total += 2 * np.unpackbits(bits, axis=1).sum(axis=0, dtype=np.int64) - len(part)
     return total.astype("<u2")
 

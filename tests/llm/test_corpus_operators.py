@@ -192,6 +192,16 @@ def test_fingerprints_add_up(spark):
     assert row[0] == fa.tobytes().hex()
 
 
+def test_fingerprints_of_reordered_lines():
+    of = fingerprints.fingerprint
+    lines = ["A.", "B.", PROSE, f"{PROSE} {PROSE}", "no full stop", "- item", "...", "wait... what?! yes", "x" * 24, "x" * 25]
+    for end in ("\n", "\r\n", "\n\n", " \n\t"):
+        text = end.join(lines)
+        assert (of(text) == of(end.join(reversed(lines)))).all() and (of(text) == of(f"  {text}{end}")).all()
+        assert all((of(text) - of(line) == of(end.join(x for x in lines if x != line))).all() for line in lines)
+    assert not of(" \n ").any() and (of("A.\nB.") != of("A.\nC.")).any()
+
+
 def test_token_counts_after_edits(spark, docs):
     name = tokenizer_file("byte_bpe_50k.json")
     edits = [(3, 4, "'s "), (0, 0, "New start"), (10 ** 6, 5, " end"), (700, 900, "")]
