@@ -8,6 +8,7 @@ its shuffled words, starting over when all are used.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
@@ -115,8 +116,9 @@ def with_sizes(docs: DataFrame) -> DataFrame:
 
 
 def mixture(sized: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
-    """The mix in order: slot, row (of ``sized``), first, words: the words
-    ``first`` to ``first + words`` of a document, as the slot takes them.
+    """The mix in order of slot and at: slot, at (words of the slot before these), pass
+    (how often the source was used up before), row (of ``sized``), first, words: the
+    words ``first`` to ``first + words`` of a document, as the slot takes them.
 
     ``sized`` comes from ``with_sizes``, ``sources`` from ``source_targets``. Each
     source gives exactly its quota, and no document is used again before all of its
@@ -129,34 +131,42 @@ def mixture(sized: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS
              .withColumn("blocks", F.ceil(F.col("source_size") / block_words))
              .withColumn("block", F.col("rank") % F.col("blocks"))
              .withColumn("room", F.col("quota") - F.expr("rank div blocks") * F.col("source_size") - F.col("block") * block_words)
-             .select("slot", "number", "block", "room"))
+             .select("slot", "number", "block", "room", F.expr("rank div blocks").alias("pass")))
     return (slots.join(_blocks(numbered, block_words, seed), ["number", "block"]).where("at < room")
-            .select("slot", "row", "first", F.least("words", F.col("room") - F.col("at")).alias("words")))
+            .select("slot", "at", "pass", "row", "first", F.least("words", F.col("room") - F.col("at")).alias("words")))
 
 
 def words_taken(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes: int = MOST_PASSES,
                 block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
-    """How much of each document the mix takes: doc_id, size, source_size, target,
-    taken (words, repeats counted), text_hash. One row per row of ``docs``."""
+    """How much of each document the mix takes, and where: doc_id, size, source_size,
+    target, taken (words, repeats counted), first_slot, places (words of the mix before
+    the document, for each pass), text_hash. One row per row of ``docs``; first_slot and
+    places are null for documents that the mix does not take."""
     sized = with_sizes(docs)
     sources = stored(source_targets(sized, weights, most_passes), "sources")
-    taken = mixture(sized, sources, block_words, seed).groupBy("row").agg(F.sum("words").alias("taken"))
+    place = F.col("slot") * block_words + F.col("at")
+    taken = mixture(sized, sources, block_words, seed).groupBy("row").agg(
+        F.sum("words").alias("taken"), F.min("slot").alias("first_slot"),
+        F.array(*[F.min(F.when(F.col("pass") == p, place)) for p in range(math.ceil(most_passes))]).alias("places"))
     return (sized.join(taken, "row", "left").join(sources, sized["source"].eqNullSafe(sources["source"]))
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "text_hash"))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
+                    "first_slot", "places", "text_hash"))
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes: int = MOST_PASSES) -> DataFrame:
     """``docs`` as often as the mix takes them, up to ``most_passes`` times; documents
-    that it takes less than half of, and those without words, are left out. Only the
-    last document of a source's last pass is taken in part. Columns are unchanged."""
+    that it takes less than half of, and those without words, are left out. Rows are in
+    the order of the mix, each copy at its own place. Columns are unchanged."""
     taken = words_taken(docs, weights, most_passes)
     times = (taken.where("taken > 0").groupBy("doc_id", "text_hash")
-             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times")).where("_times > 0"))
-    times = times.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_times")
+             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times"),
+                  F.array(*[F.min(F.get("places", F.lit(p))) for p in range(math.ceil(most_passes))]).alias("_places"))
+             .where("_times > 0"))
+    times = times.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.slice("_places", 1, F.col("_times")).alias("_places"))
     joined = docs.join(times, docs["doc_id"].eqNullSafe(times["_id"]) & (F.xxhash64(docs["text"]) == times["_hash"]))
-    return joined.withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*[docs[c] for c in docs.columns])
+    return joined.select(*[docs[c] for c in docs.columns], F.explode("_places").alias("_place")).orderBy("_place").drop("_place")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words the mix takes from every document."""
-    return words_taken(read_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+    """Words the mix takes from every document, and the slot it starts with."""
+    return words_taken(read_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "first_slot")

@@ -134,6 +134,19 @@ def test_mix_follows_targets(spark, docs, nothing):
     assert mixing.mixed_documents(docs).columns == docs.columns
 
 
+def test_mixed_documents_are_interleaved(spark):
+    built = spark.createDataFrame([(i, f"{i} " * 100, "abc"[i % 3]) for i in range(3000)], "doc_id long, text string, source string")
+    rows = mixing.mixed_documents(built).collect()
+    shares = lambda part: np.array([sum(r.source == s for r in part) / len(part) for s in "abc"])
+    assert all(abs(shares(rows[i:i + 300]) - shares(rows)).max() < 0.1 for i in range(0, len(rows) - 299, 300))
+    places = defaultdict(list)
+    for i, r in enumerate(rows):
+        places[r.doc_id].append(i)
+    repeated = [p for p in places.values() if len(p) > 1]
+    assert repeated and min(b - a for p in repeated for a, b in zip(p, p[1:])) > 300
+    assert all((r.first_slot is None) == (r.taken == 0) for r in mixing.words_taken(built).collect())
+
+
 def test_quality_counts(spark, docs, nothing):
     def counts(text):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
