@@ -21,6 +21,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 MARK = r"[\p{P}\p{S}]"
 SEPARATOR = r"(?:^|\s)(?:[|»›>•·/]|::|->)(?=\s|$)"
+# A list or quote mark before text, which separates nothing.
+ITEM = r"^\s*+[>•·]\s++[^\s|»›>•·/]"
 WINDOW_WORDS = 5
 
 # How licence, consent and page furniture lines start.
@@ -68,9 +70,9 @@ def repeated_words(words: Column, window: int = WINDOW_WORDS) -> Column:
 def _good_line(line: Column, limits: Limits) -> Column:
     share = lambda pattern: 100 * F.regexp_count(line, F.lit(pattern))
     furniture = line.rlike(r"(?i)^\W*+(?:" + "|".join(BOILERPLATE) + ")")
-    return ~furniture & ((F.length(line) < limits.line_chars) | (
-        (share(MARK) <= limits.max_mark_percent * F.length(line))
-        & (share(SEPARATOR) <= limits.max_separator_percent * F.length(line))))
+    menu = (share(SEPARATOR) > limits.max_separator_percent * F.length(line)) & ~((share(SEPARATOR) == 100) & line.rlike(ITEM))
+    few_marks = (F.length(line) < limits.line_chars) | (share(MARK) <= limits.max_mark_percent * F.length(line))
+    return ~furniture & ~menu & few_marks
 
 
 def with_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:

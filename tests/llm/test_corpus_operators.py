@@ -164,6 +164,15 @@ def test_quality_counts(spark, docs, nothing):
     assert cleaning_rules.clean_documents(nothing).count() == 0
 
 
+def test_short_menu_lines_are_removed(spark):
+    menus, others = ["Home | Login", "A > B > C", "News |"], ["• Milk", "> Yes.", "Oh, no!", "", "and/or"]
+    table = spark.createDataFrame([(1, "\n".join([PROSE, *menus, *others])), (2, "\n".join(f"Item{i} | Page{i}" for i in range(9)))],
+                                  "doc_id long, text string")
+    first, second = cleaning_rules.with_quality(table).orderBy("doc_id").collect()
+    assert first.cleaned_text.split("\n") == [PROSE, *others] and first.kept
+    assert second.cleaned_text == "" and not second.kept and not second.base_failed
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     text = "Card 4111 1111 1111 1111, born 1980-02-28, call +1 (415) 555-2671, from 10.1.2.3, ssn 123-45-6789, mail ann.b@site.org"
