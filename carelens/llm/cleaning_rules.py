@@ -20,6 +20,9 @@ SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 MARK = r"[\p{P}\p{S}]"
+# Marks as prose has them: one after a word, quotes and brackets around words, and those inside words.
+PUNCTUATION = (r"(?<=[\p{L}\p{N}\"”’')])[.,;:!?](?=[\s\"”’')]|$)|(?<=[\p{L}\p{N}.,;:!?])[\"”’')](?=[\s.,;:!?]|$)"
+               r"|(?<=^|\s)[\"“‘'(](?=[\p{L}\p{N}])|(?<=\p{L})['’-](?=\p{L})")
 SEPARATOR = r"(?:^|\s)(?:[|»›>•·/]|::|->)(?=\s|$)"
 # A list or quote mark before text, which separates nothing.
 ITEM = r"^\s*+[>•·]\s++[^\s|»›>•·/]"
@@ -36,12 +39,14 @@ BOILERPLATE = (
 @dataclass(frozen=True)
 class Limits:
     """``line_chars``: shorter lines are not judged by their marks, as a single full
-    stop weighs much there. Percentages are of words, characters or text."""
+    stop weighs much there. Punctuation of sentences counts apart from other marks and
+    may be more. Percentages are of words, characters or text."""
 
     min_words: int = 10
     max_repeated_percent: int = 20
     line_chars: int = 20
     max_mark_percent: int = 12
+    max_punctuation_percent: int = 30
     max_separator_percent: int = 5
     max_lost_percent: int = 60
 
@@ -71,7 +76,10 @@ def _good_line(line: Column, limits: Limits) -> Column:
     share = lambda pattern: 100 * F.regexp_count(line, F.lit(pattern))
     furniture = line.rlike(r"(?i)^\W*+(?:" + "|".join(BOILERPLATE) + ")")
     menu = (share(SEPARATOR) > limits.max_separator_percent * F.length(line)) & ~((share(SEPARATOR) == 100) & line.rlike(ITEM))
-    few_marks = (F.length(line) < limits.line_chars) | (share(MARK) <= limits.max_mark_percent * F.length(line))
+    # Punctuation is only looked for where all marks together are too many.
+    few_marks = (F.length(line) < limits.line_chars) | (share(MARK) <= limits.max_mark_percent * F.length(line)) | (
+        (share(MARK) - share(PUNCTUATION) <= limits.max_mark_percent * F.length(line))
+        & (share(PUNCTUATION) <= limits.max_punctuation_percent * F.length(line)))
     return ~furniture & ~menu & few_marks
 
 

@@ -173,6 +173,13 @@ def test_short_menu_lines_are_removed(spark):
     assert second.cleaned_text == "" and not second.kept and not second.base_failed
 
 
+def test_punctuated_prose_stays(spark):
+    prose = ["Well, yes. This, not that.", "\"No,\" she said, \"it's late.\"", "Oh, no. He, too, is in."]
+    marks = ["wow!!! so... great???!!", "a, b, c, d, e, f, g, h.", "x = {y: [1, 2], z: #3};", "$$$ *** buy now *** $$$"]
+    table = spark.createDataFrame([(1, "\n".join([PROSE, *prose, *marks]))], "doc_id long, text string")
+    assert cleaning_rules.with_quality(table).first().cleaned_text.split("\n") == [PROSE, *prose]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data.
     text = "Card 4111 1111 1111 1111, born 1980-02-28, call +1 (415) 555-2671, from 10.1.2.3, ssn 123-45-6789, mail ann.b@site.org"
