@@ -1,9 +1,9 @@
 """Web pages as WARC records in ZIP packages, read back by ranges.
 
-A package holds one member with gzip-compressed WARC records and one with their index,
-both stored without further compression. A reader takes the package's directory
-(ZIP64 or not), finds the index, and reads single records at their place in the
-package; nothing is extracted.
+A package holds members with gzip-compressed WARC records, stored without further
+compression, and an index for each. A reader takes the package's directory (ZIP64 or
+not), finds all such members and their indexes, and reads single records at their place
+in the package; nothing is extracted. Written packages have one member with records.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import json
 import struct
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,9 +26,10 @@ from carelens.llm.storage import open_input, write_file
 from carelens.llm.tables import read_table, spread, stored
 from carelens.session import job_dir
 
-RECORDS, INDEX = "records.warc.gz", "index.jsonl"
+RECORDS = "records.warc.gz"
 PACKAGE_BYTES = 32 << 20
 READ_BYTES = 8 << 20
+SCAN_BYTES = 1 << 16
 LEAST_SHARED_BYTES = 100
 WARC_DATE = "2026-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -73,6 +75,10 @@ def parse_record(record: bytes) -> dict:
             "payload": body if response else None}
 
 
+def _index_of(member: str) -> str:
+    return f"{member}.index.jsonl"
+
+
 def package(records: list[bytes]) -> bytes:
     """A ZIP package of WARC records and their index."""
     packed = [gzip.compress(r, 1, mtime=0) for r in records]
@@ -84,23 +90,53 @@ def package(records: list[bytes]) -> bytes:
     with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as archive:
         with archive.open(zipfile.ZipInfo(RECORDS), "w", force_zip64=True) as member:
             member.writelines(packed)
-        archive.writestr(zipfile.ZipInfo(INDEX), "\n".join(index))
+        archive.writestr(zipfile.ZipInfo(_index_of(RECORDS)), "\n".join(index))
     return out.getvalue()
 
 
+def _compressed_records(file, start: int, size: int) -> Iterator[tuple[int, int]]:
+    """(position, length) of each gzip member in a stretch of an open file."""
+    file.seek(start)
+    begin, read, data, member = start, 0, b"", zlib.decompressobj(wbits=31)
+    while data or read < size:
+        if not data:
+            data = file.read(min(SCAN_BYTES, size - read))
+            if not data:
+                break
+            read += len(data)
+        member.decompress(data)
+        data = member.unused_data
+        if member.eof:
+            end = start + read - len(data)
+            yield begin, end - begin
+            begin, member = end, zlib.decompressobj(wbits=31)
+    if begin != start + size:
+        raise ValueError("the last record is cut off")
+
+
 def record_ranges(file) -> Iterator[tuple[int, int]]:
-    """(position in the package, length) of each record of an open package."""
+    """(position in the package, length) of each record of an open package.
+
+    Records of a member without an index are found by reading it through.
+    """
     with zipfile.ZipFile(file) as archive:
-        member = archive.getinfo(RECORDS)
-        if member.compress_type != zipfile.ZIP_STORED:
-            raise ValueError("only stored members can be read by ranges")
-        index = archive.read(INDEX).decode().splitlines()
-    file.seek(member.header_offset)
-    names, extra = LOCAL_HEADER.unpack(file.read(LOCAL_HEADER.size))
-    start = member.header_offset + LOCAL_HEADER.size + names + extra
-    for line in index:
-        entry = json.loads(line)
-        yield start + entry["offset"], entry["length"]
+        members = [m for m in archive.infolist() if m.filename.lower().endswith((".warc", ".warc.gz"))]
+        if not members:
+            raise ValueError("the package has no WARC records")
+        if any(m.compress_type != zipfile.ZIP_STORED or not m.filename.lower().endswith(".gz") for m in members):
+            raise ValueError("only stored members with compressed records can be read by ranges")
+        names = set(archive.namelist())
+        indexes = [archive.read(_index_of(m.filename)).decode().splitlines() if _index_of(m.filename) in names else None
+                   for m in members]
+    for member, index in zip(members, indexes):
+        file.seek(member.header_offset)
+        name, extra = LOCAL_HEADER.unpack(file.read(LOCAL_HEADER.size))
+        start = member.header_offset + LOCAL_HEADER.size + name + extra
+        if index is None:
+            yield from _compressed_records(file, start, member.file_size)
+        else:
+            for entry in map(json.loads, index):
+                yield start + entry["offset"], entry["length"]
 
 
 def with_first_copy(pages: DataFrame) -> DataFrame:
@@ -156,12 +192,13 @@ def read_packages(packages: DataFrame) -> DataFrame:
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                stretches = []
+                stretches, end = [], None
                 with open_input(path) as file:
                     for start, length in record_ranges(file):
-                        if not stretches or sum(stretches[-1]["lengths"]) >= READ_BYTES:
+                        if start != end or end - stretches[-1]["start"] >= READ_BYTES:
                             stretches.append({"path": path, "start": start, "lengths": []})
                         stretches[-1]["lengths"].append(length)
+                        end = start + length
                 yield pa.RecordBatch.from_pylist(stretches, schema=pa.schema(
                     [("path", pa.string()), ("start", pa.int64()), ("lengths", pa.list_(pa.int64()))]))
 

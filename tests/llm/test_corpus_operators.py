@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
+import json
 import re
+import zipfile
 import zlib
 from collections import Counter, defaultdict
 
@@ -252,6 +255,20 @@ def test_archives_round_trip(spark, tmp_path):
     assert web_archives.read_packages(web_archives.write_packages(pages.limit(0), str(tmp_path))).count() == 0
 
 
+def test_packages_with_several_members(spark, tmp_path):
+    def member(pages):
+        return [gzip.compress(web_archives.warc_record(p, "u", b"page %d" % p, hashlib.sha256(b"page %d" % p).hexdigest(), None)) for p in pages]
+
+    indexed, plain = member(range(3)), member(range(3, 9))
+    index = [json.dumps({"offset": sum(map(len, indexed[:i])), "length": len(r)}) for i, r in enumerate(indexed)]
+    with zipfile.ZipFile(tmp_path / "several.zip", "w") as archive:
+        archive.writestr("archive/first.warc.gz", b"".join(indexed))
+        archive.writestr("archive/first.warc.gz.index.jsonl", "\n".join(index))
+        archive.writestr("archive/second.warc.gz", b"".join(plain))
+    found = web_archives.read_packages(spark.createDataFrame([(str(tmp_path / "several.zip"),)], "path string")).collect()
+    assert sorted((r.page_id, bytes(r.payload)) for r in found) == [(p, b"page %d" % p) for p in range(9)]
+
+
 def test_quality_model_on_unseen_rows(spark, nothing):
     """Made-up texts: prose, and the same words shouted."""
     rng = np.random.default_rng(2)
