@@ -94,21 +94,63 @@ def formulary_drug(formulary_ndc: DataFrame) -> DataFrame:
         F.bool_or(flag("STEP_THERAPY_YN")).alias("st"),
         F.bool_or(flag("QUANTITY_LIMIT_YN")).alias("ql"),
         F.bool_or(flag("SELECTED_DRUG_YN")).alias("selected"))
-    ranked = F.when(F.col("tier").isNotNull(), F.struct(F.col("n"), (-F.col("tier").cast("bigint")).alias("neg")))
-    listing = per_tier.groupBy(*keys).agg(
-        F.max(ranked).alias("_mode"), F.min("tier").alias("tier_min"), F.max("tier").alias("tier_max"),
-        F.bool_or("pa").alias("pa"), F.bool_or("st").alias("st"), F.bool_or("ql").alias("ql"),
-        F.bool_or("selected").alias("selected"))
+    listing = _across_tiers(per_tier)
     limits = (formulary_ndc.where(F.col("QUANTITY_LIMIT_YN") == "Y").groupBy(*keys)
               .agg(F.max(trimmed_nonblank("QUANTITY_LIMIT_AMOUNT")).alias("ql_amount"),
                    F.max(trimmed_nonblank("QUANTITY_LIMIT_DAYS")).alias("ql_days")))
     packages = (formulary_ndc.select(*keys, "NDC").where(F.col("NDC").isNotNull()).distinct()
                 .groupBy(*keys).agg(F.count(F.lit(1)).alias("ndc_count")))
+    return _as_listings(listing.join(limits, keys, "left").join(packages, keys, "left"))
+
+
+def _across_tiers(per_tier: DataFrame, *more: F.Column) -> DataFrame:
+    """Listings from their rows per tier (with row count ``n``); ``_mode`` holds the tier of most rows."""
+    ranked = F.when(F.col("tier").isNotNull(), F.struct(F.col("n"), (-F.col("tier").cast("bigint")).alias("neg")))
+    return per_tier.groupBy("FORMULARY_ID", "RXCUI").agg(
+        F.max(ranked).alias("_mode"), F.min("tier").alias("tier_min"), F.max("tier").alias("tier_max"),
+        *[F.bool_or(c).alias(c) for c in ("pa", "st", "ql", "selected")], *more)
+
+
+def _as_listings(rows: DataFrame) -> DataFrame:
     mode = (-F.col("_mode.neg")).cast("int")
-    return (listing.join(limits, keys, "left").join(packages, keys, "left")
-            .select(F.col("FORMULARY_ID").alias("formulary_id"), F.col("RXCUI").alias("rxcui"),
-                    mode.alias("tier"), "tier_min", "tier_max", "pa", "st", "ql", "ql_amount", "ql_days",
-                    "selected", F.coalesce("ndc_count", F.lit(0)).cast("bigint").alias("ndc_count")))
+    return rows.select(F.col("FORMULARY_ID").alias("formulary_id"), F.col("RXCUI").alias("rxcui"),
+                       mode.alias("tier"), "tier_min", "tier_max", "pa", "st", "ql", "ql_amount", "ql_days",
+                       "selected", F.coalesce("ndc_count", F.lit(0)).cast("bigint").alias("ndc_count"))
+
+
+PACKAGE_KEYS = ("FORMULARY_ID", "RXCUI", "tier", "NDC")
+
+
+def package_counts(formulary_ndc: DataFrame) -> DataFrame:
+    """Rows, restrictions and limits per formulary, drug, tier and package: all that
+    listings need, in a form that can be added up."""
+    limited = F.col("QUANTITY_LIMIT_YN") == "Y"
+    return formulary_ndc.groupBy("FORMULARY_ID", "RXCUI", to_int("TIER_LEVEL_VALUE").alias("tier"), "NDC").agg(
+        F.count(F.lit(1)).alias("n"), F.bool_or(flag("PRIOR_AUTHORIZATION_YN")).alias("pa"),
+        F.bool_or(flag("STEP_THERAPY_YN")).alias("st"), F.bool_or(flag("QUANTITY_LIMIT_YN")).alias("ql"),
+        F.bool_or(flag("SELECTED_DRUG_YN")).alias("selected"),
+        F.max(F.when(limited, trimmed_nonblank("QUANTITY_LIMIT_AMOUNT"))).alias("ql_amount"),
+        F.max(F.when(limited, trimmed_nonblank("QUANTITY_LIMIT_DAYS"))).alias("ql_days"))
+
+
+def _merged(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(
+        F.sum("n").alias("n"), *[F.bool_or(c).alias(c) for c in ("pa", "st", "ql", "selected")],
+        *[F.max(c).alias(c) for c in ("ql_amount", "ql_days")])
+
+
+def merged_counts(counts: DataFrame, *more_keys: str) -> DataFrame:
+    """``package_counts`` of several sets of rows as those of all the rows together."""
+    return _merged(counts, *PACKAGE_KEYS, *more_keys)
+
+
+def listings_of_counts(counts: DataFrame) -> DataFrame:
+    """The ``formulary_drug`` listings of all rows that ``counts`` stands for."""
+    keys = ["FORMULARY_ID", "RXCUI"]
+    per_tier = _merged(counts, *keys, "tier")
+    packages = counts.groupBy(*keys).agg(F.count_distinct("NDC").alias("ndc_count"))
+    listing = _across_tiers(per_tier, *[F.max(c).alias(c) for c in ("ql_amount", "ql_days")])
+    return _as_listings(listing.join(packages, keys))
 
 
 def drug_dim(fd: DataFrame) -> DataFrame:
@@ -370,43 +412,89 @@ def county_plans(matched: DataFrame, geo: DataFrame, psa: DataFrame, pdim: DataF
             .select("fips", "name", "state", F.coalesce("plans", F.array().cast("array<int>")).alias("plans")))
 
 
+def listing_flags(formulary_ndc: DataFrame) -> DataFrame:
+    """The restrictions of each (formulary, drug) listing alone, for questions that need nothing else."""
+    return (formulary_ndc.where(F.col("RXCUI").isNotNull())
+            .groupBy(F.col("FORMULARY_ID").alias("formulary_id"), F.col("RXCUI").alias("rxcui"))
+            .agg(F.bool_or(flag("PRIOR_AUTHORIZATION_YN")).alias("pa"), F.bool_or(flag("STEP_THERAPY_YN")).alias("st"),
+                 F.bool_or(flag("QUANTITY_LIMIT_YN")).alias("ql")))
+
+
+# A county-by-formulary table of up to this many rows takes about 100 MB in every executor.
+MOST_BROADCAST_ROWS = 2_000_000
+
+
+def eligible_plan_counts(fd: DataFrame, pdim: DataFrame, pairs: DataFrame, plan_types=DEFAULT_PLAN_TYPES) -> DataFrame:
+    """(fips, formulary_id, k): a county's plans of the given types by their formulary, which must have listings."""
+    eligible = (pdim.where(F.col("plan_type").isin(*plan_types)).select("plan_key", "formulary_id")
+                .join(fd.select("formulary_id").distinct(), "formulary_id", "left_semi"))
+    return pairs.join(eligible, "plan_key").groupBy("fips", "formulary_id").agg(F.count(F.lit(1)).alias("k"))
+
+
+def coverage_cells(fd: DataFrame, per_form: DataFrame, drug_set: DataFrame | None = None) -> DataFrame:
+    """(rxcui, fips, n_plans, covered, free): a county's eligible plans, those whose
+    formulary lists the drug, and those that list it without restrictions.
+
+    ``per_form`` comes from ``eligible_plan_counts``. With a ``drug_set`` each of its
+    drugs has a row for every county: it counts as listed by one more formulary, of
+    which each county has 0 plans. ``n_plans`` is null without one.
+
+    Listings are dealt out by drug. Each task then joins them to the county table and
+    sums complete cells, which are far fewer than the joined rows, without another
+    shuffle. That needs the county table in every task, so its size is checked; beyond
+    the limit Spark joins by shuffle and sums twice.
+    """
+    listings = fd.select("formulary_id", "rxcui", (~(F.col("pa") | F.col("st") | F.col("ql"))).alias("free"))
+    counties = per_form.select("formulary_id", "fips", "k", F.lit(None).cast("bigint").alias("n_plans")).checkpoint()
+    size = counties.count()
+    if drug_set is not None:
+        listings = listings.join(drug_set, "rxcui", "left_semi").unionByName(
+            drug_set.select(F.lit("").alias("formulary_id"), "rxcui", F.lit(False).alias("free")))
+        counties = counties.unionByName(counties.groupBy("fips").agg(F.sum("k").alias("n_plans")).select(
+            F.lit("").alias("formulary_id"), "fips", F.lit(0).cast("bigint").alias("k"), "n_plans"))
+    if size <= MOST_BROADCAST_ROWS:
+        # Few bytes go in but many rows come out: a given number of partitions keeps Spark from merging them.
+        tasks = int(fd.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        listings, counties = listings.repartition(tasks, "rxcui"), F.broadcast(counties)
+    return (listings.join(counties, "formulary_id").groupBy("rxcui", "fips")
+            .agg(F.max("n_plans").alias("n_plans"), F.sum("k").alias("covered"),
+                 F.sum(F.when(F.col("free"), F.col("k")).otherwise(F.lit(0))).alias("free")))
+
+
 def county_coverage(fd: DataFrame, pdim: DataFrame, pairs: DataFrame, drugs: DataFrame | None = None,
                     plan_types=DEFAULT_PLAN_TYPES) -> DataFrame:
     """Per drug and county: eligible plans and the share whose formulary lists the
     drug (covered) or lists it with no PA, ST or QL (unrestricted).
 
-    Plans are first counted per (county, formulary), so the large listing table
-    is joined to a county-by-formulary table instead of to every plan. Counties
-    with no eligible plan are omitted; (drug, county) pairs without a hit get 0.
+    Counties with no eligible plan are omitted; (drug, county) pairs without a hit get 0.
     """
-    listed = fd.select("formulary_id").distinct()
-    eligible = (pdim.where(F.col("plan_type").isin(*plan_types))
-                .select("plan_key", "formulary_id").join(listed, "formulary_id", "left_semi"))
-    county_plan = pairs.join(eligible, "plan_key")
-    totals = county_plan.groupBy("fips").agg(F.count(F.lit(1)).alias("n_plans"))
-    per_form = county_plan.groupBy("fips", "formulary_id").agg(F.count(F.lit(1)).alias("k"))
-    listings = fd.select("formulary_id", "rxcui", (~(F.col("pa") | F.col("st") | F.col("ql"))).alias("free"))
-    if drugs is None:
-        drug_set = fd.select("rxcui").where(F.col("rxcui").isNotNull()).distinct()
-    else:
-        drug_set = drugs.select("rxcui").distinct()
-        listings = listings.join(drug_set, "rxcui", "left_semi")
-    # Both sides grow with the formularies: Spark picks the join by measured size.
-    # Contributions are summed in the tasks before (drug, county) rows are shuffled.
-    hits = listings.join(per_form, "formulary_id").select(
-        "rxcui", "fips", F.lit(None).cast("bigint").alias("n_plans"), F.col("k").alias("c"),
-        F.when(F.col("free"), F.col("k")).otherwise(F.lit(0)).alias("u"))
-    # Every drug of the set is reported for every county with eligible plans;
-    # the county side is one row per county, bounded by geography. Zero rows
-    # and hits meet in one aggregation (one shuffle, combined map-side)
-    # instead of a join of two shuffled sides.
-    zeros = drug_set.crossJoin(F.broadcast(totals)).select(
-        "rxcui", "fips", F.col("n_plans").cast("bigint").alias("n_plans"), F.lit(0).cast("bigint").alias("c"),
-        F.lit(0).cast("bigint").alias("u"))
-    cells = zeros.unionByName(hits).groupBy("rxcui", "fips").agg(
-        F.max("n_plans").alias("n_plans"), F.sum("c").alias("c"), F.sum("u").alias("u"))
-    return cells.select("rxcui", "fips", "n_plans", pct_half_up("c", "n_plans").alias("covered_pct"),
-                        pct_half_up("u", "n_plans").alias("unrestricted_pct"))
+    wanted = (fd if drugs is None else drugs).select("rxcui").where(F.col("rxcui").isNotNull()).distinct()
+    cells = coverage_cells(fd, eligible_plan_counts(fd, pdim, pairs, plan_types), wanted)
+    return cells.select("rxcui", "fips", "n_plans", pct_half_up("covered", "n_plans").alias("covered_pct"),
+                        pct_half_up("free", "n_plans").alias("unrestricted_pct"))
+
+
+def population_reach(fd: DataFrame, pdim: DataFrame, pairs: DataFrame, population: DataFrame,
+                     plan_types=DEFAULT_PLAN_TYPES) -> DataFrame:
+    """Per drug, the people of 65 and over in counties where an eligible plan lists it,
+    and where one lists it without restrictions, and the share of a county's eligible
+    plans that list it, averaged over counties with their older people as weight.
+
+    Counties without eligible plans or older people play no part.
+    """
+    people = population.where(F.col("pop65") > 0).select("fips", "pop65")
+    per_form = eligible_plan_counts(fd, pdim, pairs, plan_types).join(people.select("fips"), "fips", "left_semi")
+    counties = per_form.groupBy("fips").agg(F.sum("k").alias("n_plans")).join(people, "fips")
+    cells = coverage_cells(fd, per_form).drop("n_plans").join(counties, "fips")
+    total = counties.select(F.sum("pop65")).scalar()
+    reach = cells.groupBy("rxcui").agg(
+        F.sum("pop65").alias("covered"), F.sum(F.when(F.col("free") > 0, F.col("pop65"))).alias("free"),
+        F.sum(F.col("pop65") * F.col("covered") / F.col("n_plans")).alias("weighted"))
+    drugs = fd.select("rxcui").where(F.col("rxcui").isNotNull()).distinct()
+    return drugs.join(reach, "rxcui", "left").select(
+        "rxcui", F.coalesce("covered", F.lit(0)).cast("bigint").alias("pop65_covered"),
+        F.coalesce("free", F.lit(0)).cast("bigint").alias("pop65_unrestricted"),
+        (F.coalesce("weighted", F.lit(0.0)) / total).alias("mean_share"))
 
 
 # ---------------------------------------------------------- market summaries

@@ -68,6 +68,46 @@ def plan_docs(pdim: DataFrame, bene_cost: DataFrame, named_excl: DataFrame) -> D
                     F.coalesce("excluded", F.array().cast(excl_type)).alias("excluded")))
 
 
+INDICATIONS = "array<struct<contract_plan:string,rxcui:string,drug_name:string,disease:string>>"
+INSULIN = "array<struct<tier:int,days:int,copay:array<double>,coin:array<double>>>"
+
+
+def _or_empty(column: str, kind: str) -> F.Column:
+    return F.coalesce(column, F.array().cast(kind)).alias(column)
+
+
+def _indications_by(named_indications: DataFrame, key: str) -> DataFrame:
+    row = F.struct("contract_plan", "rxcui", "drug_name", "disease")
+    return named_indications.groupBy(key).agg(F.collect_list(row).alias("indications"))
+
+
+def drug_benefits(dindex: DataFrame, named_indications: DataFrame) -> DataFrame:
+    """Per drug (rxcui), ``indications``: the diseases that some plans bind its coverage to."""
+    return (dindex.select("rxcui").join(_indications_by(named_indications, "rxcui"), "rxcui", "left")
+            .select("rxcui", _or_empty("indications", INDICATIONS)))
+
+
+def plan_benefits(pdim: DataFrame, insulin_cost: DataFrame, named_indications: DataFrame) -> DataFrame:
+    """Per plan segment (plan_key), ``insulin``: its cost rows with copays and shares of
+    the four channels, and ``indications``: those of its contract and plan."""
+    cost = F.struct(to_int("TIER").alias("tier"), to_int("DAYS_SUPPLY").alias("days"),
+                    *[F.array(*[to_number(f"{kind}_AMT_{sfx}_INSLN") for _, sfx in CHANNELS]).alias(name)
+                      for name, kind in (("copay", "COPAY"), ("coin", "COIN"))])
+    insulin = insulin_cost.groupBy(plan_key().alias("plan_key")).agg(F.collect_list(cost).alias("insulin"))
+    plans = pdim.select("plan_key", F.concat("contract_id", F.lit("_"), "plan_id").alias("contract_plan"))
+    return (plans.join(insulin, "plan_key", "left").join(_indications_by(named_indications, "contract_plan"), "contract_plan", "left")
+            .select("plan_key", _or_empty("insulin", INSULIN), _or_empty("indications", INDICATIONS)))
+
+
+def benefit_docs(pdim: DataFrame, dindex: DataFrame, insulin_cost: DataFrame, named_indications: DataFrame) -> DataFrame:
+    """The benefits of every plan and every drug as one table of documents (kind, id, insulin, indications)."""
+    plans = plan_benefits(pdim, insulin_cost, named_indications).select(
+        F.lit("plan").alias("kind"), F.col("plan_key").alias("id"), "insulin", "indications")
+    drugs = drug_benefits(dindex, named_indications).select(
+        F.lit("drug").alias("kind"), F.col("rxcui").alias("id"), F.array().cast(INSULIN).alias("insulin"), "indications")
+    return plans.unionByName(drugs)
+
+
 def formulary_docs(listing: DataFrame) -> DataFrame:
     """Per formulary: its listings sorted by drug name, then id."""
     rows = listing.groupBy("formulary_id").agg(F.sort_array(F.collect_list(F.struct(

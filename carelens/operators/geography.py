@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.exprs import mac_for_state, round_even, safe_div
 from carelens.functions.ranking import pool_pct_rank
+from carelens.operators import proximity
 
 METRO = "Metropolitan Statistical Area"
 
@@ -94,18 +95,29 @@ def national_ranks(df: DataFrame, outputs: dict[str, str]) -> DataFrame:
     return df
 
 
-def screen_score(units: DataFrame) -> DataFrame:
-    """Score units 0-100: high older population, vulnerability and Advantage share,
-    low provider supply, each as a national average-tie percentile rank."""
+def screen_parts(units: DataFrame) -> DataFrame:
+    """``units`` with retina_per_10k_65 and the national percentile ranks that the screening score adds up."""
     df = units.withColumn(
         "retina_per_10k_65",
         round_even(safe_div(F.lit(10000.0) * F.col("retina_providers"), F.col("pop65")), 3))
-    df = national_ranks(df, dict(SCREEN_PARTS))
-    total = F.col("_p_pop65") + F.col("_p_svi") + F.col("_p_ma") + (F.lit(1.0) - F.col("_p_supply"))
-    return df.select(
+    return national_ranks(df, dict(SCREEN_PARTS))
+
+
+def weighted_screen(weights=(1, 1, 1, 1)) -> F.Column:
+    """Score 0-100 from ``screen_parts``: high older population, vulnerability and
+    Advantage share, low provider supply, with the given weights (numbers or columns)."""
+    w = [x if isinstance(x, F.Column) else F.lit(x) for x in weights]
+    parts = [F.col("_p_pop65"), F.col("_p_svi"), F.col("_p_ma"), F.lit(1.0) - F.col("_p_supply")]
+    total = w[0] * parts[0] + w[1] * parts[1] + w[2] * parts[2] + w[3] * parts[3]
+    return round_even(F.lit(100.0) * total / (w[0] + w[1] + w[2] + w[3]), 1)
+
+
+def screen_score(units: DataFrame) -> DataFrame:
+    """Score units 0-100: high older population, vulnerability and Advantage share,
+    low provider supply, each as a national average-tie percentile rank."""
+    return screen_parts(units).select(
         "unit_id", "unit_type", "unit_name", "mac", "state", "pop65", "medicare_benes", "retina_providers",
-        "svi", "ma_pct", "rucc", "retina_per_10k_65",
-        round_even(F.lit(100.0) * total / F.lit(4.0), 1).alias("screen_score"))
+        "svi", "ma_pct", "rucc", "retina_per_10k_65", weighted_screen().alias("screen_score"))
 
 
 def county_screen(units: DataFrame, metrics: DataFrame, scores: DataFrame) -> DataFrame:
@@ -127,3 +139,33 @@ def attach_by_zip(rows: DataFrame, zips: DataFrame) -> DataFrame:
     The ZIP table is bounded by the national list of ZIP areas (about 33,000).
     """
     return rows.join(F.broadcast(zips), rows["zip5"] == zips["zcta"]).drop("zcta")
+
+
+def nearest_specialists(counties: DataFrame, supply: DataFrame, k: int = 3) -> DataFrame:
+    """Per county, the ``k`` nearest counties with ophthalmologists, itself included:
+    fips, rank, target_fips, distance_km, retina_providers."""
+    placed = proximity.on_globe(counties.select(F.col("fips").alias("id"), "lat", "lon")).checkpoint()
+    targets = placed.join(supply, F.col("id") == F.col("fips")).drop("fips")
+    return proximity.nearest(placed, targets, k).select(
+        F.col("a.id").alias("fips"), F.col("rank").cast("int").alias("rank"), F.col("b.id").alias("target_fips"),
+        F.col("km").alias("distance_km"), F.col("b.retina_providers").alias("retina_providers"))
+
+
+def catchment_access(counties: DataFrame, supply: DataFrame, population: DataFrame, reach_km: float = 80.0) -> DataFrame:
+    """Per county, the ophthalmologists within ``reach_km`` and how many there are for
+    10,000 older people, when each county's are shared by all older people within their
+    reach: fips, n_providers, access_per_10k_65.
+    """
+    people = F.greatest(F.coalesce("pop65", F.lit(0)), F.lit(0)).cast("bigint")
+    placed = proximity.on_globe(
+        counties.select("fips", "lat", "lon").join(supply, "fips", "left").join(population.select("fips", "pop65"), "fips", "left")
+        .select(F.col("fips").alias("id"), "lat", "lon", F.coalesce("retina_providers", F.lit(0)).cast("bigint").alias("supply"),
+                people.alias("people"))).checkpoint()
+    near = proximity.pairs_within(placed.where("supply > 0"), placed, reach_km).checkpoint()
+    ratios = (near.groupBy(F.col("a.id").alias("id"), F.col("a.supply").alias("supply")).agg(F.sum("b.people").alias("sharing"))
+              .select("id", safe_div("supply", "sharing").alias("ratio")))
+    reached = (near.join(ratios, F.col("a.id") == ratios["id"]).groupBy(F.col("b.id").alias("fips"))
+               .agg(F.sum("a.supply").alias("n_providers"), F.sum("ratio").alias("ratio")))
+    return placed.join(reached, F.col("id") == F.col("fips"), "left").select(
+        F.col("id").alias("fips"), F.coalesce("n_providers", F.lit(0)).cast("bigint").alias("n_providers"),
+        (10000 * F.coalesce("ratio", F.lit(0.0))).alias("access_per_10k_65"))

@@ -114,3 +114,45 @@ def match_counties(geo: DataFrame, census: DataFrame) -> DataFrame:
     m = probe(m, stripped, "stripped", "f3")
     m = probe(m, nospace, "nospace", "f4")
     return m.select("county_code", F.coalesce("f1", "f2", "f3", "f4").alias("fips"))
+
+
+MOST_TYPING_ERRORS = 2
+
+
+def _shortened(names: F.Column) -> F.Column:
+    """The texts of an array and all texts with one character less."""
+    without = lambda name: F.transform(F.sequence(F.lit(1), F.greatest(F.length(name), F.lit(1))), lambda at: F.concat(
+        F.substring(name, F.lit(1), at - 1), F.substring(name, at + 1, F.length(name))))
+    return F.array_distinct(F.concat(names, F.flatten(F.transform(names, without))))
+
+
+def _deletion_keys(name: str) -> F.Column:
+    keys = F.array(name)
+    for _ in range(MOST_TYPING_ERRORS):
+        keys = _shortened(keys)
+    return keys
+
+
+def repair_counties(geo: DataFrame, census: DataFrame) -> DataFrame:
+    """``match_counties`` with suggestions for names that it cannot match: county_code,
+    fips, distance (0 for its matches; null with fips where no name is near enough).
+
+    A suggestion is the county of the same state whose name, without designator and
+    spaces, takes the fewest typing errors, two at most; ties go to the smaller fips. Two
+    such names have a text in common once up to two characters are left out of each, so
+    an equality join on those texts finds them.
+    """
+    matched = match_counties(geo, census)
+    key = lambda column: F.regexp_replace(strip_designator(normalize_name(column)), " ", "")
+    open_ = (matched.where(F.col("fips").isNull()).select("county_code")
+             .join(geo.select(F.col("COUNTY_CODE").alias("county_code"), state_code("STATENAME").alias("state"), key("COUNTY").alias("name")),
+                   "county_code").where(F.col("state").isNotNull()).distinct())
+    known = census.select(F.trim("STATE").alias("state"), F.concat("STATEFP", "COUNTYFP").alias("fips"), key("COUNTYNAME").alias("known"))
+    distance = F.levenshtein("name", "known")
+    near = (open_.withColumn("key", F.explode(_deletion_keys("name")))
+            .join(known.withColumn("key", F.explode(_deletion_keys("known"))), ["state", "key"])
+            .where(distance <= MOST_TYPING_ERRORS).groupBy("county_code")
+            .agg(F.min(F.struct(distance.alias("distance"), "fips")).alias("best")))
+    return (matched.join(near, "county_code", "left")
+            .select("county_code", F.coalesce("fips", "best.fips").alias("fips"),
+                    F.when(F.col("fips").isNotNull(), F.lit(0)).otherwise(F.col("best.distance")).alias("distance")))

@@ -10,9 +10,12 @@ loses nothing and bounds the candidates per pool to
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.operators import geography
+
 PICK = "struct<unit_id:string,unit_type:string,mac:string,screen_score:double>"
 
 
@@ -75,3 +78,66 @@ def selection_failures(picks: DataFrame, n: int) -> DataFrame:
     """Rows describing a failed selection (short list or unmet quota); empty when fine."""
     return picks.agg(F.count(F.lit(1)).alias("picked"), F.min(F.col("_ok").cast("int")).alias("ok")).where(
         (F.col("picked") < n) | (F.coalesce(F.col("ok"), F.lit(0)) == 0))
+
+
+WEIGHTS = (1, 2, 3)
+
+
+def focus_stability(units: DataFrame, n: int = 10, min_cbsa: int = 4, min_rural: int = 3, min_macs: int = 4) -> DataFrame:
+    """How often each unit is picked when the parts of the screening score get weights of
+    1, 2 or 3 in all 81 combinations: unit_id, n_picked, n_weightings.
+
+    All weightings are scored and picked side by side, one pool each; those under which
+    the quotas cannot be met are left out of both counts.
+    """
+    names = [f"w{i}" for i in range(4)]
+    scored = geography.screen_parts(units)
+    for name in names:
+        scored = scored.withColumn(name, F.explode(F.array(*[F.lit(w) for w in WEIGHTS])))
+    scored = scored.withColumn("screen_score", geography.weighted_screen([F.col(name) for name in names]))
+    picks = select_focus_units(scored, n, min_cbsa, min_rural, min_macs, pool=names).where("_ok").checkpoint()
+    return picks.groupBy("unit_id").agg(F.count(F.lit(1)).alias("n_picked")).withColumn(
+        "n_weightings", picks.select(F.count_distinct(*names)).scalar())
+
+
+def best_focus_units(scored: DataFrame, n: int = 10, min_cbsa: int = 4, min_rural: int = 3,
+                     min_macs: int = 4) -> DataFrame:
+    """The ``n`` units with the largest total score that the quotas allow; no rows when
+    no set of units meets them. Ties go to the set whose sorted unit_ids come first.
+
+    Only the top ``n`` units of each (unit_type, mac) group can be in the best set, as any
+    other could be swapped for one of them. Units are then taken or left one by one,
+    jurisdiction after jurisdiction, and of all choices that have used the quotas alike the
+    best is kept: a few thousand states over a few hundred units, whatever the scores.
+    """
+    kind = "pick_order int, unit_id string, unit_type string, mac string, screen_score double"
+
+    def choose(units: pd.DataFrame) -> pd.DataFrame:
+        units = units.astype(object).where(units.notna(), None).sort_values("mac", key=lambda m: m.map(lambda v: v or ""))
+        # State: picked, metro areas, counties and jurisdictions so far (up to their quotas), whether this one has a pick.
+        best, here = {(0, 0, 0, 0, False): (0, ())}, None
+        for unit in units.itertuples():
+            if unit.mac != here:
+                here, fresh = unit.mac, {}
+                for state, choice in best.items():
+                    _keep(fresh, (*state[:4], False), choice)
+                best = fresh
+            tenths = round(unit.screen_score * 10)
+            for (picked, cbsa, rural, macs, used), (total, ids) in list(best.items()):
+                if picked < n:
+                    new_mac = unit.mac is not None and not used
+                    state = (picked + 1, min(min_cbsa, cbsa + (unit.unit_type == "cbsa")),
+                             min(min_rural, rural + (unit.unit_type == "county")), min(min_macs, macs + new_mac), unit.mac is not None)
+                    _keep(best, state, (total - tenths, tuple(sorted((*ids, unit.unit_id)))))
+        full = [choice for state, choice in best.items() if state[:4] == (n, min_cbsa, min_rural, min_macs)]
+        chosen = units[units["unit_id"].isin(min(full)[1] if full else ())].sort_values(
+            ["screen_score", "unit_id"], ascending=[False, True])
+        return chosen[["unit_id", "unit_type", "mac", "screen_score"]].assign(pick_order=range(1, len(chosen) + 1))
+
+    return candidates(scored, n).select("unit_id", "unit_type", "mac", "screen_score").groupBy().applyInPandas(choose, kind)
+
+
+def _keep(best: dict, state: tuple, choice: tuple) -> None:
+    """Keep the smaller (negative total, sorted ids) of a state."""
+    if state not in best or choice < best[state]:
+        best[state] = choice

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators import cleaning, deepdive, geography, quality, scoring, selection
+from carelens.operators import cleaning, deepdive, geography, quality, regions, scoring, selection
 from carelens.plans.model import AccessModel
 from carelens.session import job_dir
 from carelens.sources import staging
@@ -247,3 +247,36 @@ def export_score_map(spark: SparkSession, data_dir: str) -> DataFrame:
                  .select("fips", F.col("screen_score").alias("score"),
                          F.coalesce("_sel", F.lit(False)).alias("selected")))
     return staging.stored_documents(spark, score_map, os.path.join(job_dir(spark, "export_score_map"), "map"))
+
+
+def nearest_specialists(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Per county, the nearest counties with ophthalmologists and their distance."""
+    m = _m(spark, data_dir)
+    return geography.nearest_specialists(m.counties, m.providers_per_county, k)
+
+
+def catchment_access(spark: SparkSession, data_dir: str, reach_km: float = 80.0) -> DataFrame:
+    """Per county, access to ophthalmologists across county borders."""
+    m = _m(spark, data_dir)
+    return geography.catchment_access(m.counties, m.providers_per_county, cleaning.population_latest(m.indicators), reach_km)
+
+
+def underserved_regions(spark: SparkSession, data_dir: str, min_score: float = 60.0) -> DataFrame:
+    """Connected regions of underserved counties with their older population."""
+    m = _m(spark, data_dir)
+    return regions.underserved_regions(m.county_screen, m.table("zcta_county"), min_score)
+
+
+def best_focus_units(spark: SparkSession, data_dir: str, n: int = 10, min_cbsa: int = 4, min_rural: int = 3,
+                     min_macs: int = 4) -> DataFrame:
+    """The focus units with the highest total score that the quotas allow; raises
+    ``GateFailed`` when no set of units meets them."""
+    picks = selection.best_focus_units(_m(spark, data_dir).screen, n, min_cbsa, min_rural, min_macs).checkpoint()
+    if picks.isEmpty():
+        raise quality.GateFailed("no set of focus units meets the quotas")
+    return picks
+
+
+def focus_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each unit is picked under 81 weightings of the screening score."""
+    return selection.focus_stability(_m(spark, data_dir).unit_metrics, **SELECTION_DEFAULTS)

@@ -55,19 +55,33 @@ def export_formulary_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stored_documents(spark, docs, os.path.join(job_dir(spark, "export_formulary_docs"), "formularies"))
 
 
-def export_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def _metadata(m: CoverageModel, vintage: str, contract_year: str) -> DataFrame:
+    return documents.metadata_doc(m.plan_dim, m.formulary_ndc, m.universe, vintage, contract_year)
+
+
+def export_summary(spark: SparkSession, data_dir: str, vintage: str = "2026-05-31",
+                   contract_year: str = "2026") -> DataFrame:
+    """Write the overview and, beside it, the metadata document; returns the overview."""
     m = CoverageModel(spark, data_dir)
+    out = job_dir(spark, "export_summary")
+    staging.write_json(_metadata(m, vintage, contract_year), os.path.join(out, "metadata"))
     doc = documents.summary_doc(m.plan_dim, m.formulary_ndc, m.drug_index, m.formulary_drug, m.excluded)
-    return staging.stored_documents(spark, doc, os.path.join(job_dir(spark, "export_summary"), "summary"))
+    return staging.stored_documents(spark, doc, os.path.join(out, "summary"))
 
 
 def export_metadata(spark: SparkSession, data_dir: str, vintage: str = "2026-05-31",
                     contract_year: str = "2026") -> DataFrame:
-    m = CoverageModel(spark, data_dir)
-    doc = documents.metadata_doc(m.plan_dim, m.formulary_ndc, m.universe, vintage, contract_year)
+    doc = _metadata(CoverageModel(spark, data_dir), vintage, contract_year)
     return staging.stored_documents(spark, doc, os.path.join(job_dir(spark, "export_metadata"), "metadata"))
 
 
+def export_benefit_docs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insulin costs and disease-bound coverage, one document per plan and per drug."""
+    m = CoverageModel(spark, data_dir)
+    docs = documents.benefit_docs(m.plan_dim, m.drug_index, m.table("insulin_cost"), m.named_indications)
+    return staging.stored_documents(spark, docs, os.path.join(job_dir(spark, "export_benefit_docs"), "benefits"))
+
+
 def stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store plan_info and formulary_ndc as stage tables, reload them and compare."""
     m = CoverageModel(spark, data_dir)

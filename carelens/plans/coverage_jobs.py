@@ -7,11 +7,16 @@ dashboard would use.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators import coverage, explore, matching, prices, quality
+from carelens.functions.exprs import contract_plan
+from carelens.operators import cleaning, coverage, drug_sets, explore, matching, name_search, prices, quality
 from carelens.plans.model import CoverageModel
+from carelens.session import job_dir
+from carelens.sources import staging
 from carelens.sources.extracts import scan_concepts as _scan_concepts
 
 
@@ -84,8 +89,7 @@ def county_plans(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage and unrestricted-coverage shares for every listed drug in every county."""
     m = _m(spark, data_dir)
-    pairs = coverage.county_plan_pairs(m.matched_counties, m.service_area)
-    return coverage.county_coverage(m.formulary_drug, m.plan_dim, pairs)
+    return coverage.county_coverage(coverage.listing_flags(m.formulary_ndc), m.plan_dim, m.county_plan_pairs)
 
 
 def tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,8 +182,9 @@ def check_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match rates of drug names and county codes; raises ``GateFailed`` when one is below its minimum."""
     m = _m(spark, data_dir)
-    return quality.check_match_rate(m.names, m.matched_counties)
+    return quality.enforce(quality.check_match_rate(m.names, m.matched_counties), ~F.col("passed"), "match rate below minimum")
 
 
 def orphan_formularies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +223,7 @@ def plan_type_restrictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_plan_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per county and plan type, the plans serving it and their sponsors."""
     m = _m(spark, data_dir)
-    return coverage.county_plan_choice(coverage.county_plan_pairs(m.matched_counties, m.service_area), m.plan_dim)
+    return coverage.county_plan_choice(m.county_plan_pairs, m.plan_dim)
 
 
 def insulin_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,10 +234,7 @@ def insulin_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def named_indications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drugs that a contract and plan cover only for certain diseases."""
-    m = _m(spark, data_dir)
-    indications = m.table("indication_coverage")
-    names = matching.resolve_names(indications.select(F.col("RXCUI").alias("rxcui")).distinct(), m.concepts)
-    return coverage.named_indications(indications, names, m.plan_dim)
+    return _m(spark, data_dir).named_indications
 
 
 def drug_restriction_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,5 +253,36 @@ def plan_finder(spark: SparkSession, data_dir: str, drugs: list[str] | None = No
     m = _m(spark, data_dir)
     wanted = (m.drug_dim.where("selected") if drugs is None
               else spark.createDataFrame([(d,) for d in drugs], "rxcui string"))
-    pairs = coverage.county_plan_pairs(m.matched_counties, m.service_area)
-    return explore.plan_finder(m.formulary_drug, m.plan_dim, pairs, wanted, k)
+    return explore.plan_finder(m.formulary_drug, m.plan_dim, m.county_plan_pairs, wanted, k)
+
+
+def population_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drug, the older people living where some plan covers it, with and without restrictions."""
+    m = _m(spark, data_dir)
+    population = cleaning.population_latest(m.table("county_indicators"))
+    return coverage.population_reach(coverage.listing_flags(m.formulary_ndc), m.plan_dim, m.county_plan_pairs, population)
+
+
+def bulk_drug_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drugs found by every ingredient and brand name of the concept table, searched for all at once."""
+    m = _m(spark, data_dir)
+    names = m.concepts.where(F.col("TTY").isin("IN", "BN")).select(F.lower(F.trim("STR")).alias("q"))
+    return name_search.search_many_drugs(m.drug_index, names)
+
+
+def fewest_plans(spark: SparkSession, data_dir: str, drugs: list[str] | None = None) -> DataFrame:
+    """Per county, a short list of plans that together cover a list of drugs (default: all)."""
+    m = _m(spark, data_dir)
+    wanted = None if drugs is None else spark.createDataFrame([(d,) for d in drugs], "rxcui string")
+    return drug_sets.fewest_plans(coverage.listing_flags(m.formulary_ndc), m.plan_dim, m.county_plan_pairs, wanted)
+
+
+def exclusion_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Excluded drugs that the plans of any two states share, from one stored summary per contract and plan."""
+    m = _m(spark, data_dir)
+    path = os.path.join(job_dir(spark, "exclusion_overlap"), "sketches")
+    staging.write_table(drug_sets.exclusion_sketches(m.excluded), path)
+    states = (coverage.plan_states(m.service_area, m.geo).join(m.plan_dim, "plan_key")
+              .select(F.explode("states").alias("group"), contract_plan("contract_id", "plan_id").alias("contract_plan")))
+    overlap = drug_sets.exclusion_overlap(staging.read_table(spark, path), states)
+    return overlap.select(F.col("group_a").alias("state_a"), F.col("group_b").alias("state_b"), "n_either", "n_shared")

@@ -27,6 +27,7 @@ from carelens.sources.extracts import (COVERAGE_LAYOUTS, EXTRACT_LAYOUTS, column
 
 STAGES = ("load", "resolve", "transform", "aggregate", "export")
 EXTRA_SOURCES = ("census_counties", "concepts")
+BENEFIT_SOURCES = ("insulin_cost", "indication_coverage")
 # Row-count bounds per extract; wide by default, set them to suit the scale.
 DEFAULT_LOAD_BOUNDS = {name: (1, 10**12) for name in COVERAGE_LAYOUTS}
 
@@ -35,11 +36,14 @@ class CoverageBuild:
     """One coverage build from ``data_dir`` into ``out_dir``.
 
     With ``text_dir`` the extracts are read from their delivered text files there.
+    ``listing_bounds`` are inclusive limits of the listed formularies and drugs; the
+    defaults suit the whole country's extracts.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str, bounds: dict | None = None,
                  name_min: float = quality.NAME_MIN_RATE, county_min: float = quality.COUNTY_MIN_RATE,
-                 text_dir: str | None = None, vintage: str = "2026-05-31", contract_year: str = "2026"):
+                 text_dir: str | None = None, vintage: str = "2026-05-31", contract_year: str = "2026",
+                 listing_bounds: dict[str, tuple[int, int]] = quality.DEFAULT_LISTING_BOUNDS):
         self.spark = spark
         self.data_dir = data_dir
         self.out_dir = out_dir
@@ -48,8 +52,9 @@ class CoverageBuild:
         self.county_min = county_min
         self.text_dir = text_dir
         self.vintage, self.contract_year = vintage, contract_year
+        self.listing_bounds = listing_bounds
         self.digest = staging.settings_digest(data_dir, sorted(self.bounds.items()), name_min, county_min, text_dir,
-                                              vintage, contract_year)
+                                              vintage, contract_year, sorted(listing_bounds.items()))
 
     # ------------------------------------------------------------ helpers
 
@@ -105,6 +110,9 @@ class CoverageBuild:
                   for name, cols in COVERAGE_LAYOUTS.items()}
         for name in EXTRA_SOURCES:
             tables[name] = staging.read_table(self.spark, os.path.join(self.data_dir, f"{name}.parquet"))
+        for name in BENEFIT_SOURCES:
+            tables[name] = (read_text_extract(self.spark, self.text_dir, name) if self.text_dir
+                            else read_with_layout(self.spark, self.data_dir, name, EXTRACT_LAYOUTS[name]))
         counts = self._write("load", tables)
         rows = []
         for name in COVERAGE_LAYOUTS:
@@ -140,6 +148,7 @@ class CoverageBuild:
         self._begin("transform")
         m = self._model()
         enforce(quality.check_dependency(m.plan_info), F.lit(True), "plan segment with two formularies")
+        enforce(quality.check_bounds({}, m.formulary_ndc, self.listing_bounds), ~F.col("ok"), "listed formularies or drugs out of bounds")
         n = self._write("transform", {"plan_dim": m.plan_dim, "plan_county": m.service_area,
                                       "formulary_drug": m.formulary_drug})
         fd = self.stored("transform", "formulary_drug")
@@ -204,11 +213,13 @@ class CoverageBuild:
         for name, cols in (("drugs_index", documents.DRUG_INDEX_COLS), ("plans_index", documents.PLAN_INDEX_COLS)):
             self.spark.createDataFrame([(",".join(cols),)], "cols string").coalesce(1).write.mode(
                 "overwrite").text(os.path.join(out, name, "cols"))
-        named = m.named_exclusions
-        n["drug_docs"] = staging.write_json(documents.drug_docs(dindex, vectors, m.formulary_drug, named),
-                                            os.path.join(out, "drugs"))
-        n["plan_docs"] = staging.write_json(documents.plan_docs(m.plan_dim, m.bene_cost, named),
-                                            os.path.join(out, "plans"))
+        named, indications = m.named_exclusions, m.named_indications
+        drug_docs = documents.drug_docs(dindex, vectors, m.formulary_drug, named).join(
+            documents.drug_benefits(dindex, indications), "rxcui")
+        plan_docs = documents.plan_docs(m.plan_dim, m.bene_cost, named).join(
+            documents.plan_benefits(m.plan_dim, m.table("insulin_cost"), indications), "plan_key")
+        n["drug_docs"] = staging.write_json(drug_docs, os.path.join(out, "drugs"))
+        n["plan_docs"] = staging.write_json(plan_docs, os.path.join(out, "plans"))
         n["formulary_docs"] = staging.write_json(documents.formulary_docs(m.formulary_listing),
                                                  os.path.join(out, "formularies"))
         n["counties"] = staging.write_json(counties, os.path.join(out, "counties"))
@@ -262,8 +273,9 @@ def load_text_extracts(spark: SparkSession, text_dir: str, out_dir: str) -> Data
 # ------------------------------------------------------------ query entry points
 
 
-def _build(spark: SparkSession, data_dir: str, job: str, run_id: str | None = None) -> CoverageBuild:
-    return CoverageBuild(spark, data_dir, job_dir(spark, job, run_id))
+def _build(spark: SparkSession, data_dir: str, job: str, run_id: str | None = None, **options) -> CoverageBuild:
+    """``options`` are those of ``CoverageBuild``."""
+    return CoverageBuild(spark, data_dir, job_dir(spark, job, run_id), **options)
 
 
 def coverage_load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,27 +290,27 @@ def coverage_resolve_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return b.resolve()
 
 
-def coverage_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _build(spark, data_dir, "coverage_transform")
+def coverage_transform(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    b = _build(spark, data_dir, "coverage_transform", **options)
     b.run_stages(stop_after="resolve")
     return b.transform()
 
 
-def coverage_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _build(spark, data_dir, "coverage_aggregate")
+def coverage_aggregate(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    b = _build(spark, data_dir, "coverage_aggregate", **options)
     b.run_stages(stop_after="transform")
     return b.aggregate()
 
 
-def coverage_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    b = _build(spark, data_dir, "coverage_export")
+def coverage_export(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    b = _build(spark, data_dir, "coverage_export", **options)
     b.run_stages(stop_after="aggregate")
     return b.export()
 
 
-def coverage_build_all(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+def coverage_build_all(spark: SparkSession, data_dir: str, run_id: str | None = None, **options) -> DataFrame:
     """The whole build; the ``run_id`` of a stopped run resumes it."""
-    return _build(spark, data_dir, "coverage_build", run_id).run_all()
+    return _build(spark, data_dir, "coverage_build", run_id, **options).run_all()
 
 
 __all__ = ["CoverageBuild", "GateFailed", "STAGES", "coverage_load_raw", "coverage_resolve_ids",

@@ -132,6 +132,12 @@ class CoverageModel(Extracts):
     def named_exclusions(self) -> DataFrame:
         return coverage.named_exclusions(self.clean_exclusions, self.names, self.plan_dim)
 
+    @cached_property
+    def named_indications(self) -> DataFrame:
+        indications = self.table("indication_coverage")
+        names = matching.resolve_names(indications.select(F.col("RXCUI").alias("rxcui")).distinct(), self.concepts)
+        return coverage.named_indications(indications, names, self.plan_dim)
+
     @cached_property
     def formulary_listing(self) -> DataFrame:
         return coverage.formulary_listing(self.formulary_drug, self.names)
@@ -141,6 +147,11 @@ class CoverageModel(Extracts):
         return coverage.county_plans(self.matched_counties, self.geo, self.service_area, self.plan_dim,
                                      self.plan_ords)
 
+    @cached_property
+    def county_plan_pairs(self) -> DataFrame:
+        """Distinct (fips, plan_key)."""
+        return coverage.county_plan_pairs(self.matched_counties, self.service_area)
+
     @cached_property
     def cost_sharing(self) -> DataFrame:
         return coverage.cost_sharing(self.bene_cost)

@@ -29,7 +29,7 @@ SELECT (SELECT count(*) FROM plan_dim) AS n_plans, (SELECT count(*) FROM service
           SELECT 1 FROM service_area s WHERE s.plan_key = p.plan_key)) AS n_plans_without_counties,
        (SELECT count(*) FROM formulary_drug) AS n_formulary_drug,
        (SELECT count(DISTINCT FORMULARY_ID) FROM formulary_ndc) AS n_formularies,
-       (SELECT count(*) FROM drug_dim) AS n_drugs,
+       (SELECT count(DISTINCT rxcui) FROM formulary_drug) AS n_drugs,
        (SELECT count(DISTINCT formulary_id) FROM plan_dim WHERE formulary_id IS NOT NULL AND formulary_id NOT IN (
           SELECT FORMULARY_ID FROM formulary_ndc WHERE FORMULARY_ID IS NOT NULL)) AS n_orphan_formularies"""
 

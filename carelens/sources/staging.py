@@ -12,6 +12,7 @@ import hashlib
 import os
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -141,26 +142,23 @@ def run_outdated(spark: SparkSession, stages, stage_dir, run_stage, digest: str,
             break
 
 
-def multiset_equal(a: DataFrame, b: DataFrame) -> F.Column:
-    """Scalar column: true when ``a`` and ``b`` hold the same rows with the
-    same multiplicities (nulls compare equal), computed without collecting."""
-    left = a.exceptAll(b).select(F.count(F.lit(1))).scalar()
-    right = b.exceptAll(a).select(F.count(F.lit(1))).scalar()
-    return (left == 0) & (right == 0)
+def rows_that_differ(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows that ``a`` and ``b`` do not hold equally often (nulls compare
+    equal), in one pass: a row counts +1 in ``a`` and -1 in ``b``."""
+    sides = a.withColumn("_side", F.lit(1)).unionByName(b.withColumn("_side", F.lit(-1)))
+    return sides.groupBy(*a.columns).agg(F.sum("_side").alias("_more")).where("_more <> 0").drop("_more")
 
 
 def stage_and_reload(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> DataFrame:
     """Write each table under ``folder`` (overwriting), read it back and report
-    (table_name, rows_written, rows_read, same)."""
+    (table_name, rows_written, rows_read, same). Rows are counted while writing."""
     reports = []
     for name, df in tables.items():
         path = os.path.join(folder, name)
-        write_table(df, path)
+        written = write_table(df, path)
         back = read_table(spark, path)
-        reports.append(spark.range(1).select(
-            F.lit(name).alias("table_name"), df.select(F.count(F.lit(1))).scalar().alias("rows_written"),
-            back.select(F.count(F.lit(1))).scalar().alias("rows_read"), multiset_equal(df, back).alias("same")))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+        differing = rows_that_differ(df, back).select(F.count(F.lit(1))).scalar()
+        reports.append(back.select(
+            F.lit(name).alias("table_name"), F.lit(written).cast("bigint").alias("rows_written"),
+            F.count(F.lit(1)).alias("rows_read"), (differing == 0).alias("same")))
+    return reduce(DataFrame.unionByName, reports)

@@ -6,17 +6,16 @@ so a file delivered again under the same name is skipped). Each micro-batch:
 
 1. splits bad rows (blank formulary or drug id, non-integer tier) into a
    quarantine table with their file name;
-2. stores the good rows, partitioned by micro-batch id and by a hash bucket
-   of the formulary id;
-3. recomputes the listings of every bucket the batch touched from all good
-   rows of those buckets and overwrites just those bucket partitions.
+2. counts the good rows per formulary, drug, tier and package and adds these
+   counts to the stored ones of the same hash buckets of formularies;
+3. writes the listings of those buckets anew from the counts.
 
-Extract files are delivered per formulary, so bucketing by formulary keeps
-a batch's recomputation to the formularies it delivered (and the few that
-share their buckets) instead of spreading it over every listing.
+No row of an earlier batch is read again: a batch costs as much as its own rows
+and the counts of the formularies it delivers, however long the stream has run.
 
-Writes are partition overwrites keyed by batch id and bucket, so a batch
-replayed after a failure rewrites the same partitions: nothing is lost or
+Each bucket has two slots for its counts. A batch reads the newest counts from
+before it and writes to the other slot, so a batch replayed after a failure
+finds what it found the first time and writes the same: nothing is lost or
 counted twice, and a restart resumes from the checkpoint.
 """
 
@@ -28,12 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelens.operators.coverage import formulary_drug
+from carelens.operators.coverage import formulary_drug, listings_of_counts, merged_counts, package_counts
 from carelens.sources.extracts import COVERAGE_LAYOUTS, text_schema
 from carelens.sources.staging import path_exists
 
 BUCKETS = 256
 
+COUNTS = ("FORMULARY_ID string, RXCUI string, tier int, NDC string, n bigint, pa boolean, st boolean, ql boolean, "
+          "selected boolean, ql_amount string, ql_days string, batch_id bigint, slot int, bucket int")
+
 # The file source ignores, and forgets, files this much older than the newest one: far beyond any stream's life.
 MAX_FILE_AGE = "36500d"
 
@@ -58,7 +60,7 @@ class FormularyStream:
         self.landing_dir = landing_dir
         self.out_dir = out_dir
         self.buckets = buckets
-        self.good_dir = os.path.join(out_dir, "good_rows")
+        self.counts_dir = os.path.join(out_dir, "package_counts")
         self.quarantine_dir = os.path.join(out_dir, "quarantine")
         self.listing_dir = os.path.join(out_dir, "formulary_drug")
         self.checkpoint = os.path.join(out_dir, "_checkpoint")
@@ -71,24 +73,39 @@ class FormularyStream:
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         # The batch feeds two writes and the bucket list: read its files once.
         batch = batch.persist()
-        tagged = batch.withColumn("_bad", bad_row(batch)).withColumn("batch_id", F.lit(batch_id))
-        (tagged.where("_bad").drop("_bad").write.mode("overwrite").partitionBy("batch_id")
-         .parquet(self.quarantine_dir))
-        good = tagged.where(~F.col("_bad")).drop("_bad", "source_file").withColumn("bucket", _bucket(self.buckets))
-        # Each bucket's rows go to four tasks of the write, so a batch adds few files to a bucket.
-        (good.repartition("bucket", F.pmod(F.xxhash64("RXCUI", "NDC"), F.lit(4)))
-         .write.mode("overwrite").partitionBy("batch_id", "bucket").parquet(self.good_dir))
-        touched = [r[0] for r in good.select("bucket").distinct().collect()]
+        tagged = batch.withColumn("_bad", bad_row(batch))
+        self._overwrite(tagged.where("_bad").drop("_bad").withColumn("batch_id", F.lit(batch_id)), self.quarantine_dir, "batch_id")
+        new = package_counts(tagged.where(~F.col("_bad"))).withColumn("bucket", _bucket(self.buckets)).persist()
+        touched = [r[0] for r in new.select("bucket").distinct().collect()]
+        if touched:
+            self._add_counts(new, touched, batch_id)
+            counts = self._counts(spark).where(F.col("bucket").isin(touched) & (F.col("batch_id") == batch_id))
+            listing = listings_of_counts(counts).withColumn("bucket", _bucket(self.buckets, "formulary_id"))
+            self._overwrite(listing, self.listing_dir, "bucket")
+        new.unpersist()
         batch.unpersist()
-        if not touched:
-            return
-        rows = spark.read.parquet(self.good_dir).where(F.col("bucket").isin(touched))
-        listing = formulary_drug(rows.drop("batch_id", "bucket"))
-        (listing.withColumn("bucket", _bucket(self.buckets, "formulary_id"))
-         .write.mode("overwrite").partitionBy("bucket").parquet(self.listing_dir))
+
+    def _add_counts(self, new: DataFrame, touched: list[int], batch_id: int) -> None:
+        """Store the counts of the touched buckets with those of the batch added."""
+        before = self._counts(new.sparkSession).where(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
+        # One row per bucket.
+        latest = F.broadcast(before.groupBy("bucket").agg(F.max(F.struct("batch_id", "slot")).alias("latest"))
+                             .select("bucket", "latest.*"))
+        old = before.join(latest, ["bucket", "batch_id", "slot"]).select(*new.columns)
+        merged = (merged_counts(new.unionByName(old), "bucket").join(latest.select("bucket", F.col("slot").alias("_read")), "bucket", "left")
+                  .withColumn("slot", F.lit(1) - F.coalesce("_read", F.lit(1))).drop("_read")
+                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        # Each bucket's rows go to four tasks of the write, so a batch adds few files to a bucket.
+        self._overwrite(merged.repartition("bucket", F.pmod(F.xxhash64("RXCUI", "NDC"), F.lit(4))), self.counts_dir, "slot", "bucket")
+
+    def _overwrite(self, rows: DataFrame, path: str, *partitions: str) -> None:
+        """Replace just the partitions that ``rows`` has."""
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
+
+    def _counts(self, spark: SparkSession) -> DataFrame:
+        return _read(spark, self.counts_dir, T.StructType.fromDDL(COUNTS))
 
     def run(self, available_now: bool = True, timeout: float | None = None):
         """Process the files present now (or keep running when not ``available_now``)."""
@@ -103,15 +120,16 @@ class FormularyStream:
     def listing(self) -> DataFrame:
         """Current listings; empty before the first good row."""
         columns = formulary_drug(self.spark.createDataFrame([], text_schema(COVERAGE_LAYOUTS["formulary_ndc"]))).schema
-        return self._read(self.listing_dir, columns)
+        return _read(self.spark, self.listing_dir, columns)
 
     def quarantine(self) -> DataFrame:
         """Rejected rows with their file and batch; empty when no row was bad."""
         columns = text_schema(COVERAGE_LAYOUTS["formulary_ndc"]).add("source_file", "string").add("batch_id", "integer")
-        return self._read(self.quarantine_dir, columns)
+        return _read(self.spark, self.quarantine_dir, columns)
+
 
-    def _read(self, path: str, columns: T.StructType) -> DataFrame:
-        """A table that may have no files yet, which leaves no schema to find."""
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], columns)
-        return self.spark.read.schema(columns).parquet(path)
+def _read(spark: SparkSession, path: str, columns: T.StructType) -> DataFrame:
+    """The named columns of a table that may have no files yet, which leaves no schema to find."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], columns)
+    return spark.read.schema(columns).parquet(path).select(*columns.names)

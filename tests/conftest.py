@@ -26,7 +26,6 @@ def spark():
     if not session.conf.get("spark.checkpoint.dir", None) and not sc.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="carelens-tests-")
         sc.setCheckpointDir(folder)
-        session.conf.set("spark.checkpoint.dir", folder)
     yield session
 
 

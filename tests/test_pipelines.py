@@ -23,19 +23,23 @@ def folder():
     return tempfile.mkdtemp(prefix="carelens-run-")
 
 
+def small_build(*args, listing_bounds={"formularies": (1, 500), "drugs": (1, 50_000)}, **options):
+    return CoverageBuild(*args, listing_bounds=listing_bounds, **options)
+
+
 def test_coverage_build_resumes_to_clean_result(spark, sf001):
-    clean = CoverageBuild(spark, sf001, folder())
+    clean = small_build(spark, sf001, folder())
     clean_head = clean.run_all().collect()
 
     out = folder()
-    stopped = CoverageBuild(spark, sf001, out)
+    stopped = small_build(spark, sf001, out)
     stopped.run_stages(stop_after="transform")
     assert staging.is_complete(spark, stopped.dir("transform"))
     assert not staging.is_complete(spark, stopped.dir("aggregate"))
     # A stage attempt that died before completing is simply run again.
     staging.begin_stage(spark, stopped.dir("transform"))
     assert not staging.is_complete(spark, stopped.dir("transform"))
-    resumed = CoverageBuild(spark, sf001, out)
+    resumed = small_build(spark, sf001, out)
     assert resumed.run_all().collect() == clean_head
     assert all(staging.is_complete(spark, resumed.dir(s)) for s in STAGES)
     for stage, name in (("transform", "plan_dim"), ("transform", "formulary_drug"), ("aggregate", "plan_stats"),
@@ -47,7 +51,7 @@ def test_coverage_build_resumes_to_clean_result(spark, sf001):
 
 
 def test_match_rate_gate_stops_the_build(spark, sf001):
-    build = CoverageBuild(spark, sf001, folder(), name_min=1.01)
+    build = small_build(spark, sf001, folder(), name_min=1.01)
     with pytest.raises(GateFailed):
         build.run_all()
     assert staging.is_complete(spark, build.dir("load"))
@@ -56,7 +60,7 @@ def test_match_rate_gate_stops_the_build(spark, sf001):
 
 
 def test_load_gate_reports_then_fails(spark, sf001):
-    build = CoverageBuild(spark, sf001, folder(), bounds={"plan_info": (1, 2)})
+    build = small_build(spark, sf001, folder(), bounds={"plan_info": (1, 2)})
     with pytest.raises(GateFailed):
         build.load()
     report = build.stored("load", "_report")

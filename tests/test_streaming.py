@@ -73,3 +73,17 @@ def test_old_files_are_read_once_and_clean_input_leaves_no_quarantine(spark):
     stream.run()
     assert sorted((r.formulary_id, r.rxcui) for r in stream.listing().collect()) == [("new", "A"), ("old", "A")]
     assert stream.quarantine().count() == 0
+
+
+def test_a_replayed_batch_changes_nothing(spark):
+    """Batches fail half-way and run again; counts of earlier batches are added once."""
+    stream = FormularyStream(spark, "unused", tempfile.mkdtemp(prefix="carelens-stream-"), buckets=2)
+    row = lambda f, d, ndc, tier: (f, "1", "2026", d, ndc, tier, "N", " ", " ", "N", "N", "N")
+    batches = [[row("F1", "A", "N1", "1"), row("F2", "A", "N1", "4")], [row("F1", "A", "N2", "2"), row("F1", "A", "N3", "2")],
+               [row("F3", "C", None, "3")], [row("F1", "A", "N1", "1"), row("F1", "A", "N1", "1")]]
+    for number, data in enumerate(batches):
+        batch = rows(spark, data).withColumn("source_file", F.lit("made up"))
+        for _ in range(2):
+            stream._batch(batch, number)
+    want = formulary_drug(rows(spark, [r for data in batches for r in data]))
+    assert sorted(map(tuple, stream.listing().collect())) == sorted(map(tuple, want.collect()))
