@@ -13,16 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.expressions import bind
-from carelens.llm.tables import read_table, with_text
+from carelens.llm.tables import read_table
 
 SPACES = " \t\n\x0b\f\r"
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 MARK = r"[\p{P}\p{S}]"
-# Marks as prose has them: one after a word, quotes and brackets around words, and those inside words.
+# Marks of other scripts count half, as words take fewer characters in some of them.
+OTHER_SCRIPTS = r"[\p{P}&&[^\x00-\x7F]]"
+# Marks as prose has them: one after a word, quotes and brackets around words, those inside
+# words, and all of other scripts, which often stand without blanks.
 PUNCTUATION = (r"(?<=[\p{L}\p{N}\"”’')])[.,;:!?](?=[\s\"”’')]|$)|(?<=[\p{L}\p{N}.,;:!?])[\"”’')](?=[\s.,;:!?]|$)"
-               r"|(?<=^|\s)[\"“‘'(](?=[\p{L}\p{N}])|(?<=\p{L})['’-](?=\p{L})")
+               r"|(?<=^|\s)[\"“‘'(](?=[\p{L}\p{N}])|(?<=\p{L})['’-](?=\p{L})|" + OTHER_SCRIPTS)
+# Program code has calls, indexes, assignments and comparisons, or ends in a semicolon or brace.
+CODE = r"\w[(\[]|[\w)\]\"'] ?(?:[-+*/%<>!=:]?=|->|=>) ?[\w\"'(\[{]|[;{}]\s*$"
+MARKS_IN_A_ROW = r"([#$%&*!?|~^])\1\1"
 SEPARATOR = r"(?:^|\s)(?:[|»›>•·/]|::|->)(?=\s|$)"
 # A list or quote mark before text, which separates nothing.
 ITEM = r"^\s*+[>•·]\s++[^\s|»›>•·/]"
@@ -33,6 +39,9 @@ BOILERPLATE = (
     "all rights reserved", "copyright ", "licensed under", "released under the", "this work is licensed",
     "terms of use", "terms of service", "privacy policy", "cookie policy", "accept cookies", "please enable javascript",
     "subscribe to our", "click here to", "sign in to continue",
+    "alle rechte vorbehalten", "datenschutzerklärung", "cookies akzeptieren", "tous droits réservés",
+    "politique de confidentialité", "accepter les cookies", "todos los derechos reservados", "política de privacidad",
+    "aceptar las cookies",
 )
 
 
@@ -74,12 +83,13 @@ def repeated_words(words: Column, window: int = WINDOW_WORDS) -> Column:
 
 def _good_line(line: Column, limits: Limits) -> Column:
     share = lambda pattern: 100 * F.regexp_count(line, F.lit(pattern))
-    furniture = line.rlike(r"(?i)^\W*+(?:" + "|".join(BOILERPLATE) + ")")
+    furniture = line.rlike(r"(?iu)^\W*+(?:" + "|".join(BOILERPLATE) + ")")
     menu = (share(SEPARATOR) > limits.max_separator_percent * F.length(line)) & ~((share(SEPARATOR) == 100) & line.rlike(ITEM))
     # Punctuation is only looked for where all marks together are too many.
     few_marks = (F.length(line) < limits.line_chars) | (share(MARK) <= limits.max_mark_percent * F.length(line)) | (
         (share(MARK) - share(PUNCTUATION) <= limits.max_mark_percent * F.length(line))
-        & (share(PUNCTUATION) <= limits.max_punctuation_percent * F.length(line)))
+        & (share(PUNCTUATION) - share(OTHER_SCRIPTS) / 2 <= limits.max_punctuation_percent * F.length(line))) | (
+        line.rlike(CODE) & ~line.rlike(MARKS_IN_A_ROW))
     return ~furniture & ~menu & few_marks
 
 
@@ -110,12 +120,10 @@ def with_quality(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """The documents that pass, without their failed lines. Columns are unchanged."""
-    names = [c for c in docs.columns if c not in ("doc_id", "text")]
-    held = docs.select("doc_id", "text", F.struct(*names).alias("_rest")) if names else docs
-    passed = with_quality(held, limits).where("kept")
-    back = [F.col("doc_id"), F.col("text"), F.col("cleaned_text"), *([F.col("_rest.*")] if names else [])]
-    return with_text(passed.select(*back), F.col("cleaned_text")).select(*docs.columns)
+    """The documents that pass, without their failed lines. Columns are unchanged, whatever their names."""
+    passed = with_quality(docs.select("text", F.struct(*docs.columns).alias("row")), limits).where("kept")
+    new = {"text": F.col("cleaned_text"), "n_chars": F.length("cleaned_text").cast("long")}
+    return passed.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

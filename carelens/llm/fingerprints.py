@@ -1,9 +1,10 @@
 """Document fingerprints that add up: a homomorphic multiset hash of passages.
 
-Each line of a text is cut into passages. Each passage is hashed to 128 lanes of +1 or
--1, and a fingerprint is the sum of its passages' lanes modulo 2**16. So the order of
-lines does not matter, lines are added or taken away without the rest of the text, and
-the distance of two fingerprints shows how many passages two texts do not share.
+The multiset of a text holds its paragraphs (lines) and the short passages that they are
+cut into. Each is hashed to 128 lanes of +1 or -1, and a fingerprint is the sum of all
+lanes modulo 2**32, more than any text has passages. So the order of paragraphs does not
+matter but that within them does, paragraphs are added or taken away without the rest of
+the text, and the distance of two fingerprints shows how much two texts do not share.
 """
 
 from __future__ import annotations
@@ -23,30 +24,33 @@ PASSAGES_AT_ONCE = 1 << 16
 # line then has several passages too, and an edit changes only those it touches. Line ends
 # and the blanks around a passage are no part of it, so it counts the same in every place.
 PASSAGE = re.compile(r"\S[^.!?\r\n]{0,23}+[.!?]*")
+PARAGRAPH = re.compile(r"\S[^\r\n]*")
+PARAGRAPH_SEED = 1
 
 
 def fingerprint(text: str | None) -> np.ndarray:
     """The fingerprint of a text; that of a blank or null text is all zeros."""
     total = np.zeros(LANES, np.int64)
-    passages = PASSAGE.findall(text or "")
-    for start in range(0, len(passages), PASSAGES_AT_ONCE):
-        part = passages[start:start + PASSAGES_AT_ONCE]
-        bits = np.frombuffer(b"".join([xxhash.xxh3_128_digest(p.rstrip()) for p in part]), np.uint8).reshape(-1, LANES // 8)
-        total += 2 * np.unpackbits(bits, axis=1).sum(axis=0, dtype=np.int64) - len(part)
-    return total.astype("<u2")
+    for pattern, seed in ((PASSAGE, 0), (PARAGRAPH, PARAGRAPH_SEED)):
+        passages = pattern.findall(text or "")
+        for start in range(0, len(passages), PASSAGES_AT_ONCE):
+            part = passages[start:start + PASSAGES_AT_ONCE]
+            bits = np.frombuffer(b"".join([xxhash.xxh3_128_digest(p.rstrip(), seed) for p in part]), np.uint8).reshape(-1, LANES // 8)
+            total += 2 * np.unpackbits(bits, axis=1).sum(axis=0, dtype=np.int64) - len(part)
+    return total.astype("<u4")
 
 
 def likeness(left: np.ndarray, right: np.ndarray) -> float:
     """Estimated share of passages that two texts have in common, 0 to 1; 1 for equal
     fingerprints. With 128 lanes the estimate is off by about a tenth."""
-    left, right = left.view("<i2").astype(float), right.view("<i2").astype(float)
+    left, right = left.view("<i4").astype(float), right.view("<i4").astype(float)
     size = left @ left + right @ right
-    gap = (left - right + 2 ** 15) % 2 ** 16 - 2 ** 15
+    gap = (left - right + 2 ** 31) % 2 ** 32 - 2 ** 31
     return float(max(0.0, 1 - gap @ gap / size)) if size else 1.0
 
 
 def _read(value: str) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex(value), "<u2")
+    return np.frombuffer(bytes.fromhex(value), "<u4")
 
 
 def _on_pairs(kind: str, work) -> Column:
@@ -59,7 +63,7 @@ def _on_pairs(kind: str, work) -> Column:
 
 
 def fingerprint_of(text: str | Column) -> Column:
-    """Fingerprint column (512 hex digits) of a text column."""
+    """Fingerprint column (1,024 hex digits) of a text column."""
     @F.pandas_udf("string")
     def each(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: fingerprint(t).tobytes().hex())

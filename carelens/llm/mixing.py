@@ -25,6 +25,7 @@ GOLDEN = 0.6180339887498949
 CELLS = 4096
 SLOTS_COUNTED_TOGETHER = 1 << 16
 ROWS_SUMMED_TOGETHER = 1_000
+GROUPS_SUMMED_TOGETHER = 4_096
 
 
 def _earlier(keys: list[str], *order: str) -> WindowSpec:
@@ -91,6 +92,17 @@ def _schedule(sources: DataFrame, block_words: int) -> DataFrame:
     return ranked.join(need, "number").where("rank < slots").select("slot", "number", "rank").unionByName(short)
 
 
+def _sums_before(sums: DataFrame) -> DataFrame:
+    """(number, group, before): what all earlier groups of a source hold. Groups are summed
+    together first, so that no task has all groups of a large source."""
+    sums = sums.withColumn("part", F.floor(F.col("group") / GROUPS_SUMMED_TOGETHER))
+    parts = sums.groupBy("number", "part").agg(F.sum("in_group").alias("in_part"))
+    earlier = lambda column, keys, order: F.coalesce(F.sum(column).over(_earlier(keys, order)), F.lit(0))
+    return (sums.withColumn("near", earlier("in_group", ["number", "part"], "group"))
+            .join(parts.withColumn("far", earlier("in_part", ["number"], "part")), ["number", "part"])
+            .select("number", "group", (F.col("far") + F.col("near")).alias("before")))
+
+
 def _blocks(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     """The shuffled words of each source in blocks: number, block, row, first (the
     document's word the part starts with), at (its place in the block), words."""
@@ -98,7 +110,7 @@ def _blocks(sized: DataFrame, block_words: int, seed: int) -> DataFrame:
     mixed = (sized.where("size > 0").withColumn("order", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
              .withColumn("group", F.floor((F.col("order") / 2.0 ** 64 + 0.5) * groups)))
     sums = mixed.groupBy("number", "group").agg(F.sum("size").alias("in_group"))
-    before = sums.withColumn("before", F.coalesce(F.sum("in_group").over(_earlier(["number"], "group")), F.lit(0)))
+    before = _sums_before(sums)
     within = F.coalesce(F.sum("size").over(_earlier(["number", "group"], "order", "size", "row")), F.lit(0))
     begin, end = F.col("begin"), F.col("begin") + F.col("size")
     from_, upto = F.greatest(begin, F.col("block") * block_words), F.least(end, (F.col("block") + 1) * block_words)
@@ -163,8 +175,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_pa
                   F.array(*[F.min(F.get("places", F.lit(p))) for p in range(math.ceil(most_passes))]).alias("_places"))
              .where("_times > 0"))
     times = times.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.slice("_places", 1, F.col("_times")).alias("_places"))
-    joined = docs.join(times, docs["doc_id"].eqNullSafe(times["_id"]) & (F.xxhash64(docs["text"]) == times["_hash"]))
-    return joined.select(*[docs[c] for c in docs.columns], F.explode("_places").alias("_place")).orderBy("_place").drop("_place")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    joined = rows.join(times, F.col("row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("row.text") == F.col("_hash")))
+    return joined.select("row", F.explode("_places").alias("_place")).orderBy("_place").select("row.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -201,10 +201,10 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     id_, hash_ = F.coalesce(F.col("doc_id"), F.lit(0)), F.xxhash64("text")
     keys = best.select(F.col("doc_id").isNull().alias("_no_id"), F.coalesce("doc_id", F.lit(0)).alias("_id"),
                        F.col("text_hash").alias("_hash"))
-    keyed = docs.withColumns({"_no_id": F.col("doc_id").isNull(), "_id": id_, "_hash": hash_})
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").isNull().alias("_no_id"), id_.alias("_id"), hash_.alias("_hash"))
     first = F.row_number().over(Window.partitionBy("_no_id", "_id", "_hash").orderBy("_hash"))
     return (keyed.join(keys, ["_no_id", "_id", "_hash"], "left_semi").withColumn("_copy", first)
-            .where("_copy = 1").select(*docs.columns))
+            .where("_copy = 1").select("row.*"))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,7 @@ ANY = "|".join([MAIL, CREDENTIAL, ADDRESS, DATE, SOCIAL, CARD, PHONE])
 
 FIRST_DAY = "1900-01-01"
 DAYS = (17, 4297)  # 73,049 days from 1900 to 2099
+LATE_DAYS = (8, 5531)  # all but one of the 44,249 days after the 12th of a month
 SOCIAL_NUMBERS = (898 * 99, 9999)  # areas 001-899 but 666, groups 01-99, serials 0001-9999
 
 
@@ -113,9 +114,31 @@ def _address(found: Column, key: str) -> Column:
     return F.when(F.array_max(parts) < 256, bind(permuted(number, 1 << 16, 1 << 16, key, "address"), written)).otherwise(found)
 
 
+def _late_day(found: Column, key: str) -> Column:
+    """Dates as dd/MM/yyyy whose day is over 12, permuted among themselves.
+
+    They are numbered from 13/01/1900 on; each month lacks its first 12 days. Their count is
+    a prime number, so the last of them stays as it is.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    before = lambda month: F.datediff(F.add_months(first, month), first) - 12 * month
+    date = F.try_to_timestamp(found, F.lit("dd/MM/yyyy")).cast("date")
+    months = (F.year(date) - 1900) * 12 + F.month(date) - 1
+    number = (before(months) + F.dayofmonth(date) - 13).cast("long")
+
+    def written(at: Column) -> Column:
+        guess = F.floor(at * 2400 / (LATE_DAYS[0] * LATE_DAYS[1] + 1)).cast("int")
+        month = F.filter(F.sequence(guess - 1, guess + 1), lambda m: (before(m) <= at) & (at < before(m + 1)))[0]
+        return bind(month, lambda m: F.date_format(F.date_add(F.add_months(first, m), (at - before(m)).cast("int") + 12), "dd/MM/yyyy"))
+
+    return F.when(number.between(0, LATE_DAYS[0] * LATE_DAYS[1] - 1), bind(permuted(number, *LATE_DAYS, key, "late day"), written)).otherwise(found)
+
+
 def _date(found: Column, key: str) -> Column:
-    out = found
-    for shape in ("dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy", "yyyy-MM-dd"):
+    """Each written form is permuted among its own texts, so no two dates of a form meet.
+    With slashes the month comes first, unless the first number can only be a day."""
+    out = F.when(found.rlike(r"^(?:1[3-9]|[23]\d)/"), _late_day(found, key)).otherwise(found)
+    for shape in ("dd.MM.yyyy", "MM/dd/yyyy", "yyyy-MM-dd"):
         day = F.datediff(F.try_to_timestamp(found, F.lit(shape)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
         moved = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted(day, *DAYS, key, "date").cast("int"))
         out = F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(moved, shape)).otherwise(out)

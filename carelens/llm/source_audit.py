@@ -23,7 +23,7 @@ LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
 TERMS_HELD = 1 << 19
 CELLS_AT_ONCE = 1 << 21
-BLOCK_ROWS = 1 << 20
+BLOCK_ROWS = 1 << 16
 ROWS_TOGETHER = 1024
 
 # A-Z are lower-cased; other ASCII characters than letters separate terms.

@@ -31,9 +31,10 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
 
 
 def spread(listed: DataFrame) -> DataFrame:
-    """A list of files, or parts of files, dealt over as many tasks as it has rows.
+    """A list of files, or parts of files, dealt over as many tasks as the cluster's shuffles have.
 
     The rows are few and small but stand for much work, so their size must not decide
-    how many tasks there are.
+    how many tasks there are; nor must their number, which grows with the data.
     """
-    return listed.repartition(max(1, listed.count()))
+    tasks = int(listed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return listed.repartition(max(1, min(listed.count(), tasks)))

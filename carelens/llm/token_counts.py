@@ -118,9 +118,11 @@ def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
 def recount_edited(counted: DataFrame, tokenizer: str) -> DataFrame:
     """Apply ``edits``, an array of (start, length, replacement) in order, to counted texts.
 
-    Gives doc_id, n_tokens, edited_text, edited_tokens and encoded_chars, the characters
-    that had to be encoded. Positions outside the text are moved to its ends; null texts
-    are empty, null edits and fields change nothing.
+    Gives the texts counted anew, in the columns of ``count_tokens``, so that further edits
+    can follow; and old_tokens, the count before, and encoded_chars, the characters that
+    had to be encoded. Positions outside the text are moved to its ends; null texts are
+    empty, null edits and fields change nothing. Rows that repeat are edited each for
+    itself, an empty table gives an empty result, and other columns are left out.
     """
     def recount(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The regions are short: they go to the tokenizer as they are, without a second store of known pieces.
@@ -135,11 +137,14 @@ def recount_edited(counted: DataFrame, tokenizer: str) -> DataFrame:
                     if edit:
                         text, more = apply_edit(text, tree, edit["start"] or 0, edit["length"] or 0, edit["replacement"] or "", count)
                         encoded += more
-                rows.append({"doc_id": row["doc_id"], "n_tokens": row["n_tokens"], "edited_text": text,
-                             "edited_tokens": tree.tokens, "encoded_chars": encoded})
+                leaves = tree.leaves()
+                chars, tokens = leaves[leaves[:, 0] > 0].T
+                rows.append({"doc_id": row["doc_id"], "text": text, "n_tokens": tree.tokens, "segment_chars": chars,
+                             "segment_tokens": tokens, "old_tokens": row["n_tokens"], "encoded_chars": encoded})
             yield pa.RecordBatch.from_pylist(rows, schema=result)
 
-    result = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("edited_text", pa.string()),
-                        ("edited_tokens", pa.int64()), ("encoded_chars", pa.int64())])
+    result = pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("n_tokens", pa.int64()), ("segment_chars", pa.list_(pa.int32())),
+                        ("segment_tokens", pa.list_(pa.int32())), ("old_tokens", pa.int64()), ("encoded_chars", pa.int64())])
     return counted.select("doc_id", "text", "n_tokens", "segment_chars", "segment_tokens", "edits").mapInArrow(
-        recount, "doc_id long, n_tokens long, edited_text string, edited_tokens long, encoded_chars long")
+        recount, "doc_id long, text string, n_tokens long, segment_chars array<int>, segment_tokens array<int>, "
+                 "old_tokens long, encoded_chars long")

@@ -8,10 +8,12 @@ in the package; nothing is extracted. Written packages have one member with reco
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -33,6 +35,7 @@ SCAN_BYTES = 1 << 16
 LEAST_SHARED_BYTES = 100
 WARC_DATE = "2026-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+DIGESTS = ("sha1", "sha256", "md5")
 LOCAL_HEADER = struct.Struct("<26xHH")
 
 
@@ -41,8 +44,8 @@ def _page_urn(page: int | None) -> str:
 
 
 def _page_id(urn: str | None) -> int | None:
-    number = (urn or "").removeprefix("<urn:page:").removesuffix(">")
-    return int(number) if number else None
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", urn or "")
+    return int(found[1]) if found else None
 
 
 def warc_record(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
@@ -59,20 +62,52 @@ def warc_record(page: int | None, url: str | None, payload: bytes, digest: str,
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def parse_record(record: bytes) -> dict:
-    """Fields of a record; ``payload`` is null for revisits."""
+def _as_hex(digest: str) -> tuple[str, str]:
+    """(algorithm, lower-case hex) of a digest header, whose value may be in base 32 as well."""
+    name, _, value = digest.rpartition(":")
+    name = name.lower().replace("-", "")
+    size = hashlib.new(name).digest_size if name in DIGESTS else 0
+    if size and len(value.rstrip("=")) == -(-size * 8 // 5):
+        value = base64.b32decode(value.rstrip("=").upper() + "=" * (-len(value.rstrip("=")) % 8)).hex()
+    return name, value.lower()
+
+
+def _headers(head: bytes) -> dict[str, str]:
+    """Fields by lower-case name; a line that starts with a blank goes on the one before."""
+    lines = head.decode("utf-8", "replace").replace("\r\n", "\n").replace("\n ", " ").replace("\n\t", " ").split("\n")
+    return {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[1:])}
+
+
+def parse_record(record: bytes) -> dict | None:
+    """Fields of a response or revisit; null for records of other kinds.
+
+    ``page_id`` and ``refers_to`` are null where the record ids are no page numbers, as in
+    archives of other origin; ``record_id`` has the id as it stands. ``payload`` is null for
+    revisits, whose size and digest are those their headers state. A SHA-256 digest of a
+    response is always worked out; whatever digest the record has must be right.
+    """
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    block = rest[:int(fields["Content-Length"])]
-    http, _, body = block.partition(b"\r\n\r\n")
-    size = next(int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:"))
-    response = fields["WARC-Type"] == "response"
-    digest = hashlib.sha256(body).hexdigest() if response else fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    if response and (len(body) != size or f"sha256:{digest}" != fields["WARC-Payload-Digest"]):
-        raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
-    return {"page_id": _page_id(fields["WARC-Record-ID"]), "url": fields["WARC-Target-URI"], "record_type": fields["WARC-Type"],
-            "refers_to": _page_id(fields.get("WARC-Refers-To")), "payload_bytes": size, "payload_digest": digest,
-            "payload": body if response else None}
+    fields = _headers(head)
+    kind = fields.get("warc-type")
+    if kind not in ("response", "revisit"):
+        return None
+    block = rest[:int(fields["content-length"])]
+    http, body = block, b""
+    if block.startswith(b"HTTP/") or kind == "revisit":
+        http, _, body = block.partition(b"\r\n\r\n")
+    else:
+        http, body = b"", block
+    stated = _headers(http).get("content-length", "")
+    algorithm, digest = _as_hex(fields.get("warc-payload-digest", ""))
+    if kind == "response":
+        cut_off = len(block) < int(fields["content-length"])
+        if cut_off or (algorithm in DIGESTS and hashlib.new(algorithm, body).hexdigest() != digest):
+            raise ValueError(f"record {fields.get('warc-record-id')} is damaged")
+        digest = hashlib.sha256(body).hexdigest()
+    size = len(body) if kind == "response" else int(stated) if stated.isdigit() else None
+    return {"page_id": _page_id(fields.get("warc-record-id")), "url": fields.get("warc-target-uri"), "record_type": kind,
+            "refers_to": _page_id(fields.get("warc-refers-to")), "payload_bytes": size, "payload_digest": digest or None,
+            "payload": body if kind == "response" else None, "record_id": fields.get("warc-record-id")}
 
 
 def _index_of(member: str) -> str:
@@ -184,8 +219,8 @@ def write_packages(pages: DataFrame, folder: str, package_bytes: int = PACKAGE_B
 
 
 def read_packages(packages: DataFrame) -> DataFrame:
-    """All records of the listed packages: page_id, url, record_type, refers_to,
-    payload_bytes, payload_digest, payload (null for revisits).
+    """All responses and revisits in the listed packages, in the columns that
+    ``parse_record`` describes.
 
     One pass lists stretches of neighbouring records, the next reads them in parallel.
     """
@@ -208,13 +243,15 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 with open_input(row["path"]) as file:
                     file.seek(row["start"])
                     found = [parse_record(gzip.decompress(file.read(n))) for n in row["lengths"]]
-                yield pa.RecordBatch.from_pylist(found, schema=result)
+                yield pa.RecordBatch.from_pylist([record for record in found if record], schema=result)
 
     result = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
-                        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
+                        ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()),
+                        ("record_id", pa.string())])
     stretches = stored(spread(packages).mapInArrow(locate, "path string, start long, lengths array<long>"), "stretches")
     return (spread(stretches).mapInArrow(
-                read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"))
+                read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, "
+                      "payload binary, record_id string"))
 
 
 def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,7 +178,9 @@ def test_short_menu_lines_are_removed(spark):
 
 def test_punctuated_prose_stays(spark):
     prose = ["Well, yes. This, not that.", "\"No,\" she said, \"it's late.\"", "Oh, no. He, too, is in."]
-    marks = ["wow!!! so... great???!!", "a, b, c, d, e, f, g, h.", "x = {y: [1, 2], z: #3};", "$$$ *** buy now *** $$$"]
+    prose += ["今日は天気がいいので、「散歩に行こう」と彼は言った。", "“好的。”他说，“我们明天早上八点见面，可以吗？”", "قال: «نعم، سنذهب غدا؛ هل توافق؟» ثم خرج.",
+              "x = {y: [1, 2], z: #3};", "    return [f(a[i], b) for i in range(n)]", "if (a != b && c) { d[i] += 1; }"]
+    marks = ["wow!!! so... great???!!", "a, b, c, d, e, f, g, h.", "f(x)&&& y =%%% z### of*** it&&&", "$$$ *** buy now *** $$$"]
     table = spark.createDataFrame([(1, "\n".join([PROSE, *prose, *marks]))], "doc_id long, text string")
     assert cleaning_rules.with_quality(table).first().cleaned_text.split("\n") == [PROSE, *prose]
 
@@ -193,6 +195,34 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert re.fullmatch(r"Card (\d{4} ){3}\d{4}, born \d{4}-\d\d-\d\d, call \+1 \(\d{3}\) \d{3}-\d{4}, from [\d.]+, ssn \d{3}-\d\d-\d{4}, mail \S+", first)
 
 
+def test_dates_never_meet(spark):
+    """All dates of 200 years in each written form, and with slashes in both orders."""
+    days = spark.range(73_049).select(F.date_add(F.lit("1900-01-01").cast("date"), F.col("id").cast("int")).alias("day"))
+    written = days.select(F.explode(F.array(*[F.date_format("day", shape) for shape in ("dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy")])).alias("text")).distinct()
+    moved = written.withColumn("new", pseudonyms.pseudonymised(F.col("text"), "key"))
+    found = moved.agg(F.count("text"), F.count_distinct("new"), F.count_if(F.col("text") == F.col("new")),
+                      F.count_if(F.col("new").rlike(r"^(1[3-9]|[23]\d)/") != F.col("text").rlike(r"^(1[3-9]|[23]\d)/"))).first()
+    assert found[0] == found[1] == 2 * 73_049 + 44_249 and found[2] < 50 and found[3] == 0
+
+
+def test_clashing_columns_keep_their_values(spark):
+    names = ["cleaned_text", "kept", "_id", "_hash", "_no_id", "_copy", "row", "_place", "_places", "words", "text_hash", "n_words"]
+    table = spark.createDataFrame([(i, PROSE + f" {i} " * (i + 20), "s", *[f"{n}{i}" for n in names]) for i in range(4)],
+                                  "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    for step in (lambda t: cleaning_rules.clean_documents(t, cleaning_rules.Limits(max_repeated_percent=100)), near_duplicates.keep_one_of_each, mixing.mixed_documents):
+        out = step(table)
+        assert out.columns == table.columns and out.count() > 0
+        assert all(r[n] == f"{n}{r.doc_id}" for r in out.collect() for n in names)
+
+
+def test_copies_go_to_different_sequences(spark):
+    pieces = spark.createDataFrame([(i % 40, 7, 10 + i % 5) for i in range(120)] + [(99, 7, 20)] * 2, "doc_id long, ids_crc32 long, length long").coalesce(1)
+    for neighbours in (False, True):
+        placed = packing.pack(pieces, packing.Room(tokens=100, documents=100, attention=100 ** 2), neighbours=neighbours)
+        assert placed.groupBy("sequence_id", "doc_id").count().where("count > 1").count() == 0
+        assert placed.count() == 122 and placed.select("sequence_id").distinct().count() <= 16  # 1,480 tokens fill 14.8
+
+
 def test_cards_beside_other_numbers(spark):
     """Made-up cards: the neighbouring year, code and date stay, the card does not."""
     texts = ["4111 1111 1111 1111 2031", "4111-1111-1111-1111 123", "3782 822463 10005 12/31", "4111111111111111 5500000000000004"]
@@ -231,6 +261,8 @@ def test_fingerprints_of_reordered_lines():
         text = end.join(lines)
         assert (of(text) == of(end.join(reversed(lines)))).all() and (of(text) == of(f"  {text}{end}")).all()
         assert all((of(text) - of(line) == of(end.join(x for x in lines if x != line))).all() for line in lines)
+    assert (of("One. Two.") != of("Two. One.")).any()  # order within a paragraph counts
+    assert (of("A.\n" * 2 ** 16) != of("")).any() and (of("A.\n" * 2 ** 15) != of("B.\n" * 2 ** 15)).any()
     assert not of(" \n ").any() and (of("A.\nB.") != of("A.\nC.")).any()
 
 
@@ -239,11 +271,41 @@ def test_token_counts_after_edits(spark, docs):
     edits = [(3, 4, "'s "), (0, 0, "New start"), (10 ** 6, 5, " end"), (700, 900, "")]
     counted = token_counts.count_tokens(docs, name).withColumn("edits", F.array(*[
         F.struct(F.lit(s).alias("start"), F.lit(n).alias("length"), F.lit(r).alias("replacement")) for s, n, r in edits]))
-    for row in token_counts.recount_edited(counted, name).collect():
-        assert row.edited_tokens == len(ids_of("byte_bpe_50k.json", row.edited_text, 0)) - 1
+    edited = token_counts.recount_edited(counted, name)
+    again = token_counts.recount_edited(edited.withColumn("edits", F.array(F.struct(
+        F.lit(5).alias("start"), F.lit(2).alias("length"), F.lit("-x ").alias("replacement")))), name)
+    for once, twice in zip(edited.collect(), again.collect()):
+        for row in (once, twice):
+            assert row.n_tokens == len(ids_of("byte_bpe_50k.json", row.text, 0)) - 1 == sum(row.segment_tokens)
+            assert sum(row.segment_chars) == len(row.text)
+        assert twice.old_tokens == once.n_tokens and twice.text == once.text[:5] + "-x " + once.text[7:]
+    assert token_counts.recount_edited(counted.limit(0), name).count() == 0
     assert counted.where("text is null and n_tokens <> 0").count() == 0
 
 
+def test_records_of_other_origin():
+    """A crawl's records as other tools write them, made up for the test."""
+    import base64
+
+    body = b"<p>hello</p>"
+    http = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + body
+    digest = base64.b32encode(hashlib.sha1(body).digest()).decode()
+
+    def record(kind, block, *more):
+        lines = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1-2>", f"content-length:{len(block)}", *more]
+        return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    assert web_archives.parse_record(record("warcinfo", b"software: x")) is None
+    found = web_archives.parse_record(record("response", http, f"WARC-Payload-Digest: sha1:{digest}", "WARC-Target-URI: http://a"))
+    assert (found["payload"], found["page_id"], found["record_id"]) == (body, None, "<urn:uuid:1-2>")
+    assert found["payload_digest"] == hashlib.sha256(body).hexdigest() and found["payload_bytes"] == len(body)
+    assert web_archives.parse_record(record("response", http))["payload"] == body
+    revisit = web_archives.parse_record(record("revisit", b"", f"WARC-Payload-Digest: sha1:{digest}", "WARC-Refers-To: <urn:uuid:9>"))
+    assert revisit["payload_digest"] == hashlib.sha1(body).hexdigest() and revisit["payload_bytes"] is revisit["payload"] is None
+    with pytest.raises(ValueError):
+        web_archives.parse_record(record("response", http + b"!", f"WARC-Payload-Digest: sha1:{digest}"))
+
+
 def test_archives_round_trip(spark, tmp_path):
     page = "<p>" + "same words " * 20
     rows = [(5, "http://a", page), (3, "http://b", page), (9, None, page), (1, "u", "short"), (2, "u", "short"), (4, "u", None), (3, "http://b", page)]
