@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return packed_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    return packed_documents(docs, tokenizer_file("word_bpe_49k.json"), neighbours=True)
 
 
 STAGES = [
