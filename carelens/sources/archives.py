@@ -15,6 +15,7 @@ import csv
 import io
 import sys
 import zipfile
+import zlib
 from itertools import batched
 
 import pandas as pd
@@ -26,6 +27,7 @@ from carelens.sources import files
 
 OUTPUT = "archive string, member string, line long, record map<string,string>"
 ROWS_PER_BATCH = 10_000
+SET_ASIDE = "set_aside"
 DELIMITERS = (",", "|", "\t", ";")
 
 
@@ -41,8 +43,11 @@ def _members(z: zipfile.ZipFile, prefix: str = ""):
 
 def pick_member(content: bytes, token: str):
     """(member name, bytes) of the shortest member name containing ``token``."""
-    z = zipfile.ZipFile(io.BytesIO(content))
-    found = [(n, read) for n, read in _members(z) if token.lower() in n.rsplit("!", 1)[-1].lower()]
+    return _shortest_name(_members(zipfile.ZipFile(io.BytesIO(content))), token)
+
+
+def _shortest_name(members, token: str):
+    found = [(n, read) for n, read in members if token.lower() in n.rsplit("!", 1)[-1].lower()]
     if not found:
         return None
     name, read = min(found, key=lambda x: (len(x[0].rsplit("!", 1)[-1]), x[0]))
@@ -77,17 +82,56 @@ def _reader(token: str, encoding: str):
     return run
 
 
+def _archives(spark: SparkSession, path: str, glob: str) -> DataFrame:
+    """Paths of the archives, spread over the tasks."""
+    found = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
+             .option("recursiveFileLookup", "true").load(path).select("path"))
+    return found.repartition(max(1, spark.sparkContext.defaultParallelism), "path")
+
+
 def scan_archive_tables(spark: SparkSession, path: str, token: str, encoding: str = "latin-1",
                         glob: str = "*.zip") -> DataFrame:
     """(archive, member, line, record) for every data row of the chosen member
     of every archive under ``path``."""
-    archives = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-                .option("recursiveFileLookup", "true").load(path).select("path"))
     # Ship this module's reader by value, so executors need no installed copy.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     cloudpickle.register_pickle_by_value(files)
-    n = max(1, spark.sparkContext.defaultParallelism)
-    return archives.repartition(n, "path").mapInPandas(_reader(token, encoding), OUTPUT)
+    return _archives(spark, path, glob).mapInPandas(_reader(token, encoding), OUTPUT)
+
+
+def _set_reader(tokens: dict[str, str], encoding: str):
+    def tables_of(path: str):
+        members = list(_members(zipfile.ZipFile(io.BytesIO(files.read_file(path)))))
+        picked = [(table, _shortest_name(members, token)) for table, token in tokens.items()]
+        return {found[0]: (table, found[1]) for table, found in picked if found}
+
+    def run(batches):
+        csv.field_size_limit(sys.maxsize)
+        for path in (path for pdf in batches for path in pdf["path"]):
+            try:
+                found = tables_of(path)
+            except (zipfile.BadZipFile, zlib.error, EOFError) as fault:
+                yield pd.DataFrame({"archive": [path], "table": [SET_ASIDE], "record": [{"fault": str(fault)}]})
+                continue
+            for table, data in found.values():
+                for chunk in batched((rec for _, rec in parse_member(data, encoding)), ROWS_PER_BATCH):
+                    yield pd.DataFrame({"archive": path, "table": table, "record": chunk})
+    return run
+
+
+def load_archive_tables(spark: SparkSession, path: str, tokens: dict[str, str], folder: str,
+                        encoding: str = "latin-1", glob: str = "*.zip") -> DataFrame:
+    """(archive, record, table) for the data rows of several tables of every archive, each
+    archive opened once and the rows written to ``folder``. ``tokens`` maps a table's name to
+    the token of its member; a member found for several tables belongs to the last of them. An
+    archive that can't be opened gives a single row, which names the fault, in the table
+    ``set_aside``."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    cloudpickle.register_pickle_by_value(files)
+    rows = _archives(spark, path, glob).mapInPandas(
+        _set_reader(tokens, encoding), "archive string, table string, record map<string,string>")
+    rows.write.partitionBy("table").parquet(folder)
+    return spark.read.schema("archive string, record map<string,string>, table string").parquet(folder)
 
 
 def records_as_columns(records: DataFrame, columns: list[str]) -> DataFrame:
