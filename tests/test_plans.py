@@ -8,7 +8,9 @@ import io
 
 import pytest
 
+from carelens.operators import documents
 from carelens.plans import access_jobs, coverage_jobs
+from carelens.plans.model import CoverageModel
 
 
 def plan_text(df) -> str:
@@ -48,3 +50,13 @@ def test_service_filter_is_pushed_to_the_scan(spark, sf001):
 def test_top_providers_limits_rows_per_unit_before_the_shuffle(spark, sf001):
     text = plan_text(access_jobs.top_providers(spark, sf001))
     assert "WindowGroupLimit" in text
+
+
+def test_gathered_lists_are_not_broadcast(spark, sf001):
+    m = CoverageModel(spark, sf001)
+    exclusions = spark.createDataFrame([], m.named_exclusions.schema)
+    plans = spark.createDataFrame([], m.plan_dim.schema)
+    docs = documents.plan_docs(plans, m.bene_cost, exclusions)
+    benefits = documents.plan_benefits(plans, m.table("insulin_cost"), spark.createDataFrame([], m.named_indications.schema))
+    for df in (docs, benefits, documents.with_lists(docs, benefits, "plan_key", "inner")):
+        assert "Broadcast" not in plan_text(df)
