@@ -27,11 +27,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelens.operators.coverage import formulary_drug, listings_of_counts, merged_counts, package_counts
+from carelens.operators.coverage import formulary_drug, listings_of_counts, merged_counts, package_rows
 from carelens.sources.extracts import COVERAGE_LAYOUTS, text_schema
 from carelens.sources.staging import path_exists
 
 BUCKETS = 256
+BUCKET_TASKS = 4
 
 COUNTS = ("FORMULARY_ID string, RXCUI string, tier int, NDC string, n bigint, pa boolean, st boolean, ql boolean, "
           "selected boolean, ql_amount string, ql_days string, batch_id bigint, slot int, bucket int")
@@ -73,19 +74,15 @@ class FormularyStream:
 
     def _batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # The batch feeds two writes and the bucket list: read its files once.
-        batch = batch.persist()
         tagged = batch.withColumn("_bad", bad_row(batch))
         self._overwrite(tagged.where("_bad").drop("_bad").withColumn("batch_id", F.lit(batch_id)), self.quarantine_dir, "batch_id")
-        new = package_counts(tagged.where(~F.col("_bad"))).withColumn("bucket", _bucket(self.buckets)).persist()
-        touched = [r[0] for r in new.select("bucket").distinct().collect()]
+        good = tagged.where(~F.col("_bad"))
+        touched = [r[0] for r in good.select(_bucket(self.buckets)).distinct().collect()]
         if touched:
-            self._add_counts(new, touched, batch_id)
+            self._add_counts(package_rows(good).withColumn("bucket", _bucket(self.buckets)), touched, batch_id)
             counts = self._counts(spark).where(F.col("bucket").isin(touched) & (F.col("batch_id") == batch_id))
             listing = listings_of_counts(counts).withColumn("bucket", _bucket(self.buckets, "formulary_id"))
             self._overwrite(listing, self.listing_dir, "bucket")
-        new.unpersist()
-        batch.unpersist()
 
     def _add_counts(self, new: DataFrame, touched: list[int], batch_id: int) -> None:
         """Store the counts of the touched buckets with those of the batch added."""
@@ -94,11 +91,14 @@ class FormularyStream:
         latest = F.broadcast(before.groupBy("bucket").agg(F.max(F.struct("batch_id", "slot")).alias("latest"))
                              .select("bucket", "latest.*"))
         old = before.join(latest, ["bucket", "batch_id", "slot"]).select(*new.columns)
-        merged = (merged_counts(new.unionByName(old), "bucket").join(latest.select("bucket", F.col("slot").alias("_read")), "bucket", "left")
+        # Rows move once: the tasks that add up a bucket's packages also write them. They are
+        # few for each bucket, so a batch adds few files to it.
+        rows = new.unionByName(old).withColumn("_part", F.pmod(F.xxhash64("RXCUI", "NDC"), F.lit(BUCKET_TASKS)))
+        merged = (merged_counts(rows.repartition("bucket", "_part"), "bucket", "_part").drop("_part")
+                  .join(F.broadcast(latest.select("bucket", F.col("slot").alias("_read"))), "bucket", "left")
                   .withColumn("slot", F.lit(1) - F.coalesce("_read", F.lit(1))).drop("_read")
                   .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        # Each bucket's rows go to four tasks of the write, so a batch adds few files to a bucket.
-        self._overwrite(merged.repartition("bucket", F.pmod(F.xxhash64("RXCUI", "NDC"), F.lit(4))), self.counts_dir, "slot", "bucket")
+        self._overwrite(merged, self.counts_dir, "slot", "bucket")
 
     def _overwrite(self, rows: DataFrame, path: str, *partitions: str) -> None:
         """Replace just the partitions that ``rows`` has."""
