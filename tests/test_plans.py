@@ -11,6 +11,7 @@ import pytest
 from carelens.operators import documents
 from carelens.plans import access_jobs, coverage_jobs
 from carelens.plans.model import CoverageModel
+from carelens.sources import staging
 
 
 def plan_text(df) -> str:
@@ -60,3 +61,11 @@ def test_gathered_lists_are_not_broadcast(spark, sf001):
     benefits = documents.plan_benefits(plans, m.table("insulin_cost"), spark.createDataFrame([], m.named_indications.schema))
     for df in (docs, benefits, documents.with_lists(docs, benefits, "plan_key", "inner")):
         assert "Broadcast" not in plan_text(df)
+
+
+def test_large_tables_are_compared_in_many_tasks(spark):
+    a = spark.range(6).selectExpr("id % 3 AS x", "nullif(id % 2, 0) AS y")
+    b = a.where("x > 0").unionByName(spark.range(1).selectExpr("9L AS x", "CAST(null AS bigint) AS y"))
+    found = staging.rows_that_differ(a, b, 2 * staging.COMPARED_ROWS + 1)
+    assert sorted(map(repr, map(tuple, found.collect()))) == ["(0, 1)", "(0, None)", "(9, None)"]
+    assert found.rdd.getNumPartitions() == 3
