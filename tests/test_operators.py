@@ -218,3 +218,17 @@ def test_coverage_counts_agree_across_blocks(spark, monkeypatch):
     people = spark.createDataFrame([("01", 30), ("02", 10), ("03", 5)], "fips string, pop65 bigint")
     reach = {r[0]: tuple(r)[1:] for r in coverage.population_reach(listings, plans, pairs, people).collect()}
     assert reach == {"A": (40, 30, 1.0), "B": (40, 40, pytest.approx(0.75)), "C": (0, 0, 0.0)}
+
+
+def test_counties_in_the_same_regions_share_their_plans(spark):
+    cols = ("CONTRACT_ID", "PLAN_ID", "SEGMENT_ID", "MA_REGION_CODE", "PDP_REGION_CODE", "COUNTY_CODE")
+    plans = spark.createDataFrame([("H1", "1", "0", "", "", "c1"), ("H1", "1", "0", "", "", "c2"), *[
+        (c, "1", "0", r, r, "") for c in ("R1", "S1", "S2") for r in ("07", "08")]], ", ".join(f"{c} string" for c in cols))
+    geo = spark.createDataFrame([(f"c{i}", "07", "08" if i == 9 else "07") for i in range(1, 10)],
+                                "COUNTY_CODE string, MA_REGION_CODE string, PDP_REGION_CODE string")
+    matched = spark.createDataFrame([(f"c{i}", f"f{min(i, 8)}") for i in range(1, 10)], "county_code string, fips string")
+    served, members = coverage.service_areas(plans, geo, matched)
+    got = sorted(tuple(r) for r in members.join(served, "area").select("fips", "plan_key").collect())
+    want = coverage.county_plan_pairs(matched, coverage.plan_service_area(plans, geo)).select("fips", "plan_key")
+    assert got == sorted(map(tuple, want.collect()))
+    assert served.count() == 2 + 1 + 2 * 2
