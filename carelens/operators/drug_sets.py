@@ -74,7 +74,9 @@ def greedy_cover(sets: np.ndarray) -> Iterator[tuple[int, int]]:
     """(row, new items) of ``sets`` (rows of bits as bytes), always the row that adds most
     to those before it, the first of equals, until none adds any."""
     open_ = np.bitwise_or.reduce(sets, axis=0)
-    while open_.any():
+    while (left := open_ != 0).any():
+        if 2 * left.sum() < left.size:  # bytes without open items need no more counting
+            sets, open_ = sets[:, left], open_[left]
         gains = np.bitwise_count(sets & open_).sum(axis=1, dtype=np.int64)
         best = int(gains.argmax())
         yield best, int(gains[best])
@@ -93,7 +95,9 @@ def fewest_plans(listings: DataFrame, pdim: DataFrame, pairs: DataFrame, drugs:
     wanted = listings.select("formulary_id", "rxcui")
     if drugs is not None:
         wanted = wanted.join(drugs.select("rxcui").distinct(), "rxcui", "left_semi")
-    sets = bitmaps(wanted, "formulary_id", "rxcui")
+    # Every county gets the sets of its formularies: bytes beyond the last drug stay behind.
+    used = (wanted.select(F.count_distinct("rxcui")).scalar() / 8).cast("int") + 1
+    sets = bitmaps(wanted, "formulary_id", "rxcui").withColumn("bits", F.substring("bits", F.lit(1), used))
     order = F.struct(F.col("premium").isNull().alias("none"), "premium", "plan_key")
     offers = (pairs.join(pdim.select("plan_key", "formulary_id", "premium"), "plan_key")
               .groupBy("fips", "formulary_id").agg(F.min(order).alias("plan")))

@@ -8,6 +8,7 @@ import math
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,20 @@ def test_fewest_plans_cover_every_county(spark, sf001):
     assert want and rows(coverage_jobs.fewest_plans(spark, sf001)) == sorted(want)
 
 
+def test_cover_skips_what_is_covered(monkeypatch):
+    sets = np.packbits(np.random.default_rng(5).random((300, 800)) < np.linspace(0.02, 0.3, 300)[:, None], axis=1)
+    sets = np.pad(sets, ((0, 0), (0, 300)))
+    want, open_ = [], np.bitwise_or.reduce(sets, axis=0)
+    while open_.any():
+        gains = np.bitwise_count(sets & open_).sum(axis=1)
+        want.append((int(gains.argmax()), int(gains.max())))
+        open_ = open_ & ~sets[gains.argmax()]
+    counted, count = [], np.bitwise_count
+    monkeypatch.setattr(np, "bitwise_count", lambda bits: counted.append(bits.size) or count(bits))
+    assert list(drug_sets.greedy_cover(sets)) == want
+    assert sum(counted) < 0.3 * len(want) * sets.size
+
+
 def test_fewest_plans_for_a_drug_list(spark):
     listings = spark.createDataFrame([("A", "1"), ("A", "2"), ("B", "2"), ("B", "3"), ("C", "9")], "formulary_id string, rxcui string")
     plans = spark.createDataFrame([("p1", "A", None), ("p2", "A", 5.0), ("p3", "B", 1.0), ("p4", "C", 0.0), ("p5", None, 0.0)],
